@@ -56,6 +56,33 @@ def _strict_csv(spark: SparkSession, schema: str, header: bool):
     )
 
 
+def _all_fields_checked(df: DataFrame, required: list[str]) -> DataFrame:
+    """Keep every field in the parser's required schema, whatever the caller selects.
+
+    The filter fails the job on an empty required field and is otherwise
+    true for every row; it refers to every column with a comparison the
+    optimizer cannot fold away, so even ``count()`` parses each field.
+    """
+    checks = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        t = f.dataType.simpleString()
+        if t in ("int", "bigint"):
+            lowest = -(2 ** 31) if t == "int" else -(2 ** 63)
+            checks.append(c.isNull() | (c >= F.lit(lowest).cast(t)))
+        elif t == "date":
+            checks.append(c.isNull() | (c >= F.lit("0001-01-01").cast("date")))
+        else:
+            checks.append(c.isNull() | (F.length(c) >= F.lit(0)))
+    ok = checks[0]
+    for chk in checks[1:]:
+        ok = ok & chk
+    missing = F.lit(False)
+    for name in required:
+        missing = missing | F.col(name).isNull()
+    return df.where(F.when(missing, F.raise_error(F.lit("a required field is empty"))).otherwise(ok))
+
+
 def _required(c: str) -> Column:
     col = F.col(c)
     return F.when(col.isNotNull(), col).otherwise(
@@ -70,6 +97,7 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     read as null; an empty date, store or item fails the job.
     """
     df = _strict_csv(spark, RAW_SALES_CSV_SCHEMA, header=True).csv(path)
+    df = _all_fields_checked(df, ["date", "store_nbr", "item_nbr"])
     return df.select(_required("date"), _required("store_nbr"), _required("item_nbr"),
                      F.col("units"))
 
@@ -81,6 +109,7 @@ def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
     fields become null. A bad station number or date fails the job.
     """
     df = _strict_csv(spark, RAW_WEATHER_CSV_SCHEMA, header=True).csv(path)
+    df = _all_fields_checked(df, ["station_nbr", "date"])
     return df.select(_required("station_nbr"), _required("date"), *WEATHER_MEASUREMENTS)
 
 
@@ -94,6 +123,7 @@ def read_store_station_csv(spark: SparkSession, path: str) -> DataFrame:
     from pyspark.sql import Window
 
     df = _strict_csv(spark, STORE_STATION_CSV_SCHEMA, header=False).csv(path)
+    df = _all_fields_checked(df, ["store_nbr", "station_nbr"])
     df = df.select(_required("store_nbr"), _required("station_nbr"))
     n_lines = F.count(F.lit(1)).over(Window.partitionBy("store_nbr"))
     return df.select(
@@ -142,6 +172,7 @@ def read_prepared_sales(spark: SparkSession, path: str) -> DataFrame:
     fail the job. Empty units read back as null.
     """
     df = _strict_csv(spark, PREPARED_SALES_SCHEMA, header=False).csv(path)
+    df = _all_fields_checked(df, ["store_nbr", "yy", "month", "day", "item_nbr"])
     return df.select(
         _rebuilt_date().alias("date"),
         _required("store_nbr"),
@@ -170,5 +201,6 @@ def read_prepared_weather(spark: SparkSession, path: str, layout: str = "W7") ->
         raise ValueError(f"unknown prepared weather layout {layout!r}") from exc
     schema = ", ".join(f"{c} {'BIGINT' if c == 'store_nbr' else 'INT'}" for c in cols)
     df = _strict_csv(spark, schema, header=False).csv(path)
+    df = _all_fields_checked(df, list(cols))
     rest = [_required(c) for c in cols if c not in ("station_nbr", "yy", "month", "day")]
     return df.select(_required("station_nbr"), _rebuilt_date().alias("date"), *rest)
