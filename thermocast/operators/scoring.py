@@ -48,52 +48,48 @@ def cell_predictions(forecasts: DataFrame, models=None) -> DataFrame:
     )
 
 
+def model_names(forecasts: DataFrame) -> list[str]:
+    """Names of the models in the forecasts: a handful of strings, collected once."""
+    return sorted(r[0] for r in forecasts.select("model").distinct().collect())
+
+
+def _scheme_context(model: str):
+    return context_id(model) if model in CONTEXT_SCHEMES else F.lit(None).cast("int")
+
+
 def _per_model_tests(tests: DataFrame, models, extra=()) -> DataFrame:
-    """Each test rating once per model scheme, with that scheme's context id."""
+    """Each test rating once per model, with that model's context id.
+
+    A model whose scheme is unknown gets a null context and so never
+    matches a prediction; its ratings still count as tests.
+    """
     per_model = F.array(*[
-        F.struct(F.lit(m).alias("model"), context_id(m).alias("context_id")) for m in models
+        F.struct(F.lit(m).alias("model"), _scheme_context(m).alias("context_id")) for m in models
     ])
     return tests.select(
         "entity_id", "units", *extra, F.explode(per_model).alias("_m")
     ).select("_m.model", "entity_id", "_m.context_id", "units", *extra)
 
 
-def scored_tests(tests: DataFrame, forecasts: DataFrame, models=tuple(CONTEXT_SCHEMES),
-                 extra=()) -> DataFrame:
-    """Test ratings per model with the cell's prediction, null where the model has none."""
+def scored_tests(tests: DataFrame, forecasts: DataFrame, models=None, extra=()) -> DataFrame:
+    """Test ratings per model with the cell's prediction, null where the model has none.
+
+    ``models`` defaults to every model named in the forecasts.
+    """
+    models = model_names(forecasts) if models is None else list(models)
     preds = cell_predictions(forecasts, models)
     rows = _per_model_tests(tests, models, extra)
     return rows.join(preds, ["model", "entity_id", "context_id"], "left")
 
 
-def _all_models(forecasts: DataFrame) -> DataFrame:
-    return forecasts.select("model").distinct()
-
-
 def forecast_metrics(tests: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Per model in the forecasts: test ratings, scored ratings and textbook MAE, RMSE, RMSLE."""
-    known = tuple(CONTEXT_SCHEMES)
-    per_model = scored_tests(tests, forecasts, known).groupBy("model").agg(*metric_aggregates())
-    return _complete_models(per_model, tests, forecasts)
-
-
-def _complete_models(per_model: DataFrame, tests: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Every model named in the forecasts gets a row, even one with an unknown scheme."""
-    n_test = tests.agg(F.count(F.lit(1)).cast("bigint").alias("_n_test")).withColumn("_k", F.lit(1))
-    models = _all_models(forecasts).withColumn("_k", F.lit(1)).join(F.broadcast(n_test), "_k")
-    out = models.join(per_model, "model", "left")
-    return out.select(
-        "model",
-        F.coalesce("n_test", "_n_test").cast("bigint").alias("n_test"),
-        F.coalesce("n_scored", F.lit(0)).cast("bigint").alias("n_scored"),
-        "mae", "rmse", "rmsle",
-    )
+    return scored_tests(tests, forecasts).groupBy("model").agg(*metric_aggregates())
 
 
 def forecast_metrics_pair_join(tests: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Per model: MAE, RMSE and RMSLE where a cell with k test ratings weighs each k times."""
-    known = tuple(CONTEXT_SCHEMES)
-    s = scored_tests(tests, forecasts, known)
+    s = scored_tests(tests, forecasts)
     abs_err, sq_err, log_err = error_terms()
     cells = s.groupBy("model", "entity_id", "context_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -110,15 +106,12 @@ def forecast_metrics_pair_join(tests: DataFrame, forecasts: DataFrame) -> DataFr
         F.sqrt(F.sum(F.col("k") * F.col("s_sq")) / F.sum(F.when(F.col("k") > 0, kk))).alias("rmse"),
         F.sqrt(F.sum(F.col("k") * F.col("s_log")) / F.sum(F.when(F.col("k") > 0, kk))).alias("rmsle"),
     )
-    return _complete_models(per_model, tests, forecasts)
+    return per_model
 
 
 def forecast_errors_by_item(tests: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Per model and item: test ratings, scored ratings, MAE and RMSE."""
-    known = tuple(CONTEXT_SCHEMES)
-    s = scored_tests(tests, forecasts, known, extra=("item_nbr",))
-    models = _all_models(forecasts)
-    s = s.join(F.broadcast(models), "model")
+    s = scored_tests(tests, forecasts, extra=("item_nbr",))
     aggs = metric_aggregates()
     return s.groupBy("model", "item_nbr").agg(*aggs[:4]).select(
         "model", F.col("item_nbr").cast("int").alias("item_nbr"), "n_test", "n_scored", "mae", "rmse"
@@ -195,10 +188,11 @@ def ensemble_forecast_metrics(tests: DataFrame, forecasts: DataFrame) -> DataFra
 def baseline_global_mean(train: DataFrame, tests: DataFrame) -> DataFrame:
     """Every test rating predicted by the mean units of all training ratings.
 
-    The mean is a one-row global aggregate, broadcast to the test rows.
+    The mean is one scalar, computed first and placed into the scoring plan
+    as a literal.
     """
-    mean = train.agg(F.avg("units").alias("prediction")).withColumn("_k", F.lit(1))
-    scored = tests.select("units").withColumn("_k", F.lit(1)).join(F.broadcast(mean), "_k", "left")
+    mean = train.agg(F.avg("units")).first()[0]
+    scored = tests.select("units", F.lit(mean).cast("double").alias("prediction"))
     return scored.agg(*metric_aggregates())
 
 

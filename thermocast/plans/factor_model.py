@@ -131,7 +131,8 @@ def training_objective(model: ALSModel, train: DataFrame, reg_param: float,
     """One row: the regularised training objective and the training RMSE.
 
     ``sum (u - x.y)^2 + reg * (sum_e n_e |x_e|^2 + sum_c n_c |y_c|^2)``,
-    with the counts taken from the training ratings.
+    with the counts taken from the training ratings. The three sums are
+    separate aggregates, each returning one scalar.
     """
     fit = predict(model, train, context_col).agg(
         F.sum((F.col("units") - F.col("prediction")) ** 2).alias("sse"),
@@ -143,11 +144,8 @@ def training_objective(model: ALSModel, train: DataFrame, reg_param: float,
         F.sum(F.col("n") * squared_norm()).alias("pen"))
     pen_c = n_c.join(model.itemFactors.withColumnRenamed("id", "context_id"), "context_id").agg(
         F.sum(F.col("n") * squared_norm()).alias("pen"))
-    parts = (fit.withColumn("_k", F.lit(1))
-             .join(pen_e.withColumn("_k", F.lit(1)), "_k")
-             .join(pen_c.withColumnRenamed("pen", "pen_c").withColumn("_k", F.lit(1)), "_k"))
-    return parts.select(
-        (F.col("sse") + F.lit(reg_param) * (F.coalesce("pen", F.lit(0.0))
-                                            + F.coalesce("pen_c", F.lit(0.0)))).alias("objective"),
-        F.sqrt(F.col("sse") / F.col("n")).alias("train_rmse"),
-    )
+    f, pe, pc = fit.first(), pen_e.first()["pen"] or 0.0, pen_c.first()["pen"] or 0.0
+    spark = train.sparkSession
+    objective = f["sse"] + reg_param * (pe + pc)
+    return spark.createDataFrame([(float(objective), float((f["sse"] / f["n"]) ** 0.5))],
+                                 "objective DOUBLE, train_rmse DOUBLE")

@@ -36,7 +36,7 @@ METRICS_SCHEMA = "n_test BIGINT, n_scored BIGINT, mae DOUBLE, rmse DOUBLE, rmsle
 
 # Largest number of contexts whose factors are broadcast to every entity
 # when ranking items; the temperature and calendar schemes have far fewer.
-MAX_BROADCAST_CONTEXTS = 100_000
+MAX_BROADCAST_CONTEXTS = 10_000
 
 
 def split_ratings(obs: DataFrame, seed: int = 0) -> DataFrame:
@@ -367,9 +367,9 @@ def top_items_per_temperature(obs: DataFrame, settings: FactorSettings = DEFAULT
 
     Candidates are every entity of the store in the ratings crossed with
     every context in the ratings. Context factors are few (bins of a
-    bounded temperature range); after a count check they are collected into
-    one array, broadcast to the entity factors and exploded map-side, so no
-    pair table is shuffled. Items are ranked within (store, context) by
+    bounded temperature range); after a count check they are placed into the
+    plan as one array literal and exploded next to each entity's factors, so
+    no pair table is shuffled. Items are ranked within (store, context) by
     prediction, ties by item number.
     """
     r = _all_ratings(obs, scheme)
@@ -379,12 +379,15 @@ def top_items_per_temperature(obs: DataFrame, settings: FactorSettings = DEFAULT
     if n_ctx > MAX_BROADCAST_CONTEXTS:
         raise ValueError(f"{n_ctx} contexts exceed the broadcast bound {MAX_BROADCAST_CONTEXTS}")
     ctx = model.itemFactors.withColumnRenamed("id", "context_id").join(contexts, "context_id")
-    ctx_list = ctx.agg(F.collect_list(F.struct("context_id", F.col("features").alias("y")))
-                       .alias("ctxs")).withColumn("_k", F.lit(1))
+    # a bounded list (checked above), placed into the plan as an array literal
+    ctx_list = F.array(*[
+        F.struct(F.lit(r["context_id"]).cast("int").alias("context_id"),
+                 F.array(*[F.lit(float(v)).cast("float") for v in r["features"]]).alias("y"))
+        for r in ctx.collect()
+    ])
     ents = r.select("store_nbr", "item_nbr", "entity_id").distinct()
     ents = ents.join(model.userFactors.withColumnRenamed("id", "entity_id"), "entity_id")
-    pairs = ents.withColumn("_k", F.lit(1)).join(F.broadcast(ctx_list), "_k").select(
-        "store_nbr", "item_nbr", "features", F.explode("ctxs").alias("c"))
+    pairs = ents.select("store_nbr", "item_nbr", "features", F.explode(ctx_list).alias("c"))
     dot = F.aggregate(F.zip_with("features", "c.y", lambda a, b: a.cast("double") * b.cast("double")),
                       F.lit(0.0).cast("double"), lambda acc, x: acc + x)
     scored = pairs.select("store_nbr", F.col("c.context_id").alias("context_id"), "item_nbr",
