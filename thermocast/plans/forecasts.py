@@ -177,7 +177,7 @@ def forecast_ensemble(obs: DataFrame, settings: FactorSettings = DEFAULT_SETTING
 
 
 def compare_forecasts(obs: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS,
-                      seed: int = 0, parallelism: int = 4) -> DataFrame:
+                      seed: int = 0, parallelism: int = 7) -> DataFrame:
     """The four single-context models and the ensemble on one shared holdout.
 
     Per model: coverage and errors over its own scored rows, plus the RMSE
