@@ -126,3 +126,9 @@ def test_unseen_ids_are_not_scored(spark):
                                  "entity_id BIGINT, context_id INT, units INT")
     got = {(r["entity_id"], r["context_id"]): r["prediction"] for r in predict(model, rows).collect()}
     assert got[(1, 1)] is not None and got[(3, 1)] is None and got[(1, 9)] is None
+
+
+def test_time_holdout_forecasts_later_days(planted):
+    r = forecasts.forecast_time_holdout(planted, "temp7", test_from="2012-06-01").first()
+    assert r["n_test"] > 0 and r["n_scored"] > 0
+    assert r["rmse"] < 1.5

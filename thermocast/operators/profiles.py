@@ -256,3 +256,36 @@ def store_join_coverage(sales: DataFrame, store_station: DataFrame,
         F.count_if(no_temp).cast("bigint").alias("n_no_temperature"),
         F.count_if(~has_units).cast("bigint").alias("n_null_units"),
     )
+
+
+def station_temperature_gaps(weather_raw: DataFrame, store_station: DataFrame,
+                             start: str = "2012-01-01", end: str = "2013-06-30") -> DataFrame:
+    """Runs of consecutive period days without a usable temperature, per mapped station.
+
+    A day lacks a temperature when the station sent no row or only missing
+    values. Usable days are found per (station, day) by one aggregate; the
+    gaps between consecutive usable days come from a ``lag`` window
+    partitioned by station (one partition holds at most the days of the
+    period). The period's start and end bound the first and last gap.
+    Returns ``station_nbr, gap_start, gap_end, n_days``.
+    """
+    lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
+    stations = store_station.select("station_nbr").distinct()
+    usable = weather_raw.where((F.col("date") >= lo) & (F.col("date") <= hi)).select(
+        "station_nbr", "date", usable_temperature("tavg").alias("t")
+    ).where(F.col("t").isNotNull()).select("station_nbr", "date").distinct()
+    usable = usable.join(stations, "station_nbr", "left_semi")
+    # sentinels one day outside the period close the first and last gap
+    edges = stations.select("station_nbr", F.explode(F.array(F.date_sub(lo, 1), F.date_add(hi, 1)))
+                           .alias("date"))
+    days = usable.unionByName(edges)
+    w = Window.partitionBy("station_nbr").orderBy("date")
+    prev = F.lag("date").over(w)
+    gaps = days.select("station_nbr", prev.alias("prev"), "date").where(
+        F.col("prev").isNotNull() & (F.datediff("date", "prev") > 1))
+    return gaps.select(
+        "station_nbr",
+        F.date_add("prev", 1).alias("gap_start"),
+        F.date_sub("date", 1).alias("gap_end"),
+        (F.datediff("date", "prev") - 1).cast("bigint").alias("n_days"),
+    )

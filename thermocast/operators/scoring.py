@@ -234,3 +234,16 @@ def pair_join_metrics(scored: DataFrame, cell_keys) -> DataFrame:
         F.sqrt(F.sum(F.col("k") * F.col("s_sq")) / kk).alias("rmse"),
         F.sqrt(F.sum(F.col("k") * F.col("s_log")) / kk).alias("rmsle"),
     )
+
+
+def forecast_metrics_by_store(tests: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Per model and store: test ratings, scored ratings, MAE and RMSE.
+
+    Shows stores whose station's weather serves a model poorly; one scan
+    and one aggregate, like the per-item breakdown.
+    """
+    s = scored_tests(tests, forecasts, extra=("store_nbr",))
+    aggs = metric_aggregates()
+    return s.groupBy("model", "store_nbr").agg(*aggs[:4]).select(
+        "model", F.col("store_nbr").cast("bigint").alias("store_nbr"), "n_test", "n_scored",
+        "mae", "rmse")

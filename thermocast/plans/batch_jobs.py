@@ -139,6 +139,12 @@ def store_join_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.store_join_coverage(i.sales, i.store_station, i.weather)
 
 
+def station_temperature_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive days without a usable temperature per mapped station."""
+    return profiles.station_temperature_gaps(tables.weather_obs(spark, tables_dir),
+                                             tables.store_station_map(spark, tables_dir))
+
+
 def context_sparsity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size and density of the rating matrix under each context scheme."""
     return profiles.context_sparsity(load_observations(spark, tables_dir))
@@ -217,6 +223,11 @@ def error_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.error_terms_frame(*_tests_and_forecasts(spark, tables_dir))
 
 
+def forecast_metrics_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout error of every outside model per store."""
+    return scoring.forecast_metrics_by_store(*_tests_and_forecasts(spark, tables_dir))
+
+
 def align_member_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three shifted-bin member predictions per test (entity, temperature)."""
     return scoring.align_member_predictions(*_tests_and_forecasts(spark, tables_dir))
@@ -270,6 +281,11 @@ def forecast_temp_week_weekend(spark: SparkSession, tables_dir: str) -> DataFram
     return forecasts.forecast(load_observations(spark, tables_dir), "temp4_week_weekend")
 
 
+def forecast_temp_time_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 7-degree model trained before 2013-04-01 and scored on later days."""
+    return forecasts.forecast_time_holdout(load_observations(spark, tables_dir), "temp7")
+
+
 def forecast_temp_random_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 7-degree model with a random row split and an unseeded fit."""
     return forecasts.forecast_random_split(load_observations(spark, tables_dir), "temp7")

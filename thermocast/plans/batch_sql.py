@@ -421,3 +421,27 @@ SELECT station_nbr, date, CAST(floor(dayofyear(date) / 7) AS INTEGER) AS week,
        CASE WHEN isodow(date) >= 6 THEN 1 ELSE 0 END AS weekend, tavg
 FROM wx WHERE tavg IS NOT NULL
 """
+
+FORECAST_METRICS_BY_STORE_SQL = "WITH " + _SCORED.replace(
+    "SELECT t.entity_id, t.item_nbr,", "SELECT t.entity_id, t.item_nbr, t.store_nbr,") + """
+SELECT model, store_nbr, CAST(count(*) AS BIGINT) AS n_test,
+       CAST(count(prediction) AS BIGINT) AS n_scored,
+       avg(abs(units - prediction)) AS mae,
+       sqrt(avg((units - prediction) * (units - prediction))) AS rmse
+FROM scored GROUP BY model, store_nbr
+"""
+
+STATION_TEMPERATURE_GAPS_SQL = "WITH " + _WX + """,
+st AS (SELECT DISTINCT station_nbr FROM store_station_map),
+days AS (
+  SELECT DISTINCT w.station_nbr, w.date FROM wx w JOIN st ON st.station_nbr = w.station_nbr
+  WHERE w.tavg IS NOT NULL AND w.date BETWEEN DATE '2012-01-01' AND DATE '2013-06-30'
+  UNION ALL SELECT station_nbr, DATE '2011-12-31' FROM st
+  UNION ALL SELECT station_nbr, DATE '2013-07-01' FROM st
+),
+l AS (SELECT station_nbr, date, lag(date) OVER (PARTITION BY station_nbr ORDER BY date) AS prev FROM days)
+SELECT station_nbr, CAST(prev + INTERVAL 1 DAY AS DATE) AS gap_start,
+       CAST(date - INTERVAL 1 DAY AS DATE) AS gap_end,
+       CAST(date_diff('day', prev, date) - 1 AS BIGINT) AS n_days
+FROM l WHERE prev IS NOT NULL AND date_diff('day', prev, date) > 1
+"""

@@ -397,3 +397,18 @@ def top_items_per_temperature(obs: DataFrame, settings: FactorSettings = DEFAULT
     ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("store_nbr", "context_id", F.col("rank").cast("int").alias("rank"),
                          F.col("item_nbr").cast("int").alias("item_nbr"), "prediction")
+
+
+def forecast_time_holdout(obs: DataFrame, scheme: str = "temp7", test_from: str = "2013-04-01",
+                          settings: FactorSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Holdout metrics when the model is trained on days before ``test_from`` and tested after.
+
+    Unlike the hashed split, which tests interpolation between known days,
+    this measures forecasting later days from earlier ones. The date
+    predicate reaches the Parquet scan of the sales.
+    """
+    cut = F.lit(test_from).cast("date")
+    r = obs.select("date", entity_id().alias("entity_id"), context_id(scheme).alias("context_id"),
+                   "units")
+    model = fit_factor_model(r.where(F.col("date") < cut), settings)
+    return score(model, r.where(F.col("date") >= cut))
