@@ -7,8 +7,9 @@ terms, and optionally non-negative factors. Every repeated rating counts as
 its own observation and zero units are real observations.
 
 Repeatability: the seed is always passed, and the user/item block counts
-are fixed parameters, because they decide how ratings are partitioned and
-so the order of floating-point sums. ALS checkpoints its factors to the
+are fixed for a given cluster (derived from its task slots unless set),
+because they decide how ratings are partitioned and so the order of
+floating-point sums. ALS checkpoints its factors to the
 session's checkpoint directory every ``checkpoint_interval`` iterations,
 which cuts the lineage so a lost executor does not replay all iterations.
 """
@@ -35,8 +36,10 @@ class FactorSettings:
     reg_param: float = 0.1
     nonnegative: bool = True
     seed: int = 5
-    user_blocks: int = 8
-    item_blocks: int = 4
+    # None: one user block per default task slot of the cluster, and up to
+    # 16 context blocks (contexts are few). Fixed values pin the layout.
+    user_blocks: int | None = None
+    item_blocks: int | None = None
     checkpoint_interval: int = 10
 
     def with_(self, **kw) -> "FactorSettings":
@@ -46,9 +49,22 @@ class FactorSettings:
 DEFAULT_SETTINGS = FactorSettings()
 
 
+def block_counts(settings: FactorSettings) -> tuple[int, int]:
+    """User and item block counts: the settings', or derived from the cluster's task slots.
+
+    The ratings of one block are solved in one task, so the entity side gets
+    one block per task slot; the context side has few ids and few blocks.
+    """
+    slots = SparkSession.getActiveSession().sparkContext.defaultParallelism
+    users = settings.user_blocks or max(1, slots)
+    items = settings.item_blocks or max(1, min(16, slots))
+    return users, items
+
+
 def make_als(settings: FactorSettings = DEFAULT_SETTINGS, context_col: str = "context_id",
              entity_col: str = "entity_id", rating_col: str = "units") -> ALS:
     """An ALS estimator configured from ``settings``."""
+    user_blocks, item_blocks = block_counts(settings)
     als = ALS(
         rank=settings.rank,
         maxIter=settings.max_iter,
@@ -56,8 +72,8 @@ def make_als(settings: FactorSettings = DEFAULT_SETTINGS, context_col: str = "co
         nonnegative=settings.nonnegative,
         implicitPrefs=False,
         seed=settings.seed,
-        numUserBlocks=settings.user_blocks,
-        numItemBlocks=settings.item_blocks,
+        numUserBlocks=user_blocks,
+        numItemBlocks=item_blocks,
         checkpointInterval=settings.checkpoint_interval,
         userCol=entity_col,
         itemCol=context_col,
