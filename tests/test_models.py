@@ -132,3 +132,19 @@ def test_time_holdout_forecasts_later_days(planted):
     r = forecasts.forecast_time_holdout(planted, "temp7", test_from="2012-06-01").first()
     assert r["n_test"] > 0 and r["n_scored"] > 0
     assert r["rmse"] < 1.5
+
+
+def test_grouped_engine_recovers_signal_and_descends(planted):
+    grouped = DEFAULT_SETTINGS.with_(engine="grouped")
+    r = forecasts.forecast(planted, "temp7", grouped).first()
+    assert r["n_scored"] > 0 and r["rmse"] < 1.0
+    rows = forecasts.training_trace(planted, grouped.with_(max_iter=4), parallelism=1).collect()
+    objs = [x["objective"] for x in sorted(rows, key=lambda x: x["iteration"])]
+    assert all(b <= a * (1 + 1e-9) for a, b in zip(objs, objs[1:]))
+    _, factors = forecasts.fit_factors(planted, grouped)
+    assert factors.where(F.exists("features", lambda v: v < 0)).count() == 0
+
+
+def test_grouped_engine_signed_factors(planted):
+    r = forecasts.rank_sweep(planted, ranks=(2,), settings=DEFAULT_SETTINGS.with_(engine="grouped"))
+    assert r.first()["rmse"] < 5.0

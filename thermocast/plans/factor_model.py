@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermocast.functions.errors import metric_aggregates
+from thermocast.plans.grouped_als import GroupedFactorModel, fit_grouped_als, predict_grouped
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,10 @@ class FactorSettings:
     user_blocks: int | None = None
     item_blocks: int | None = None
     checkpoint_interval: int = 10
+    # "spark_ml": Spark ML's ALS. "grouped": the same model from joins and
+    # grouped sums, for matrices with few, heavy contexts (see grouped_als).
+    # "auto": grouped when one context holds more than HEAVY_CONTEXT_RATINGS.
+    engine: str = "auto"
 
     def with_(self, **kw) -> "FactorSettings":
         return replace(self, **kw)
@@ -83,13 +88,46 @@ def make_als(settings: FactorSettings = DEFAULT_SETTINGS, context_col: str = "co
     return als
 
 
+# Ratings of one context above which Spark ML's ALS would hold too much in
+# one task (all ratings of a context share one in-block).
+HEAVY_CONTEXT_RATINGS = 20_000_000
+
+
+def choose_engine(train: DataFrame, settings: FactorSettings,
+                  context_col: str = "context_id") -> str:
+    """The settings' engine, or for ``auto`` the one the heaviest context calls for.
+
+    The heaviest context is found with one grouped count (partial counts
+    are combined map-side); only one number reaches the driver.
+    """
+    if settings.engine != "auto":
+        return settings.engine
+    heaviest = train.groupBy(context_col).count().agg(F.max("count")).first()[0] or 0
+    return "grouped" if heaviest > HEAVY_CONTEXT_RATINGS else "spark_ml"
+
+
 def fit_factor_model(train: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS,
-                     context_col: str = "context_id") -> ALSModel:
-    """Fit on training ratings ``entity_id, <context_col>, units``."""
+                     context_col: str = "context_id"):
+    """Fit on training ratings ``entity_id, <context_col>, units`` with the settings' engine."""
     cols = ["entity_id", context_col, "units"]
+    engine = choose_engine(train, settings, context_col)
+    if engine == "grouped":
+        return fit_grouped_als(train.select(*cols), settings.rank, settings.max_iter,
+                               settings.reg_param, settings.nonnegative, settings.seed,
+                               settings.checkpoint_interval, context_col)
+    if engine != "spark_ml":
+        raise ValueError(f"unknown factor engine {settings.engine!r}")
     return make_als(settings, context_col).fit(train.select(*cols))
 
 
+def save_model(model, path: str) -> None:
+    """Save a fitted model for later scoring."""
+    if isinstance(model, GroupedFactorModel):
+        model.save(path)
+    else:
+        model.write().overwrite().save(path)
+
+
 def fit_concurrently(jobs: dict, parallelism: int = 4) -> dict:
     """Fit several independent models at once, as ``CrossValidator(parallelism=...)`` does.
 
@@ -109,6 +147,8 @@ def fit_concurrently(jobs: dict, parallelism: int = 4) -> dict:
 def predict(model: ALSModel, rows: DataFrame, context_col: str = "context_id",
             prediction_col: str = "prediction") -> DataFrame:
     """Adds ``prediction_col`` (DOUBLE): the factor dot product, null for unseen ids."""
+    if isinstance(model, GroupedFactorModel):
+        return predict_grouped(model, rows, context_col, prediction_col)
     m = model.copy()
     m.setUserCol("entity_id").setItemCol(context_col).setPredictionCol("_p")
     out = m.transform(rows)

@@ -27,6 +27,7 @@ from thermocast.plans.factor_model import (
     fit_concurrently,
     fit_factor_model,
     predict,
+    save_model,
     score,
     training_objective,
 )
@@ -96,7 +97,7 @@ def fit_factors(obs: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS,
     )
     model = fit_factor_model(r, settings)
     if save_path is not None:
-        model.write().overwrite().save(save_path)
+        save_model(model, save_path)
     return model, factor_table(model)
 
 
@@ -146,7 +147,7 @@ def fit_ensemble(obs: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS, se
     tables = []
     for name, model in models.items():
         if save_path is not None:
-            model.write().overwrite().save(f"{save_path.rstrip('/')}/{name}")
+            save_model(model, f"{save_path.rstrip('/')}/{name}")
         tables.append(factor_table(model).select(F.lit(name).alias("member"), "*"))
     out = tables[0]
     for t in tables[1:]:

@@ -1,0 +1,178 @@
+"""Alternating least squares as joins and grouped sums, for tall-thin rating matrices.
+
+Spark ML's ALS keeps all ratings of one item (here: one context) in one
+in-block, solved by one task. The temperature schemes have only a few
+dozen contexts, so one context can hold a large share of all ratings, and
+that block then has to fit on one executor. This engine builds the same
+model from DataFrame operations instead:
+
+* context update: ratings joined to the entity factors, then one grouped
+  sum per context of ``n``, ``sum r*x`` and the upper triangle of
+  ``sum x x^T``. The sums are combined map-side before the shuffle, so a
+  context with a third of all ratings costs every task a little instead of
+  one task everything;
+* entity update: ratings joined to the (few, broadcast) context factors,
+  then the same grouped sums per entity (an entity has at most a few
+  ratings per day);
+* each id's small system ``(sum x x^T + reg * n * I) f = sum r*x`` is then
+  solved in a vectorized pandas UDF, a batch of ids at a time. With
+  non-negative factors the solve is projected coordinate descent started
+  from the id's previous factor, so no half-step can increase the
+  objective.
+
+The objective and regularisation are Spark ML's (weighted lambda, no
+biases). Initial factors are a seeded hash of each id, so a fit repeats
+for a given seed. Both factor tables are checkpointed to the session's
+checkpoint folder after every half-step.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+
+from thermocast.operators.joins import broadcast_if_small
+
+# Largest number of contexts broadcast to the ratings in the entity update.
+MAX_BROADCAST_CONTEXTS = 1_000_000
+# Coordinate-descent sweeps per non-negative solve.
+SWEEPS = 60
+
+
+class GroupedFactorModel:
+    """Fitted factors: ``userFactors`` (entities) and ``itemFactors`` (contexts).
+
+    Both are ``(id INT, features ARRAY<FLOAT>)``, as in Spark ML's model.
+    """
+
+    def __init__(self, user_factors: DataFrame, item_factors: DataFrame, rank: int):
+        self.userFactors = user_factors
+        self.itemFactors = item_factors
+        self.rank = rank
+
+    def save(self, path: str) -> None:
+        base = path.rstrip("/")
+        self.userFactors.write.mode("overwrite").parquet(f"{base}/userFactors")
+        self.itemFactors.write.mode("overwrite").parquet(f"{base}/itemFactors")
+
+
+def _pairs(rank: int) -> list[tuple[int, int]]:
+    return [(i, j) for i in range(rank) for j in range(i, rank)]
+
+
+def _sums(rank: int, rating: str = "r", factor: str = "f") -> list:
+    """Grouped sums of one normal equation, packed as one array: [sum r*x_i..., sum x_i x_j...]."""
+    x = [F.col(factor)[i].cast("double") for i in range(rank)]
+    b = [F.sum(F.col(rating) * x[i]) for i in range(rank)]
+    a = [F.sum(x[i] * x[j]) for i, j in _pairs(rank)]
+    return [F.count(F.lit(1)).alias("n"), F.array(*b, *a).alias("sums")]
+
+
+def _solver(rank: int, reg: float, nonnegative: bool):
+    pairs = _pairs(rank)
+    rows = np.array([p[0] for p in pairs])
+    cols = np.array([p[1] for p in pairs])
+
+    @pandas_udf("array<float>")
+    def solve(sums: pd.Series, n: pd.Series, prev: pd.Series) -> pd.Series:
+        s = np.stack(sums.to_numpy()).astype(np.float64)
+        m = len(s)
+        b = s[:, :rank]
+        a = np.zeros((m, rank, rank))
+        a[:, rows, cols] = s[:, rank:]
+        a[:, cols, rows] = s[:, rank:]
+        a[:, np.arange(rank), np.arange(rank)] += reg * n.to_numpy(dtype=np.float64)[:, None]
+        if not nonnegative:
+            x = np.linalg.solve(a, b[:, :, None])[:, :, 0]
+        else:
+            x = np.stack([np.zeros(rank) if p is None else np.asarray(p, dtype=np.float64)
+                          for p in prev.to_numpy()])
+            x = np.maximum(x, 0.0)
+            diag = a[:, np.arange(rank), np.arange(rank)]
+            for _ in range(SWEEPS):
+                for i in range(rank):
+                    g = np.einsum("mj,mj->m", a[:, i, :], x) - b[:, i]
+                    x[:, i] = np.maximum(0.0, x[:, i] - g / diag[:, i])
+        return pd.Series(list(x.astype(np.float32)))
+
+    return solve
+
+
+def _initial(ids: DataFrame, id_col: str, rank: int, seed: int) -> DataFrame:
+    """Seeded non-negative unit vectors from a hash of (seed, id, coordinate)."""
+    coords = [
+        (F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.lit(k)), F.lit(1_000_003)).cast("double")
+         + F.lit(1.0)) / F.lit(1_000_004.0)
+        for k in range(rank)
+    ]
+    norm = F.sqrt(sum((c * c for c in coords), F.lit(0.0)))
+    return ids.select(F.col(id_col).alias("id"),
+                      F.array(*[(c / norm).cast("float") for c in coords]).alias("features"))
+
+
+def _materialized(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Each iteration's factors depend on both previous factor tables, so
+    without the cut the query plan would double in size every iteration.
+    The checkpoint lands in the session's shared checkpoint folder and
+    survives the loss of any executor.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out
+
+
+def fit_grouped_als(train: DataFrame, rank: int = 4, max_iter: int = 12, reg_param: float = 0.1,
+                    nonnegative: bool = True, seed: int = 5, checkpoint_interval: int = 10,
+                    context_col: str = "context_id") -> GroupedFactorModel:
+    """Fit on ``entity_id, <context_col>, units``; returns the factor model."""
+    spark = train.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    r = train.select(F.col("entity_id").cast("int").alias("e"),
+                     F.col(context_col).cast("int").alias("c"),
+                     F.col("units").cast("double").alias("r"))
+    r = r.repartition(parts, "e").persist(StorageLevel.MEMORY_AND_DISK)
+    solve = _solver(rank, reg_param, nonnegative)
+    x = _materialized(_initial(r.select("e").distinct(), "e", rank, seed))
+    y = _materialized(_initial(r.select("c").distinct(), "c", rank, seed + 1))
+    try:
+        for _ in range(max_iter):
+            # contexts from entities: sums combined map-side per context
+            by_ctx = r.join(x.withColumnRenamed("id", "e").withColumnRenamed("features", "f"), "e")
+            sums = by_ctx.groupBy("c").agg(*_sums(rank))
+            y = _materialized(
+                sums.join(y.withColumnRenamed("id", "c").withColumnRenamed("features", "p"),
+                          "c", "left").select(F.col("c").alias("id"),
+                                              solve("sums", "n", "p").alias("features")))
+            # entities from contexts: the few context factors travel to the ratings
+            ctx = broadcast_if_small(
+                y.withColumnRenamed("id", "c").withColumnRenamed("features", "f"),
+                MAX_BROADCAST_CONTEXTS)
+            sums = r.join(ctx, "c").groupBy("e").agg(*_sums(rank))
+            x = _materialized(
+                sums.join(x.withColumnRenamed("id", "e").withColumnRenamed("features", "p"),
+                          "e", "left").select(F.col("e").alias("id"),
+                                              solve("sums", "n", "p").alias("features")))
+    finally:
+        r.unpersist()
+    return GroupedFactorModel(x, y, rank)
+
+
+def predict_grouped(model: GroupedFactorModel, rows: DataFrame, context_col: str,
+                    prediction_col: str) -> DataFrame:
+    """Adds the factor dot product as DOUBLE; null where the entity or context has no factor."""
+    ents = model.userFactors.select(F.col("id").alias("_e"), F.col("features").alias("_x"))
+    ctxs = model.itemFactors.select(F.col("id").alias("_c"), F.col("features").alias("_y"))
+    out = (rows.join(ents, F.col("entity_id") == F.col("_e"), "left")
+           .join(broadcast_if_small(ctxs, MAX_BROADCAST_CONTEXTS),
+                 F.col(context_col) == F.col("_c"), "left"))
+    dot = F.aggregate(F.zip_with("_x", "_y", lambda a, b: a.cast("double") * b.cast("double")),
+                      F.lit(0.0).cast("double"), lambda acc, v: acc + v)
+    p = F.when(F.col("_x").isNotNull() & F.col("_y").isNotNull(), dot)
+    return out.withColumn(prediction_col, p).drop("_e", "_x", "_c", "_y")
