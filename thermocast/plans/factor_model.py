@@ -54,22 +54,24 @@ class FactorSettings:
 DEFAULT_SETTINGS = FactorSettings()
 
 
-def block_counts(settings: FactorSettings) -> tuple[int, int]:
+def block_counts(settings: FactorSettings, spark: SparkSession) -> tuple[int, int]:
     """User and item block counts: the settings', or derived from the cluster's task slots.
 
     The ratings of one block are solved in one task, so the entity side gets
     one block per task slot; the context side has few ids and few blocks.
     """
-    slots = SparkSession.getActiveSession().sparkContext.defaultParallelism
+    slots = spark.sparkContext.defaultParallelism
     users = settings.user_blocks or max(1, slots)
     items = settings.item_blocks or max(1, min(16, slots))
     return users, items
 
 
 def make_als(settings: FactorSettings = DEFAULT_SETTINGS, context_col: str = "context_id",
-             entity_col: str = "entity_id", rating_col: str = "units") -> ALS:
-    """An ALS estimator configured from ``settings``."""
-    user_blocks, item_blocks = block_counts(settings)
+             entity_col: str = "entity_id", rating_col: str = "units",
+             spark: SparkSession | None = None) -> ALS:
+    """An ALS estimator configured from ``settings`` for the session ``spark``."""
+    spark = spark or SparkSession.getActiveSession()
+    user_blocks, item_blocks = block_counts(settings, spark)
     als = ALS(
         rank=settings.rank,
         maxIter=settings.max_iter,
@@ -117,7 +119,7 @@ def fit_factor_model(train: DataFrame, settings: FactorSettings = DEFAULT_SETTIN
                                settings.checkpoint_interval, context_col)
     if engine != "spark_ml":
         raise ValueError(f"unknown factor engine {settings.engine!r}")
-    return make_als(settings, context_col).fit(train.select(*cols))
+    return make_als(settings, context_col, spark=train.sparkSession).fit(train.select(*cols))
 
 
 def save_model(model, path: str) -> None:
