@@ -60,12 +60,21 @@ def _local(spark: SparkSession, rows, schema: str) -> DataFrame:
 
 def forecast(obs: DataFrame, scheme: str = "temp7",
              settings: FactorSettings = DEFAULT_SETTINGS, seed: int = 0) -> DataFrame:
-    """Holdout metrics of one factor model: ``n_test, n_scored, mae, rmse, rmsle``."""
+    """Holdout metrics of one factor model: ``n_test, n_scored, mae, rmse, rmsle``.
+
+    The ratings are computed once and cached for the engine choice, the fit
+    and the scoring; the one metrics row is computed before the cache is
+    released.
+    """
     r = with_holdout(obs, seed).select(
         entity_id().alias("entity_id"), context_id(scheme).alias("context_id"), "units", "is_test"
-    )
-    model = fit_factor_model(r.where(~F.col("is_test")), settings)
-    return score(model, r.where(F.col("is_test")))
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = fit_factor_model(r.where(~F.col("is_test")), settings)
+        row = score(model, r.where(F.col("is_test"))).first()
+    finally:
+        r.unpersist()
+    return _local(obs.sparkSession, [tuple(row)], METRICS_SCHEMA)
 
 
 def forecast_random_split(obs: DataFrame, scheme: str = "temp7",
