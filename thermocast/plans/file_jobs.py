@@ -140,7 +140,9 @@ def mini_inputs_sample(spark: SparkSession, tables_dir: str, fraction: float = 0
     key = tables.store_station_map(spark, tables_dir)
     weather = tables.weather_obs(spark, tables_dir)
     kept_sales = sales.where(store_sample_flag(F.col("store_nbr"), fraction, seed))
-    kept_key = key.where(store_sample_flag(F.col("store_nbr"), fraction, seed))
+    kept_stores = broadcast_if_small(kept_sales.select("store_nbr").distinct(), KEY_TABLE_MAX_ROWS)
+    kept_key = key.where(store_sample_flag(F.col("store_nbr"), fraction, seed)).join(
+        kept_stores, "store_nbr", "left_semi")
     stations = broadcast_if_small(kept_key.select("station_nbr").distinct(), KEY_TABLE_MAX_ROWS)
     kept_weather = weather.join(stations, "station_nbr", "left_semi")
     kept_sales.write.mode(mode).parquet(f"{path}/sales")
