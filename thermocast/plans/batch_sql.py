@@ -1,4 +1,4 @@
-"""Reference SQL for the batch jobs that SQL can state exactly.
+"""SQL statements of what the batch jobs return, where SQL can state it exactly.
 
 Each constant is a DuckDB query over views named after the input tables
 (``unit_sales``, ``weather_obs``, ``store_station_map``,
