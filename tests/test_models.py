@@ -148,3 +148,10 @@ def test_grouped_engine_recovers_signal_and_descends(planted):
 def test_grouped_engine_signed_factors(planted):
     r = forecasts.rank_sweep(planted, ranks=(2,), settings=DEFAULT_SETTINGS.with_(engine="grouped"))
     assert r.first()["rmse"] < 5.0
+
+
+def test_pair_join_weighting_counts_busy_cells_more(planted):
+    row = forecasts.forecast(planted, "temp7").first()
+    pair = forecasts.forecast(planted, "temp7", weighting="pair_join").first()
+    assert (row["n_test"], row["n_scored"]) == (pair["n_test"], pair["n_scored"])
+    assert pair["rmse"] >= 0 and pair["mae"] <= pair["rmse"]

@@ -247,3 +247,12 @@ def forecast_metrics_by_store(tests: DataFrame, forecasts: DataFrame) -> DataFra
     return s.groupBy("model", "store_nbr").agg(*aggs[:4]).select(
         "model", F.col("store_nbr").cast("bigint").alias("store_nbr"), "n_test", "n_scored",
         "mae", "rmse")
+
+
+def mean_prediction(predictions: DataFrame, keys) -> DataFrame:
+    """Mean prediction per key, e.g. over the members of an ensemble.
+
+    ``avg`` keeps a partial sum and count per key map-side, so a key with
+    many predictions is combined before the shuffle.
+    """
+    return predictions.groupBy(*keys).agg(F.avg("prediction").alias("prediction"))

@@ -59,19 +59,28 @@ def _local(spark: SparkSession, rows, schema: str) -> DataFrame:
 
 
 def forecast(obs: DataFrame, scheme: str = "temp7",
-             settings: FactorSettings = DEFAULT_SETTINGS, seed: int = 0) -> DataFrame:
+             settings: FactorSettings = DEFAULT_SETTINGS, seed: int = 0,
+             weighting: str = "row") -> DataFrame:
     """Holdout metrics of one factor model: ``n_test, n_scored, mae, rmse, rmsle``.
 
-    The ratings are computed once and cached for the engine choice, the fit
-    and the scoring; the one metrics row is computed before the cache is
-    released.
+    ``weighting="row"`` averages each scored rating once; ``"pair_join"``
+    weighs each rating of a cell with k test ratings k times. The ratings
+    are computed once and cached for the engine choice, the fit and the
+    scoring; the one metrics row is computed before the cache is released.
     """
+    if weighting not in ("row", "pair_join"):
+        raise ValueError(f"unknown weighting {weighting!r}")
     r = with_holdout(obs, seed).select(
         entity_id().alias("entity_id"), context_id(scheme).alias("context_id"), "units", "is_test"
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = fit_factor_model(r.where(~F.col("is_test")), settings)
-        row = score(model, r.where(F.col("is_test"))).first()
+        tests = r.where(F.col("is_test"))
+        if weighting == "row":
+            row = score(model, tests).first()
+        else:
+            from thermocast.operators.scoring import pair_join_metrics
+            row = pair_join_metrics(predict(model, tests), ["entity_id", "context_id"]).first()
     finally:
         r.unpersist()
     return _local(obs.sparkSession, [tuple(row)], METRICS_SCHEMA)
