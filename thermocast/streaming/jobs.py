@@ -52,6 +52,26 @@ def run_ingest_weather(stream: DataFrame, target: str, checkpoint: str) -> None:
     run_append(stream, target, checkpoint, WEATHER_COLUMNS)
 
 
+def static_sides(store_station: DataFrame, weather_raw: DataFrame):
+    """The key table and the usable station-days, cached for the length of a run.
+
+    A stream-static join re-reads its static side in every micro-batch;
+    caching the prepared sides parses the weather text once per run.
+    """
+    from pyspark import StorageLevel
+
+    key = store_station.select("store_nbr", "station_nbr").persist(StorageLevel.MEMORY_AND_DISK)
+    days = usable_weather(weather_raw).persist(StorageLevel.MEMORY_AND_DISK)
+    return key, days
+
+
+def _joined(stream: DataFrame, key: DataFrame, days: DataFrame) -> DataFrame:
+    key = broadcast_if_small(key, KEY_TABLE_MAX_ROWS)
+    days = broadcast_if_small(days, STATION_DAYS_MAX_ROWS)
+    s = stream.where(F.col("units").isNotNull()).select("date", "store_nbr", "item_nbr", "units")
+    return s.join(key, "store_nbr").join(days, ["station_nbr", "date"]).select(*OBSERVATION_COLUMNS)
+
+
 def observation_stream(stream: DataFrame, store_station: DataFrame,
                        weather_raw: DataFrame) -> DataFrame:
     """Arriving sales joined to their station's same-day usable temperature (static sides).
@@ -59,17 +79,19 @@ def observation_stream(stream: DataFrame, store_station: DataFrame,
     The key table and the station-days are broadcast when their row counts
     are under the bounds, so each micro-batch joins map-side.
     """
-    key = broadcast_if_small(store_station.select("store_nbr", "station_nbr"), KEY_TABLE_MAX_ROWS)
-    days = broadcast_if_small(usable_weather(weather_raw), STATION_DAYS_MAX_ROWS)
-    s = stream.where(F.col("units").isNotNull()).select("date", "store_nbr", "item_nbr", "units")
-    return s.join(key, "store_nbr").join(days, ["station_nbr", "date"]).select(*OBSERVATION_COLUMNS)
+    return _joined(stream, store_station.select("store_nbr", "station_nbr"),
+                   usable_weather(weather_raw))
 
 
 def run_observations(stream: DataFrame, store_station: DataFrame, weather_raw: DataFrame,
                      target: str, checkpoint: str) -> None:
     """Write observation rows for arriving sales, exactly once."""
-    run_append(observation_stream(stream, store_station, weather_raw), target, checkpoint,
-               OBSERVATION_COLUMNS)
+    key, days = static_sides(store_station, weather_raw)
+    try:
+        run_append(_joined(stream, key, days), target, checkpoint, OBSERVATION_COLUMNS)
+    finally:
+        key.unpersist()
+        days.unpersist()
 
 
 def read_table(spark: SparkSession, target: str) -> DataFrame:
@@ -174,7 +196,8 @@ def run_forecast_errors(stream: DataFrame, store_station: DataFrame, weather_raw
     predictions for their (entity, context); the running sums give MAE,
     RMSE and RMSLE over the matched observations.
     """
-    obs = observation_stream(stream, store_station, weather_raw)
+    key, days = static_sides(store_station, weather_raw)
+    obs = _joined(stream, key, days)
     preds = cell_predictions(forecasts, [scheme]).drop("model").select(
         "entity_id", "context_id", checked_prediction("prediction").alias("prediction"))
     rows = obs.select(entity_id().alias("entity_id"), context_id(scheme).alias("context_id"),
@@ -192,7 +215,11 @@ def run_forecast_errors(stream: DataFrame, store_station: DataFrame, weather_raw
         F.sqrt(F.col("s_sq") / F.col("n_scored")).alias("rmse"),
         F.sqrt(F.col("s_log") / F.col("n_scored")).alias("rmsle"),
     )
-    _run_changelog(agg, target, checkpoint)
+    try:
+        _run_changelog(agg, target, checkpoint)
+    finally:
+        key.unpersist()
+        days.unpersist()
 
 
 def read_forecast_errors(spark: SparkSession, target: str) -> DataFrame:
