@@ -50,10 +50,6 @@ def split_ratings(obs: DataFrame, seed: int = 0) -> DataFrame:
     )
 
 
-def _ratings_for(split: DataFrame, scheme: str) -> DataFrame:
-    return split.select("entity_id", F.col(f"ctx_{scheme}").alias("context_id"), "units", "is_test")
-
-
 def _local(spark: SparkSession, rows, schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
@@ -150,18 +146,11 @@ def _with_member_predictions(models: dict, rows: DataFrame) -> DataFrame:
     )
 
 
-def fit_ensemble(obs: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS, seed: int = 0,
-                 parallelism: int = 3, save_path: str | None = None):
-    """Fit the three shifted-bin members on the same training ratings.
+def _fit_members(split: DataFrame, settings: FactorSettings, parallelism: int) -> dict:
+    return _member_models(split.where(~F.col("is_test")), settings, parallelism)
 
-    Returns ``(models, member/side/id/features)``; models are saved under
-    ``save_path/<member>`` when a path is given.
-    """
-    train = split_ratings(obs, seed).where(~F.col("is_test")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        models = _member_models(train, settings, parallelism)
-    finally:
-        train.unpersist()
+
+def _member_factor_table(models: dict, save_path: str | None) -> DataFrame:
     tables = []
     for name, model in models.items():
         if save_path is not None:
@@ -170,15 +159,37 @@ def fit_ensemble(obs: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS, se
     out = tables[0]
     for t in tables[1:]:
         out = out.unionByName(t)
-    return models, out
+    return out
+
+
+def fit_ensemble(obs: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS, seed: int = 0,
+                 parallelism: int = 3, save_path: str | None = None):
+    """Fit the three shifted-bin members on the same training ratings.
+
+    Returns ``(models, member/side/id/features)``; models are saved under
+    ``save_path/<member>`` when a path is given.
+    """
+    split = split_ratings(obs, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        models = _fit_members(split, settings, parallelism)
+    finally:
+        split.unpersist()
+    return models, _member_factor_table(models, save_path)
 
 
 def predict_ensemble(obs: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS,
                      seed: int = 0, parallelism: int = 3) -> DataFrame:
-    """Per test rating all three members can score: member predictions and their mean."""
-    split = split_ratings(obs, seed)
-    models, _ = fit_ensemble(obs, settings, seed, parallelism)
-    rows = _with_member_predictions(models, split.where(F.col("is_test")))
+    """Per test rating all three members can score: member predictions and their mean.
+
+    The members are fitted on the cached split; the predictions are
+    returned lazily and recompute the test ratings when read.
+    """
+    split = split_ratings(obs, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        models = _fit_members(split, settings, parallelism)
+    finally:
+        split.unpersist()
+    rows = _with_member_predictions(models, split_ratings(obs, seed).where(F.col("is_test")))
     scored = rows.where(F.col("prediction").isNotNull())
     return scored.select(
         "entity_id", F.col("tavg").cast("int").alias("tavg"), F.col("units").cast("int").alias("units"),
@@ -188,11 +199,18 @@ def predict_ensemble(obs: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS
 
 def forecast_ensemble(obs: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS,
                       seed: int = 0, parallelism: int = 3) -> DataFrame:
-    """Holdout metrics of the shifted-bin ensemble; a rating needs all three members."""
-    split = split_ratings(obs, seed)
-    models, _ = fit_ensemble(obs, settings, seed, parallelism)
-    rows = _with_member_predictions(models, split.where(F.col("is_test")))
-    return rows.agg(*metric_aggregates())
+    """Holdout metrics of the shifted-bin ensemble; a rating needs all three members.
+
+    One cached split serves the three fits and the scoring.
+    """
+    split = split_ratings(obs, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        models = _fit_members(split, settings, parallelism)
+        rows = _with_member_predictions(models, split.where(F.col("is_test")))
+        row = rows.agg(*metric_aggregates()).first()
+    finally:
+        split.unpersist()
+    return _local(obs.sparkSession, [tuple(row)], METRICS_SCHEMA)
 
 
 def compare_forecasts(obs: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS,
