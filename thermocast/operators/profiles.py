@@ -289,3 +289,21 @@ def station_temperature_gaps(weather_raw: DataFrame, store_station: DataFrame,
         F.date_sub("date", 1).alias("gap_end"),
         (F.datediff("date", "prev") - 1).cast("bigint").alias("n_days"),
     )
+
+
+def item_demand_change_by_bin(obs: DataFrame, width: int = 7) -> DataFrame:
+    """Per item and temperature bin: mean units and the change from the next colder bin.
+
+    The demand curve is aggregated first (one row per item and bin), so the
+    ``lag`` window only orders an item's few bins. ``change`` compares
+    adjacent observed bins and is null for an item's coldest bin;
+    ``bins_apart`` says how far the previous observed bin lies.
+    """
+    curve = temperature_demand_curve(obs, width).select("item_nbr", "bin", "n_obs", "mean_units")
+    w = Window.partitionBy("item_nbr").orderBy("bin")
+    prev_mean, prev_bin = F.lag("mean_units").over(w), F.lag("bin").over(w)
+    return curve.select(
+        "item_nbr", "bin", "n_obs", "mean_units",
+        (F.col("mean_units") - prev_mean).alias("change"),
+        (F.col("bin") - prev_bin).cast("int").alias("bins_apart"),
+    )

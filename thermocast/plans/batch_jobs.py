@@ -139,6 +139,11 @@ def store_join_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.store_join_coverage(i.sales, i.store_station, i.weather)
 
 
+def item_demand_change_by_bin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item and 7-degree bin: mean units and the change from the next colder bin."""
+    return profiles.item_demand_change_by_bin(load_observations(spark, tables_dir))
+
+
 def station_temperature_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of consecutive days without a usable temperature per mapped station."""
     return profiles.station_temperature_gaps(tables.weather_obs(spark, tables_dir),
@@ -286,6 +291,11 @@ def forecast_temp_time_holdout(spark: SparkSession, tables_dir: str) -> DataFram
     return forecasts.forecast_time_holdout(load_observations(spark, tables_dir), "temp7")
 
 
+def forecast_week_time_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The week model trained before 2013-04-01 and scored on later days."""
+    return forecasts.forecast_time_holdout(load_observations(spark, tables_dir), "week")
+
+
 def forecast_temp_random_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 7-degree model with a random row split and an unseeded fit."""
     return forecasts.forecast_random_split(load_observations(spark, tables_dir), "temp7")

@@ -445,3 +445,12 @@ SELECT station_nbr, CAST(prev + INTERVAL 1 DAY AS DATE) AS gap_start,
        CAST(date_diff('day', prev, date) - 1 AS BIGINT) AS n_days
 FROM l WHERE prev IS NOT NULL AND date_diff('day', prev, date) > 1
 """
+
+ITEM_DEMAND_CHANGE_BY_BIN_SQL = "WITH " + _RATED + """,
+curve AS (SELECT item_nbr, c_temp7 AS bin, CAST(count(*) AS BIGINT) AS n_obs, avg(units) AS mean_units
+          FROM rated GROUP BY 1, 2)
+SELECT item_nbr, bin, n_obs, mean_units,
+       mean_units - lag(mean_units) OVER (PARTITION BY item_nbr ORDER BY bin) AS change,
+       CAST(bin - lag(bin) OVER (PARTITION BY item_nbr ORDER BY bin) AS INTEGER) AS bins_apart
+FROM curve
+"""

@@ -116,7 +116,7 @@ def fit_factor_model(train: DataFrame, settings: FactorSettings = DEFAULT_SETTIN
     if engine == "grouped":
         return fit_grouped_als(train.select(*cols), settings.rank, settings.max_iter,
                                settings.reg_param, settings.nonnegative, settings.seed,
-                               settings.checkpoint_interval, context_col)
+                               context_col)
     if engine != "spark_ml":
         raise ValueError(f"unknown factor engine {settings.engine!r}")
     return make_als(settings, context_col, spark=train.sparkSession).fit(train.select(*cols))

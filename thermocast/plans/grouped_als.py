@@ -129,7 +129,7 @@ def _materialized(df: DataFrame) -> DataFrame:
 
 
 def fit_grouped_als(train: DataFrame, rank: int = 4, max_iter: int = 12, reg_param: float = 0.1,
-                    nonnegative: bool = True, seed: int = 5, checkpoint_interval: int = 10,
+                    nonnegative: bool = True, seed: int = 5,
                     context_col: str = "context_id") -> GroupedFactorModel:
     """Fit on ``entity_id, <context_col>, units``; returns the factor model."""
     spark = train.sparkSession
