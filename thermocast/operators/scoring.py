@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermocast.functions.encoding import CONTEXT_SCHEMES, SHIFTED_MEMBERS, context_id, entity_id
+from thermocast.functions.encoding import CONTEXT_SCHEMES, SHIFTED_MEMBERS, context_id, entity_id, floor_bin
 from thermocast.functions.errors import checked_prediction, error_terms, metric_aggregates
 from thermocast.operators.observations import with_holdout
 
@@ -249,6 +249,24 @@ def forecast_metrics_by_store(tests: DataFrame, forecasts: DataFrame) -> DataFra
         "mae", "rmse")
 
 
+def forecast_errors_by_temperature_bin(tests: DataFrame, forecasts: DataFrame,
+                                       width: int = 7) -> DataFrame:
+    """Per model and temperature bin of the test day: test ratings, scored ratings, MAE and RMSE.
+
+    The bin is the same ``floor(tavg / width)`` for every model, whatever
+    context scheme the model uses, so models are compared on the same days;
+    it shows whether a model fails in cold or hot weather. One scan and
+    one aggregate with map-side partial sums.
+    """
+    t = tests.withColumn("temp_bin", floor_bin("tavg", width))
+    s = scored_tests(t, forecasts, extra=("temp_bin",))
+    aggs = metric_aggregates()
+    return s.groupBy("model", "temp_bin").agg(*aggs[:4]).select(
+        "model", F.col("temp_bin").cast("int").alias("temp_bin"),
+        (F.col("temp_bin") * F.lit(width)).cast("int").alias("bin_low"),
+        "n_test", "n_scored", "mae", "rmse")
+
+
 def mean_prediction(predictions: DataFrame, keys) -> DataFrame:
     """Mean prediction per key, e.g. over the members of an ensemble.
 

@@ -233,6 +233,11 @@ def forecast_metrics_by_store(spark: SparkSession, tables_dir: str) -> DataFrame
     return scoring.forecast_metrics_by_store(*_tests_and_forecasts(spark, tables_dir))
 
 
+def forecast_errors_by_temperature_bin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout error of every outside model per 7-degree bin of the test day's temperature."""
+    return scoring.forecast_errors_by_temperature_bin(*_tests_and_forecasts(spark, tables_dir))
+
+
 def align_member_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three shifted-bin member predictions per test (entity, temperature)."""
     return scoring.align_member_predictions(*_tests_and_forecasts(spark, tables_dir))

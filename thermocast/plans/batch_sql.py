@@ -454,3 +454,13 @@ SELECT item_nbr, bin, n_obs, mean_units,
        CAST(bin - lag(bin) OVER (PARTITION BY item_nbr ORDER BY bin) AS INTEGER) AS bins_apart
 FROM curve
 """
+
+FORECAST_ERRORS_BY_TEMPERATURE_BIN_SQL = "WITH " + _SCORED + """
+SELECT model, CAST(floor(tavg / 7) AS INTEGER) AS temp_bin,
+       CAST(floor(tavg / 7) * 7 AS INTEGER) AS bin_low,
+       CAST(count(*) AS BIGINT) AS n_test,
+       CAST(count(prediction) AS BIGINT) AS n_scored,
+       avg(abs(units - prediction)) AS mae,
+       sqrt(avg((units - prediction) * (units - prediction))) AS rmse
+FROM scored GROUP BY 1, 2, 3
+"""
