@@ -155,3 +155,81 @@ def test_pair_join_weighting_counts_busy_cells_more(planted):
     pair = forecasts.forecast(planted, "temp7", weighting="pair_join").first()
     assert (row["n_test"], row["n_scored"]) == (pair["n_test"], pair["n_scored"])
     assert pair["rmse"] >= 0 and pair["mae"] <= pair["rmse"]
+
+
+def test_bin_width_sweep_prefers_planted_width(planted):
+    rows = forecasts.bin_width_sweep(planted, widths=(7, 14, 30)).collect()
+    assert [r["width"] for r in rows] == [7, 14, 30]
+    assert [r["position"] for r in rows] == [1, 2, 3]
+    assert sum(r["best"] for r in rows) == 1
+    best = [r for r in rows if r["best"]][0]
+    assert best["width"] == 7
+    assert best["rmse"] < min(r["rmse"] for r in rows if not r["best"])
+
+
+def test_fit_ensemble_saves_three_members(planted, scratch_dir):
+    models, table = forecasts.fit_ensemble(planted, save_path=f"{scratch_dir}/members")
+    assert set(models) == {"shift5_0", "shift5_p3", "shift5_m3"}
+    rows = table.collect()
+    assert {r["member"] for r in rows} == set(models)
+    assert all(len(r["features"]) == DEFAULT_SETTINGS.rank for r in rows)
+    assert all(v >= 0 for r in rows for v in r["features"])
+
+
+def test_unsold_days_against_brute_force(spark, planted):
+    """Candidates are the feed's store-items on usable station days with no sales row."""
+    import pandas as pd
+
+    base = datetime.datetime(2013, 1, 1)
+    p = planted.toPandas()
+    p["d"] = (pd.to_datetime(p.date) - pd.Timestamp(START)).dt.days
+    # made-up feed: item 1 has no row on days 3, 13, 23, ...; one row has null units
+    sold = p[~((p.item_nbr == 1) & (p.d % 10 == 3))].copy()
+    sold["units"] = sold.units.astype("Int64")
+    sold.loc[(sold.store_nbr == 2) & (sold.item_nbr == 2) & (sold.d == 5), "units"] = pd.NA
+    sold["loaded_at"] = base
+    # made-up weather: each store has its own station; station 3 reports 10 days past
+    # the feed; station 4 has 'M' on day 203; station 5 restates day 3 later
+    wx = p[["station_nbr", "date", "tavg", "d"]].drop_duplicates(["station_nbr", "date"])
+    extra = [(3, d, (37 * d + 33) % 105 - 14) for d in range(200, 210)]
+    extra += [(4, 203, None)]
+    wx = pd.concat([
+        wx.assign(tavg=wx.tavg.astype(str), loaded_at=base)[["station_nbr", "d", "tavg", "loaded_at"]],
+        pd.DataFrame([(s, d, "M" if t is None else str(t), base) for s, d, t in extra],
+                     columns=["station_nbr", "d", "tavg", "loaded_at"]),
+        pd.DataFrame([(5, 3, "60", base + datetime.timedelta(days=1))],
+                     columns=["station_nbr", "d", "tavg", "loaded_at"]),
+    ])
+    wx["date"] = [START + datetime.timedelta(days=int(d)) for d in wx.d]
+    sales_rows = [(d, int(s_), int(i), None if pd.isna(u) else int(u), base)
+                  for d, s_, i, u in zip(sold.date, sold.store_nbr, sold.item_nbr, sold.units)]
+    sales_df = spark.createDataFrame(
+        sales_rows, "date DATE, store_nbr BIGINT, item_nbr INT, units INT, loaded_at TIMESTAMP")
+    weather_df = spark.createDataFrame(wx[["station_nbr", "date", "tavg", "loaded_at"]],
+                                       "station_nbr INT, date DATE, tavg STRING, loaded_at TIMESTAMP")
+    key_df = spark.createDataFrame([(s, s) for s in range(1, 13)], "store_nbr BIGINT, station_nbr INT")
+    from thermocast.operators.observations import observations
+
+    obs = observations(sales_df, key_df, weather_df)
+    got = forecasts.predict_unsold_days(obs, sales_df, key_df, weather_df).toPandas()
+
+    # brute force over the same made-up rows
+    usable = wx[wx.tavg != "M"].sort_values("loaded_at").drop_duplicates(["station_nbr", "d"], keep="last")
+    usable = usable.assign(tavg=usable.tavg.astype(int))
+    rated = sold[sold.units.notna()][["store_nbr", "item_nbr", "d"]].merge(
+        wx[wx.tavg != "M"][["station_nbr", "d", "tavg"]].astype({"tavg": int}),
+        left_on=["store_nbr", "d"], right_on=["station_nbr", "d"])
+    seen_ctx = set((rated.tavg // 7).tolist())
+    items = sold[["store_nbr", "item_nbr"]].drop_duplicates()
+    cand = items.merge(usable[["station_nbr", "d", "tavg"]], left_on="store_nbr", right_on="station_nbr")
+    has_row = set(zip(sold.store_nbr, sold.item_nbr, sold.d))
+    want = {(s, i, d, t) for s, i, d, t in zip(cand.store_nbr, cand.item_nbr, cand.d, cand.tavg)
+            if (s, i, d) not in has_row and t // 7 in seen_ctx}
+    got_keys = {(r.store_nbr, r.item_nbr, (r.date - START).days, r.tavg) for r in got.itertuples()}
+    assert got_keys == want
+    assert len(got) == len(got_keys)
+    assert (5, 1, 3, 60) in want
+    assert all(k[:3] != (2, 2, 5) for k in want)
+    assert all(k[2] != 203 for k in want if k[0] == 4)
+    assert any(k[0] == 3 and k[2] >= 200 for k in want)
+    assert (got.prediction >= 0).all()
