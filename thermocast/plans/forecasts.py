@@ -40,6 +40,18 @@ METRICS_SCHEMA = "n_test BIGINT, n_scored BIGINT, mae DOUBLE, rmse DOUBLE, rmsle
 MAX_BROADCAST_CONTEXTS = 10_000
 
 
+def cached(df: DataFrame) -> DataFrame:
+    """Persist ``df`` and fill the cache with one pass before it is shared.
+
+    Concurrent fits would otherwise each find the cache empty and compute
+    the same ratings (scan, join and holdout hash) side by side. A lost
+    executor's cached blocks are recomputed from the deterministic lineage.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.count()
+    return df
+
+
 def split_ratings(obs: DataFrame, seed: int = 0) -> DataFrame:
     """Observations with ``entity_id``, every scheme's context and the holdout flag."""
     schemes = [*SINGLE_SCHEMES, *[m for m, _ in SHIFTED_MEMBERS]]
@@ -169,7 +181,7 @@ def fit_ensemble(obs: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS, se
     Returns ``(models, member/side/id/features)``; models are saved under
     ``save_path/<member>`` when a path is given.
     """
-    split = split_ratings(obs, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    split = cached(split_ratings(obs, seed))
     try:
         models = _fit_members(split, settings, parallelism)
     finally:
@@ -184,7 +196,7 @@ def predict_ensemble(obs: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS
     The members are fitted on the cached split; the predictions are
     returned lazily and recompute the test ratings when read.
     """
-    split = split_ratings(obs, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    split = cached(split_ratings(obs, seed))
     try:
         models = _fit_members(split, settings, parallelism)
     finally:
@@ -203,7 +215,7 @@ def forecast_ensemble(obs: DataFrame, settings: FactorSettings = DEFAULT_SETTING
 
     One cached split serves the three fits and the scoring.
     """
-    split = split_ratings(obs, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    split = cached(split_ratings(obs, seed))
     try:
         models = _fit_members(split, settings, parallelism)
         rows = _with_member_predictions(models, split.where(F.col("is_test")))
@@ -221,7 +233,7 @@ def compare_forecasts(obs: DataFrame, settings: FactorSettings = DEFAULT_SETTING
     on the rows that all five models scored.
     """
     spark = obs.sparkSession
-    split = split_ratings(obs, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    split = cached(split_ratings(obs, seed))
     try:
         train = split.where(~F.col("is_test"))
         jobs = {
@@ -274,9 +286,9 @@ def _sweep(obs: DataFrame, variants: list, settings_for, context_for, seed: int,
     Only the RMSE is computed, so signed factors (which may predict below
     -1) are fine here.
     """
-    base = with_holdout(obs, seed).select(
+    base = cached(with_holdout(obs, seed).select(
         entity_id().alias("entity_id"), "tavg", "week", "weekend", "units", "is_test"
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ))
     try:
         train = base.where(~F.col("is_test"))
         test = base.where(F.col("is_test"))
@@ -342,9 +354,9 @@ def training_trace(obs: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS,
     the trace is one fit per iteration count (run concurrently).
     """
     spark = obs.sparkSession
-    train = with_holdout(obs, seed).where(~F.col("is_test")).select(
+    train = cached(with_holdout(obs, seed).where(~F.col("is_test")).select(
         entity_id().alias("entity_id"), context_id(scheme).alias("context_id"), "units"
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ))
     try:
         iters = list(range(1, settings.max_iter + 1))
         jobs = {k: (lambda k=k: fit_factor_model(train, settings.with_(max_iter=k))) for k in iters}
