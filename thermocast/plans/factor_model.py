@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from thermocast.functions.errors import metric_aggregates
 from thermocast.plans.grouped_als import GroupedFactorModel, fit_grouped_als, predict_grouped
+from thermocast.session import shared_dir
 
 
 @dataclass(frozen=True)
@@ -112,6 +113,7 @@ def fit_factor_model(train: DataFrame, settings: FactorSettings = DEFAULT_SETTIN
                      context_col: str = "context_id"):
     """Fit on training ratings ``entity_id, <context_col>, units`` with the settings' engine."""
     cols = ["entity_id", context_col, "units"]
+    shared_dir(train.sparkSession)
     engine = choose_engine(train, settings, context_col)
     if engine == "grouped":
         return fit_grouped_als(train.select(*cols), settings.rank, settings.max_iter,

@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from thermocast.operators.joins import broadcast_if_small
+from thermocast.session import shared_dir
 
 # Largest number of contexts broadcast to the ratings in the entity update.
 MAX_BROADCAST_CONTEXTS = 1_000_000
@@ -133,6 +134,7 @@ def fit_grouped_als(train: DataFrame, rank: int = 4, max_iter: int = 12, reg_par
                     context_col: str = "context_id") -> GroupedFactorModel:
     """Fit on ``entity_id, <context_col>, units``; returns the factor model."""
     spark = train.sparkSession
+    shared_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     r = train.select(F.col("entity_id").cast("int").alias("e"),
                      F.col(context_col).cast("int").alias("c"),

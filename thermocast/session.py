@@ -49,6 +49,9 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if path:
+        if not spark.sparkContext.getCheckpointDir():
+            # named in the session only: register it so checkpoints land there
+            spark.sparkContext.setCheckpointDir(path)
         return path.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
