@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermocast.llm.decontamination import contaminated
+from thermocast.llm.lattice_dedup import near_vectors
 from thermocast.llm.mixing import mix_draws
+from thermocast.llm.ngram_join import similar_documents
+from thermocast.llm.repeated_passages import repeated_passages
 from thermocast.llm.secret_scan import KINDS, listed, secret_spans
 from thermocast.llm.sharding import shard_by_bytes, stored_size
+from thermocast.llm.toxicity import fit, score_toxicity
 from thermocast.llm.url_filter import PAGE_PATTERNS, address_rule, filter_urls, pattern_rule
+from thermocast.llm.warc import captures, read_records, resolve_revisits, write_archives
+from thermocast.session import run_dir
 
 SHARDS = 40
 
@@ -67,3 +73,38 @@ def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def score_documents_for_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model that never sees the labels of the held-out fifth."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = table(spark, tables_dir, "labels").where(~held_out)
+    scored = score_toxicity(docs, fit(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 85% of their four-word sequences, directly or through others."""
+    return similar_documents(table(spark, tables_dir, "documents").select("doc_id", "text"), words=4, percent=85)
+
+
+def group_near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings of one label whose cosine reaches 0.93, directly or through others."""
+    return near_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of over 50 words that several documents hold word for word."""
+    return repeated_passages(table(spark, tables_dir, "documents"))
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What web archives of all pages hold of each, after writing them and reading them back."""
+    path = f"{run_dir(spark, 'archives')}/warc"
+    write_archives(table(spark, tables_dir, "pages"), path)
+    found = resolve_revisits(captures(read_records(spark, path, payloads=False)))
+    return found.select(
+        F.col("page").alias("page_id"), "payload_bytes", F.col("response.payload_digest").alias("payload_digest"),
+        F.col("response.record_type").alias("record_type"), F.col("stored_page").alias("refers_to"))
