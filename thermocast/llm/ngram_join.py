@@ -37,6 +37,8 @@ COMMON = 64
 LONGEST = 16
 #: Sets of one family compared in one task at a time.
 BLOCK = 1000
+#: N-grams held by up to this many sets of a block are counted pair by pair.
+FEW = 24
 MAX_BROADCAST_SETS = 2_000_000
 
 
@@ -130,21 +132,46 @@ def candidate_links(prefixes: DataFrame, percent: int) -> DataFrame:
     return pairs.unionAll(stars)
 
 
-def joined_in_block(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
-    """Which sets of ``left`` and ``right`` are similar, by exact counts of shared n-grams."""
-    sizes = np.array([len(s) for s in left]), np.array([len(s) for s in right])
-    vocabulary, code = np.unique(np.concatenate([*left, *right]), return_inverse=True)
-    owner = np.repeat(np.arange(len(left) + len(right)), np.concatenate(sizes))
-    order = np.argsort(code, kind="stable")
-    code, owner = code[order], owner[order]
-    shared = np.zeros((len(left), len(right)), np.float32)
-    for start in range(0, len(vocabulary), 4096):
-        a, b = np.searchsorted(code, [start, start + 4096])
-        held = np.zeros((len(left) + len(right), 4096), np.float32)
-        held[owner[a:b], code[a:b] - start] = 1
-        shared += held[: len(left)] @ held[len(left):].T
-    union = sizes[0][:, None] + sizes[1][None, :] - shared
-    return 100 * shared.astype(np.int64) >= percent * union.astype(np.int64)
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many n-grams each two of ``sets`` share.
+
+    N-grams that few sets hold are counted pair by pair, the others as columns
+    of a matrix; those of one set alone are left out.
+    """
+    k = len(sets)
+    owner = np.repeat(np.arange(k), [len(s) for s in sets])
+    ngrams = np.concatenate(sets)
+    order = np.argsort(ngrams, kind="stable")
+    ngrams, owner = ngrams[order], owner[order]
+    starts = np.flatnonzero(np.append(True, ngrams[1:] != ngrams[:-1]))
+    held = np.diff(starts, append=len(ngrams))
+    counts = np.repeat(held, held)
+    shared = np.zeros(k * k, np.int64)
+    few = (counts > 1) & (counts <= FEW)
+    some, of = ngrams[few], owner[few]
+    for apart in range(1, FEW):
+        same = some[apart:] == some[:-apart]
+        if not same.any():
+            break
+        shared += np.bincount(of[:-apart][same] * k + of[apart:][same], minlength=k * k)
+    shared = shared.reshape(k, k)
+    shared += shared.T
+    many, of = counts > FEW, owner
+    column = np.cumsum(np.append(True, ngrams[many][1:] != ngrams[many][:-1])) - 1 if many.any() else np.zeros(0, int)
+    of = of[many]
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        a, b = np.searchsorted(column, [start, start + 4096])
+        holds = np.zeros((k, 4096), np.float32)
+        holds[of[a:b], column[a:b] - start] = 1
+        shared += (holds @ holds.T).astype(np.int64)
+    np.fill_diagonal(shared, [len(s) for s in sets])
+    return shared
+
+
+def similar_in_block(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which two of ``sets`` are similar, by exact counts."""
+    shared, sizes = shared_counts(sets), np.array([len(s) for s in sets])
+    return 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
 
 
 def spanning_links(ids: np.ndarray, similar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -175,7 +202,7 @@ def similar_sets(members: DataFrame, percent: int) -> DataFrame:
             linked = 100 * both >= percent * (len(sets[0]) + len(sets[1]) - both)
             a, b = (ids[:1], ids[1:]) if linked else (ids[:0], ids[:0])
         else:
-            a, b = spanning_links(ids, joined_in_block(sets, sets, percent))
+            a, b = spanning_links(ids, similar_in_block(sets, percent))
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     return spread.groupBy("family", "low", "high").applyInArrow(compare, "a long, b long")
