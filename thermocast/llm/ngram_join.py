@@ -18,6 +18,7 @@ by block. So no step lists all pairs of a group.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -184,14 +185,31 @@ def spanning_links(ids: np.ndarray, similar: np.ndarray) -> tuple[np.ndarray, np
         lowest = after
 
 
+def comparison_groups(families: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """(set_id, family, part, rows): the groups within which each set meets all that may be similar.
+
+    A family that fits one block is one group. A larger one is cut into size
+    classes so wide that similar sets lie in the same or in adjoining classes;
+    each set joins the group of its own class and that of the class below.
+    """
+    width = math.log(100 / percent) + 1e-9
+    level = F.floor(F.log("n") / width).cast("int")
+    rows = families.groupBy("family").agg(F.count("*").alias("in_family"))
+    placed = families.join(sizes, "set_id").join(rows, "family").select(
+        "set_id", "family", F.explode(F.when(F.col("in_family") <= BLOCK, F.array(F.lit(-1))).otherwise(
+            F.array(level, level - 1))).alias("part"))
+    counts = placed.groupBy("family", "part").agg(F.count("*").alias("rows")).where("rows > 1")
+    return placed.join(counts, ["family", "part"]).select("set_id", "family", "part", "rows")
+
+
 def similar_sets(members: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect all similar sets of each family; members are (family, rows, set_id, ngrams)."""
+    """Links (a, b) that connect all similar sets of each family; members are (family, part, rows, set_id, ngrams)."""
     blocks = F.ceil(F.col("rows") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("set_id"), blocks).cast("int")
     # a block meets every block once: the row goes to its own number paired with each
-    spread = members.select("family", "set_id", "ngrams", own.alias("own"), F.explode(
+    spread = members.select("family", "part", "set_id", "ngrams", own.alias("own"), F.explode(
         F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    spread = spread.select("family", "set_id", "ngrams", "own", F.least("own", "other").alias("low"),
+    spread = spread.select("family", "part", "set_id", "ngrams", "own", F.least("own", "other").alias("low"),
                            F.greatest("own", "other").alias("high"))
 
     def compare(table: pa.Table) -> pa.Table:
@@ -205,7 +223,7 @@ def similar_sets(members: DataFrame, percent: int) -> DataFrame:
             a, b = spanning_links(ids, similar_in_block(sets, percent))
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return spread.groupBy("family", "low", "high").applyInArrow(compare, "a long, b long")
+    return spread.groupBy("family", "part", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id", words: int = 5,
@@ -228,8 +246,8 @@ def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id",
     prefixes = kept(choose_prefixes(shared, percent))
     families = kept(components(candidate_links(prefixes, percent)).withColumnsRenamed(
         {"node": "set_id", "component": "family"}))
-    sizes = families.groupBy("family").agg(F.count("*").alias("rows"))
-    wanted = broadcast_if_small(families.join(sizes, "family"), MAX_BROADCAST_SETS)
+    groups = kept(comparison_groups(families, prefixes.select("set_id", "n"), percent))
+    wanted = broadcast_if_small(groups.select("set_id").distinct(), MAX_BROADCAST_SETS)
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -239,7 +257,8 @@ def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id",
                 ["set_id", "ngrams"])
 
     members = (docs.select(text).mapInArrow(contents, "set_id long, ngrams binary")
-               .join(wanted, "set_id").dropDuplicates(["set_id"]))
+               .join(wanted, "set_id").dropDuplicates(["set_id"])
+               .join(broadcast_if_small(groups, MAX_BROADCAST_SETS), "set_id"))
     linked = components(similar_sets(members, percent)).withColumnRenamed("node", "set_id")
     grouped = sets.drop("prefix").join(linked, "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
