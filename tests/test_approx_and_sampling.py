@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from conftest import duck
+from result_checks import duck
 from thermocast.plans import batch_jobs, batch_sql, file_jobs
 from thermocast.sources import tables
 

@@ -6,7 +6,7 @@ import pytest
 
 from thermocast.plans import batch_jobs, batch_sql, file_jobs
 
-from conftest import assert_same_rows, duck
+from result_checks import assert_same_rows, duck
 
 JOBS = [
     (name, getattr(batch_jobs, name.lower()) if hasattr(batch_jobs, name.lower())

@@ -6,7 +6,7 @@ import datetime
 import os
 
 import pytest
-from conftest import JOB_FAILURE
+from result_checks import JOB_FAILURE
 
 import fixtures as fx
 from thermocast.operators.weather import prepared_weather

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime
 
 import pytest
-from conftest import JOB_FAILURE
+from result_checks import JOB_FAILURE
 from pyspark.sql import functions as F
 
 import fixtures as fx

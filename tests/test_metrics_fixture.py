@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import JOB_FAILURE
+from result_checks import JOB_FAILURE
 
 from thermocast.functions.errors import metric_aggregates
 from thermocast.operators.scoring import pair_join_metrics

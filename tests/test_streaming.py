@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import fixtures as fx
-from conftest import assert_same_rows
+from result_checks import assert_same_rows
 from thermocast.operators import sales as sales_ops
 from thermocast.operators.observations import observations
 from thermocast.plans import upsert
