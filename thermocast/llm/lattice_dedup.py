@@ -74,12 +74,25 @@ def usable(embedding: Column) -> Column:
     return F.coalesce(finite & F.exists(embedding, lambda x: x != 0), F.lit(False))
 
 
-def cosine(a: Column, b: Column) -> Column:
-    """Cosine of two vectors of one length, in double precision."""
-    def dot(x: Column, y: Column) -> Column:
-        products = F.zip_with(x, y, lambda p, q: p.cast("double") * q.cast("double"))
-        return F.aggregate(products, F.lit(0.0), lambda s, p: s + p)
-    return dot(a, b) / F.sqrt(dot(a, a) * dot(b, b))
+def close_pairs(pairs: DataFrame, least: float) -> DataFrame:
+    """Those of ``pairs`` (a, b, of_a, of_b) whose vectors have a cosine of ``least``, in double precision."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            sizes = batch.column(2).value_lengths().to_numpy()
+            close = np.zeros(batch.num_rows, bool)
+            for size in np.unique(sizes):
+                own = np.flatnonzero(sizes == size)
+                x, y = (batch.column(i).take(pa.array(own)).flatten().to_numpy().astype(float).reshape(-1, size)
+                        for i in (2, 3))
+                x, y = (v / np.abs(v).max(1, keepdims=True) for v in (x, y))
+                lengths = np.sqrt((x * x).sum(1) * (y * y).sum(1))
+                close[own] = (x * y).sum(1) / lengths >= least
+            yield batch.select([0, 1]).filter(pa.array(close))
+
+    return pairs.select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long")
 
 
 def near_pairs(vectors: DataFrame, least: float, tables: int, width: float, count: int, seed: int) -> DataFrame:
@@ -106,12 +119,11 @@ def near_pairs(vectors: DataFrame, least: float, tables: int, width: float, coun
                  & (F.col("a.length") == F.col("b.length")) & (F.col("a.node") != F.col("b.node")))
     pairs = met.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
     one, other = (vectors.select(F.col("node").alias(n), F.col("embedding").alias(f"of_{n}")) for n in "ab")
-    return pairs.join(one, "a").join(other, "b").where(
-        cosine(F.col("of_a"), F.col("of_b")) >= least).select("a", "b")
+    return close_pairs(pairs.join(one, "a").join(other, "b"), least)
 
 
 def near_vectors(vectors: DataFrame, key: str = "vec_id", embedding: str = "embedding", label: str = "label",
-                 least: float = 0.93, tables: int = 10, width: float = 0.16, count: int = 8,
+                 least: float = 0.93, tables: int = 10, width: float = 0.14, count: int = 8,
                  seed: int = 5) -> DataFrame:
     """(key, n_links, component_id, kept) for every row of ``vectors``.
 

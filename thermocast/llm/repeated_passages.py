@@ -71,24 +71,24 @@ def fixed_binary(rows: np.ndarray) -> pa.Array:
 
 def matches(docs: np.ndarray, at: np.ndarray, around: np.ndarray, one: np.ndarray, other: np.ndarray,
             least: int) -> tuple[np.ndarray, ...]:
-    """Spans of ``one`` that agree with ``other``: document, start, end, and whether the other comes first."""
+    """Spans of ``one`` that agree with ``other``: document, start and end."""
     same = (around[one] == around[other]) & (around[one] != 0)
     right = np.logical_and.accumulate(same[:, :least], 1).sum(1)
     left = np.logical_and.accumulate(same[:, least:], 1).sum(1)
     long = (right + left >= least) & (docs[one] != docs[other])
-    one, other, right, left = one[long], other[long], right[long], left[long]
-    return docs[one], at[one] - left, at[one] + right, docs[other] < docs[one]
+    one, right, left = one[long], right[long], left[long]
+    return docs[one], at[one] - left, at[one] + right
 
 
 def compare_neighbours(suffixes: DataFrame, least: int) -> DataFrame:
     """Spans of each document that agree with a sorted neighbour; also the rows at the ends of every partition."""
-    schema = "doc long, start int, end int, earlier boolean, at int, around binary"
+    schema = "doc long, start int, end int, at int, around binary"
 
     def rows_of(docs, at, around) -> pa.RecordBatch:
         none = pa.nulls(len(docs))
         return pa.RecordBatch.from_arrays(
-            [pa.array(docs, pa.int64()), none.cast(pa.int32()), none.cast(pa.int32()), none.cast(pa.bool_()),
-             pa.array(at, pa.int32()), fixed_binary(around)], ["doc", "start", "end", "earlier", "at", "around"])
+            [pa.array(docs, pa.int64()), none.cast(pa.int32()), none.cast(pa.int32()), pa.array(at, pa.int32()),
+             fixed_binary(around)], ["doc", "start", "end", "at", "around"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -108,11 +108,11 @@ def compare_neighbours(suffixes: DataFrame, least: int) -> DataFrame:
             before, after = new_run[run] - 1, np.append(new_run[1:], len(docs))[run]
             found = [matches(docs, at, around, every[ok], other[ok], least)
                      for other, ok in ((before, before >= 0), (after, after < len(docs)))]
-            doc, start, end, earlier = (np.concatenate(x) for x in zip(*found, strict=True))
+            doc, start, end = (np.concatenate(x) for x in zip(*found, strict=True))
             none = pa.nulls(len(doc))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc, pa.int64()), pa.array(start, pa.int32()), pa.array(end, pa.int32()), pa.array(earlier),
-                 none.cast(pa.int32()), none.cast(pa.binary())], ["doc", "start", "end", "earlier", "at", "around"])
+                [pa.array(doc, pa.int64()), pa.array(start, pa.int32()), pa.array(end, pa.int32()),
+                 none.cast(pa.int32()), none.cast(pa.binary())], ["doc", "start", "end", "at", "around"])
             # the last document's rows still wait for the next document, and look back at one row
             keep = max(0, int(new_run[-1]) - 1)
             held = tuple(x[keep:] for x in rows)
@@ -123,12 +123,10 @@ def compare_neighbours(suffixes: DataFrame, least: int) -> DataFrame:
 
 
 def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id", least: int = 51) -> DataFrame:
-    """(key, start_word, end_word, earlier) of every passage that another document holds too.
+    """(key, start_word, end_word) of every passage that another document holds too.
 
-    Passages have ``least`` words or more and don't overlap; ``earlier`` says
-    that a document with a smaller key holds at least part of it, so that
-    removing these passages leaves one copy. Words differ in more than ASCII
-    case. Texts that are null or shorter have none. Rows with one key count as
+    Passages have ``least`` words or more and don't overlap; the end is
+    exclusive. ASCII letters match in either case. Texts that are null or shorter have none. Rows with one key count as
     one document; rows with a null key are left out.
     """
     if least < CHOOSER + WINDOW:
@@ -166,15 +164,14 @@ def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id",
     borders = found.where("around is not null").repartition(1).sortWithinPartitions(*order)  # two for each partition
     spans = found.unionAll(compare_neighbours(borders, least)).where("start is not null")
 
-    merged = spans.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("start", "end", "earlier"))).alias("s"))
+    merged = spans.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("s"))
     merged = merged.select("doc", F.explode(F.aggregate(
-        "s", F.array().cast("array<struct<start:int,end:int,earlier:boolean>>"),
+        "s", F.array().cast("array<struct<start:int,end:int>>"),
         lambda done, s: F.when(
             (F.size(done) > 0) & (F.element_at(done, -1)["end"] >= s["start"]),
             F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(F.struct(
                 F.element_at(done, -1)["start"].alias("start"),
-                F.greatest(F.element_at(done, -1)["end"], s["end"]).alias("end"),
-                (F.element_at(done, -1)["earlier"] | s["earlier"]).alias("earlier"))))
+                F.greatest(F.element_at(done, -1)["end"], s["end"]).alias("end"))))
         ).otherwise(F.array_append(done, s)))).alias("span"))
     return merged.select(F.col("doc").alias(key), F.col("span.start").alias("start_word"),
-                         F.col("span.end").alias("end_word"), F.col("span.earlier").alias("earlier"))
+                         F.col("span.end").alias("end_word"))
