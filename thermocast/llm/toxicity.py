@@ -9,6 +9,7 @@ Vectors and softmax are trained together, on a bounded sample of labelled texts.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +24,9 @@ SIZES = (3, 4, 5)
 BUCKETS = 1 << 17
 PASSAGE_WORDS = 8
 #: Texts are cut into arrays of about this many characters at a time.
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 500_000
+#: Training counts about this many n-grams at a time.
+RUN_NGRAMS = 500_000
 
 
 @dataclass
@@ -112,7 +115,12 @@ def train(texts: list[str], toxic: np.ndarray, weights: np.ndarray, dims: int =
     buckets = np.concatenate([b.buckets for _, b in parts])
     starts = np.concatenate([b.starts + o for (_, b), o in zip(parts, offsets, strict=False)])
     owner = np.concatenate([b.texts + s for s, b in parts])
+    del parts
     sizes = np.diff(starts, append=len(buckets))
+    # passages are worked on in runs, so that no array but the n-grams themselves grows with the sample
+    cuts = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(buckets), RUN_NGRAMS)), len(starts)))
+    pieces = [(slice(a, b), slice(starts[a], starts[b] if b < len(starts) else None))
+              for a, b in itertools.pairwise(cuts.tolist())]
     firsts = np.flatnonzero(np.diff(owner, prepend=-1))
     present = owner[firsts]
     y, weight = toxic[present].astype(float), weights[present] / weights[present].sum()
@@ -124,14 +132,15 @@ def train(texts: list[str], toxic: np.ndarray, weights: np.ndarray, dims: int =
     for step in range(1, steps + 1):
         towards = params["softmax"][:, 1] - params["softmax"][:, 0]
         pull = (params["vectors"] @ towards).astype(np.float32)
-        means = np.add.reduceat(pull[buckets], starts) / sizes
+        means = np.concatenate([
+            np.add.reduceat(pull[buckets[n]], starts[p] - starts[p.start]) for p, n in pieces]) / sizes
         worst = np.maximum.reduceat(means, firsts)
         error = weight * (1 / (1 + np.exp(-np.clip(worst + params["bias"][1] - params["bias"][0], -50, 50))) - y)
         # early on every passage near the worst one answers for the text, later only the worst
         near = np.exp((means - np.repeat(worst, np.diff(firsts, append=len(starts)))) * (1 + 10 * step / steps))
         near /= np.repeat(np.add.reduceat(near, firsts), np.diff(firsts, append=len(starts)))
         blame = near * np.repeat(error, np.diff(firsts, append=len(starts))) / sizes
-        errs = np.bincount(buckets, np.repeat(blame, sizes), BUCKETS)
+        errs = sum(np.bincount(buckets[n], np.repeat(blame[p], sizes[p]), BUCKETS) for p, n in pieces)
         column = params["vectors"].T @ errs
         grads = {"vectors": np.outer(errs, towards) + decay * params["vectors"],
                  "softmax": np.stack([-column, column], 1), "bias": np.array([-error.sum(), error.sum()])}
