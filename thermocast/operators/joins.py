@@ -21,9 +21,4 @@ STATION_DAYS_MAX_ROWS = 2_000_000
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def with_constant_key(df: DataFrame, name: str = "_one") -> DataFrame:
-    return df.withColumn(name, F.lit(1))
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -34,9 +34,12 @@ def train_observations(obs: DataFrame, seed: int = 0) -> DataFrame:
     return with_holdout(obs, seed).where(~F.col("is_test")).withColumn("entity_id", entity_id())
 
 
-def cell_predictions(forecasts: DataFrame, models=None) -> DataFrame:
+def cell_predictions(forecasts: DataFrame, models=None, checked: bool = True) -> DataFrame:
     """One prediction per (model, entity, context): null predictions dropped, copies merged.
 
+    ``checked`` fails the job on any prediction of -1 or below, also in cells
+    without ratings, since such a forecast has no logarithmic error.
+
     Rows equal in (model, entity, context) are copies of each other, so the
     merge is a ``max`` with a map-side partial step.
     """
@@ -44,7 +47,7 @@ def cell_predictions(forecasts: DataFrame, models=None) -> DataFrame:
     if models is not None:
         f = f.where(F.col("model").isin(*models))
     return f.groupBy("model", "entity_id", "context_id").agg(
-        F.max("prediction").alias("prediction")
+        F.max(checked_prediction("prediction") if checked else F.col("prediction")).alias("prediction")
     )
 
 
@@ -150,21 +153,21 @@ def error_terms_frame(tests: DataFrame, forecasts: DataFrame, scheme: str = "tem
     )
 
 
-def align_member_predictions(tests: DataFrame, forecasts: DataFrame) -> DataFrame:
+def align_member_predictions(tests: DataFrame, forecasts: DataFrame, checked: bool = False) -> DataFrame:
     """Per distinct (entity, tavg) of the test ratings: the three shifted-bin member predictions.
 
     Only pairs that all three members can predict get a row. One exploded
     join replaces three chained joins.
     """
     names = [m for m, _ in SHIFTED_MEMBERS]
-    preds = cell_predictions(forecasts, names)
+    preds = cell_predictions(forecasts, names, checked)
     pairs = tests.select("entity_id", "tavg").distinct()
     per_member = _per_model_tests(pairs.withColumn("units", F.lit(None)), names, extra=("tavg",))
     joined = per_member.drop("units").join(preds, ["model", "entity_id", "context_id"])
     cols = {"shift5_0": "p_0", "shift5_p3": "p_p3", "shift5_m3": "p_m3"}
     agg = joined.groupBy("entity_id", "tavg").agg(
         F.count(F.lit(1)).alias("_n"),
-        *[F.max(F.when(F.col("model") == m, checked_prediction("prediction"))).alias(c)
+        *[F.max(F.when(F.col("model") == m, F.col("prediction"))).alias(c)
           for m, c in cols.items()],
     )
     return agg.where(F.col("_n") == len(names)).select(
@@ -174,7 +177,7 @@ def align_member_predictions(tests: DataFrame, forecasts: DataFrame) -> DataFram
 
 def ensemble_forecast_metrics(tests: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Metrics of the plain mean of the three member forecasts; ratings missing a member are unscored."""
-    aligned = align_member_predictions(tests, forecasts).select(
+    aligned = align_member_predictions(tests, forecasts, checked=True).select(
         "entity_id", "tavg",
         ((F.col("p_0") + F.col("p_p3") + F.col("p_m3")) / F.lit(3.0)).alias("prediction"),
     )
@@ -267,10 +270,7 @@ def forecast_errors_by_temperature_bin(tests: DataFrame, forecasts: DataFrame,
         "n_test", "n_scored", "mae", "rmse")
 
 
-def mean_prediction(predictions: DataFrame, keys) -> DataFrame:
-    """Mean prediction per key, e.g. over the members of an ensemble.
-
-    ``avg`` keeps a partial sum and count per key map-side, so a key with
-    many predictions is combined before the shuffle.
-    """
-    return predictions.groupBy(*keys).agg(F.avg("prediction").alias("prediction"))
+def mean_prediction(tests: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Per distinct (entity, tavg) of the test ratings: the plain mean of the three member predictions."""
+    aligned = align_member_predictions(tests, forecasts)
+    return aligned.select("entity_id", "tavg", ((F.col("p_0") + F.col("p_p3") + F.col("p_m3")) / 3).alias("prediction"))

@@ -243,6 +243,11 @@ def align_member_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.align_member_predictions(*_tests_and_forecasts(spark, tables_dir))
 
 
+def mean_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mean of the three shifted-bin member predictions per test (entity, temperature)."""
+    return scoring.mean_prediction(*_tests_and_forecasts(spark, tables_dir))
+
+
 def ensemble_forecast_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout metrics of the mean of the three outside member forecasts."""
     return scoring.ensemble_forecast_metrics(*_tests_and_forecasts(spark, tables_dir))
