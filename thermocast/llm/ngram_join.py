@@ -41,6 +41,7 @@ BLOCK = 1000
 #: N-grams held by up to this many sets of a block are counted pair by pair.
 FEW = 24
 MAX_BROADCAST_SETS = 2_000_000
+BATCH_ROWS = 500
 
 
 def least_shared(n: int | np.ndarray, percent: int) -> int | np.ndarray:
@@ -57,6 +58,13 @@ def ngram_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
             yield np.unique(hash_runs(own, words)) if len(own) else own
 
 
+def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in short batches, since sets take more room than their texts."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, BATCH_ROWS):
+            yield batch.slice(start, BATCH_ROWS)
+
+
 def set_number(ngrams: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(ngrams.tobytes(), digest_size=8).digest(), "big", signed=True)
 
@@ -65,7 +73,7 @@ def read_sets(docs: DataFrame, text: str, key: str, words: int, percent: int) ->
     """(key, set_id, n, prefix) of every document; the prefix is as long as any choice needs."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             ids, sizes, prefixes = [], [], []
             for ngrams in ngram_sets(batch.column(1), words):
                 n = len(ngrams)
@@ -250,7 +258,7 @@ def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id",
     wanted = broadcast_if_small(groups.select("set_id").distinct(), MAX_BROADCAST_SETS)
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             rows = [(set_number(s), s.tobytes()) for s in ngram_sets(batch.column(0), words)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())],
