@@ -17,7 +17,7 @@ from result_checks import assert_same_rows
 from thermocast.operators import sales as sales_ops
 from thermocast.operators.observations import observations
 from thermocast.plans import upsert
-from thermocast.streaming import feeds, jobs
+from thermocast.streaming import feeds, jobs, sinks
 
 
 def _feed_rows():
@@ -96,12 +96,38 @@ def test_observation_stream(spark, feed_df, scratch_dir):
 
 def test_load_day_upsert_resumes_and_replays(spark, feed_df, scratch_dir):
     target = os.path.join(scratch_dir, "keyed")
-    assert upsert.upsert_by_load_day(feed_df, target, 1, max_commits=3) == 3
+    assert upsert.upsert_by_load_day(feed_df, target, max_commits=3) == 3
     partial = upsert.read_upserted_sales(spark, target).count()
-    assert 0 < partial
-    upsert.upsert_by_load_day(feed_df, target, 2)
     want = sales_ops.latest_sales(feed_df).collect()
+    assert 0 < partial < len(want)
+    upsert.upsert_by_load_day(feed_df, target)
     assert_same_rows(upsert.read_upserted_sales(spark, target).collect(), want)
     # a rerun finds nothing pending and changes nothing
-    assert upsert.upsert_by_load_day(feed_df, target, 1) == 0
+    assert upsert.upsert_by_load_day(feed_df, target) == 0
     assert_same_rows(upsert.read_upserted_sales(spark, target).collect(), want)
+
+
+def test_rows_added_to_a_committed_day_are_applied(spark, feed_df, scratch_dir):
+    target = os.path.join(scratch_dir, "keyed")
+    noon = datetime.datetime(2012, 1, 5, 12)
+    upsert.upsert_by_load_day(feed_df.where(F.col("loaded_at") < F.lit(noon)), target)
+    # made-up rows of the same load day that arrive after its first commit
+    late = spark.createDataFrame(
+        [(datetime.date(2012, 1, 2), 1, 1, 41, noon), (datetime.date(2012, 1, 4), 9, 9, 42, noon)],
+        feed_df.schema)
+    grown = feed_df.unionByName(late)
+    upsert.upsert_by_load_day(grown, target)
+    assert_same_rows(upsert.read_upserted_sales(spark, target).collect(),
+                     sales_ops.latest_sales(grown).collect())
+
+
+def test_uncommitted_attempts_are_not_read(spark, feed_df, scratch_dir):
+    target = os.path.join(scratch_dir, "log")
+    sinks.changelog_writer(target)(feed_df, 0)
+    # an attempt that stopped before its commit
+    feed_df.write.parquet(f"{target}/batches/batch_id=1/attempt=stopped-early")
+    keys = ["date", "store_nbr", "item_nbr", "loaded_at"]
+    got = sinks.read_latest(spark, target, keys, feed_df.columns)
+    assert got.count() == feed_df.distinct().count()
+    sinks.changelog_writer(target)(feed_df.limit(0), 0)
+    assert sinks.read_latest(spark, target, keys, feed_df.columns).count() == got.count()

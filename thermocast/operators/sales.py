@@ -24,18 +24,16 @@ def utc_date(ts) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
 
 
-def latest_sales(sales: DataFrame) -> DataFrame:
+def latest_sales(sales: DataFrame, *within: str) -> DataFrame:
     """One row per (date, store, item): the most recently loaded version.
 
-    The latest row wins even when its units are null. A partial ``max_by``
-    aggregate collapses repeats map-side, so a hot key does not overload
-    one reducer. Running it on its own output changes nothing.
+    With columns ``within``, one row per key and value of those columns. The
+    latest row wins even when its units are null. Partial aggregates
+    collapse repeats map-side, so a hot key does not overload one reducer.
+    Running it on its own output changes nothing.
     """
-    latest = sales.groupBy(*SALES_KEY).agg(
-        F.max_by(F.struct("units", "loaded_at"), F.col("loaded_at")).alias("_row")
-    )
-    return latest.select(*SALES_KEY, F.col("_row.units").alias("units"),
-                         F.col("_row.loaded_at").alias("loaded_at"))
+    return sales.groupBy(*within, *SALES_KEY).agg(
+        F.max_by("units", "loaded_at").alias("units"), F.max("loaded_at").alias("loaded_at"))
 
 
 def zero_sales_count(sales: DataFrame) -> DataFrame:

@@ -1,112 +1,89 @@
 """Merging the sales feed into a keyed table one load day at a time.
 
-The feed is applied in batches of UTC load days, in day order. A batch is
-reduced to its latest row per (date, store, item) and written to its own
-folder ``batch=<first day>_<last day>`` of the target; only then are the
-batch's days and folder appended to the commit log ``<target>/_commits``.
-Readers use only folders named in the commit log, so a batch is visible
-all at once or not at all. The current row of a key is the one with the
-greatest ``loaded_at`` over the committed batches, which is what merging
-the days in order (insert new keys, replace with newer versions, ignore
-older ones) produces.
-
-A stop at any point loses nothing: days missing from the commit log are
-redone on the next run, a redone batch rewrites only its own folder, and
-replaying committed days changes nothing.
+A run compares the feed's row count per UTC load day with the counts in the
+commit log; a day with a different count, new or grown since its commit, is
+pending. All pending days are reduced to their latest row per (date, store,
+item) and written in one pass to a new folder of the target, split by load
+day. Then the days are committed one by one, in order: each commit adds one
+small file to ``<target>/_commits``, moved into place whole.
+
+Readers take only the load days of runs that the log names, so a day is
+visible all at once or not at all. The current row of a key is the one with
+the greatest ``loaded_at`` over the committed days, which is what merging
+them in order (insert new keys, replace with newer versions, ignore older
+ones) produces.
+
+A stop at any point loses nothing: days without a commit are written again by
+the next run. Replaying a feed that has not changed commits nothing. The feed
+is expected to grow only; what has been committed stays in the table.
 """
 
 from __future__ import annotations
 
-import datetime
+import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermocast.operators.sales import utc_date
-from thermocast.streaming.jobs import SALES_KEY, latest_per_key
-from thermocast.sources.tables import SALES_COLUMNS
+from thermocast.operators.joins import broadcast_if_small
+from thermocast.operators.sales import latest_sales, utc_date
+from thermocast.session import run_dir
+from thermocast.sources import tables
+from thermocast.sources.commits import publish, published
 
 COMMITS = "_commits"
-COMMIT_SCHEMA = "load_day DATE, folder STRING"
+COMMIT_SCHEMA = "load_day DATE, run STRING, n_rows BIGINT"
+BATCH_SCHEMA = f"{tables.SALES_SCHEMA}, run STRING, load_day DATE"
+MAX_BROADCAST_COMMITS = 1_000_000
 
 
-def _commit_log(spark: SparkSession, target: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{target.rstrip('/')}/{COMMITS}")
-    except AnalysisException:
-        return None
+def commit_log(spark: SparkSession, target: str) -> DataFrame:
+    """One row per committed load day and run: ``load_day, run, n_rows`` of the feed."""
+    return published(spark, f"{target}/{COMMITS}", COMMIT_SCHEMA)
 
 
-def committed_days(spark: SparkSession, target: str) -> set:
-    """Load days already committed to ``target`` (a short list, one row per day)."""
-    log = _commit_log(spark, target)
-    return set() if log is None else {r["load_day"] for r in log.select("load_day").collect()}
+def pending_days(feed: DataFrame, target: str) -> list:
+    """``(load_day, n_rows)`` of the days to apply, in order; one short row per day."""
+    seen = feed.where(F.col("loaded_at").isNotNull()).groupBy(utc_date("loaded_at").alias("load_day")).agg(
+        F.count(F.lit(1)).alias("n_rows"))
+    done = commit_log(feed.sparkSession, target).select("load_day", "n_rows")
+    return seen.join(done, ["load_day", "n_rows"], "left_anti").orderBy("load_day").collect()
 
 
-def _day_start(d: datetime.date) -> datetime.datetime:
-    return datetime.datetime(d.year, d.month, d.day, tzinfo=datetime.timezone.utc)
-
-
-def upsert_by_load_day(feed: DataFrame, target: str, days_per_commit: int = 1,
-                       max_commits: int | None = None) -> int:
+def upsert_by_load_day(feed: DataFrame, target: str, max_commits: int | None = None) -> int:
     """Apply the feed's pending load days to ``target``; returns the number of commits made.
 
-    ``days_per_commit`` groups consecutive pending days into one atomic
-    commit (1 = one load day per commit); ``max_commits`` stops early, as a
-    scheduler's time budget would.
+    ``max_commits`` stops early, as a scheduler's time budget would.
     """
-    spark = feed.sparkSession
-    base = target.rstrip("/")
-    done = committed_days(spark, base)
-    days = sorted(r[0] for r in feed.select(utc_date("loaded_at")).distinct().collect())
-    pending = [d for d in days if d not in done]
-    commits = 0
-    for i in range(0, len(pending), days_per_commit):
-        if max_commits is not None and commits >= max_commits:
-            break
-        chunk = pending[i:i + days_per_commit]
-        lo, hi = _day_start(chunk[0]), _day_start(chunk[-1] + datetime.timedelta(days=1))
-        # the loaded_at range reaches the Parquet scan as a pushed filter
-        rows = feed.where((F.col("loaded_at") >= F.lit(lo)) & (F.col("loaded_at") < F.lit(hi)))
-        rows = rows.where(utc_date("loaded_at").isin(chunk))
-        folder = f"batch={chunk[0].isoformat()}_{chunk[-1].isoformat()}"
-        # this folder belongs to this batch; a redo rewrites the same rows
-        latest_per_key(rows).write.mode("overwrite").parquet(f"{base}/{folder}")
-        spark.createDataFrame([(d, folder) for d in chunk], COMMIT_SCHEMA).write.mode(
-            "append").parquet(f"{base}/{COMMITS}")
-        commits += 1
-    return commits
+    spark, base = feed.sparkSession, target.rstrip("/")
+    days = pending_days(feed, base)[:max_commits]
+    if not days:
+        return 0
+    run = str(uuid.uuid4())
+    rows = feed.withColumn("load_day", utc_date("loaded_at")).where(
+        F.col("load_day").isin([d["load_day"] for d in days]))
+    # rebalancing gives each day few files and splits a day that is too big for one task
+    latest_sales(rows, "load_day").hint("rebalance", "load_day").write.partitionBy(
+        "load_day").parquet(f"{base}/batches/run={run}")
+    for d in days:
+        publish(spark, f"{base}/{COMMITS}", f"{d['load_day']}-{run}",
+                {"load_day": str(d["load_day"]), "run": run, "n_rows": d["n_rows"]})
+    return len(days)
 
 
 def read_upserted_sales(spark: SparkSession, target: str) -> DataFrame:
-    """Current keyed table: the latest-loaded row per (date, store, item) of committed batches."""
+    """Current keyed table: the latest-loaded row per (date, store, item) of committed days."""
     base = target.rstrip("/")
-    log = _commit_log(spark, base)
-    folders = [] if log is None else sorted(
-        {r["folder"] for r in log.select("folder").distinct().collect()})
-    if not folders:
-        return spark.createDataFrame([], "date DATE, store_nbr BIGINT, item_nbr INT, units INT, "
-                                         "loaded_at TIMESTAMP")
-    batches = spark.read.parquet(*[f"{base}/{f}" for f in folders])
-    latest = batches.groupBy(*SALES_KEY).agg(
-        F.max_by(F.struct("units", "loaded_at"), F.col("loaded_at")).alias("_r"))
-    return latest.select(*SALES_KEY, "_r.units", "_r.loaded_at")
-
-
-def upsert_sales_daily(spark: SparkSession, tables_dir: str, target: str | None = None,
-                       days_per_commit: int = 92) -> DataFrame:
-    """Merge the sales feed into a keyed table by load day; return the table after all days.
-
-    Runs in two sittings against the same target, the first stopped after
-    two commits, to exercise the restart path; the result is the same as one
-    uninterrupted run.
-    """
-    from thermocast.session import run_dir
-    from thermocast.sources import tables
+    log = commit_log(spark, base)
+    if log.isEmpty():
+        return spark.createDataFrame([], tables.SALES_SCHEMA)
+    batches = spark.read.schema(BATCH_SCHEMA).parquet(f"{base}/batches")
+    committed = broadcast_if_small(log.select("run", "load_day"), MAX_BROADCAST_COMMITS)
+    return latest_sales(batches.join(committed, ["run", "load_day"], "left_semi"))
+
 
+def upsert_sales_daily(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the sales feed into a keyed table by load day; return the table after all days."""
     target = target or run_dir(spark, "sales_upsert")
-    feed = tables.unit_sales(spark, tables_dir)
-    upsert_by_load_day(feed, target, days_per_commit, max_commits=2)
-    upsert_by_load_day(feed, target, days_per_commit)
+    upsert_by_load_day(tables.unit_sales(spark, tables_dir), target)
     return read_upserted_sales(spark, target)

@@ -1,0 +1,37 @@
+"""A commit log of small files: what it names is complete, all else is ignored.
+
+Writers put their data into a folder of its own first, then publish an entry
+that names it. An entry is written under a hidden name and moved into place,
+so readers see it whole or not at all.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+
+def publish(spark: SparkSession, log: str, name: str, row: dict) -> None:
+    """Add ``row`` to the log as entry ``name``; an entry already there stays as it is."""
+    jvm = spark.sparkContext._jvm
+    entry, hidden = (jvm.org.apache.hadoop.fs.Path(f"{log}/{dot}{name}.json") for dot in ("", "."))
+    fs = entry.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(entry):
+        return
+    out = fs.create(hidden)
+    out.write(bytearray(json.dumps(row), "utf-8"))
+    out.close()
+    if not fs.rename(hidden, entry):
+        raise OSError(f"could not add entry {name} to {log}")
+
+
+def published(spark: SparkSession, log: str, schema: str) -> DataFrame:
+    """The log's rows; none where nothing has been published yet."""
+    try:
+        return spark.read.schema(schema).json(log)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -28,6 +28,7 @@ from thermocast.operators.joins import (
     broadcast_if_small,
 )
 from thermocast.operators.observations import OBSERVATION_COLUMNS
+from thermocast.operators.sales import SALES_KEY, latest_sales
 from thermocast.operators.scoring import cell_predictions
 from thermocast.operators.weather import usable_weather
 from thermocast.sources.tables import SALES_COLUMNS, WEATHER_COLUMNS
@@ -228,16 +229,6 @@ def read_forecast_errors(spark: SparkSession, target: str) -> DataFrame:
 
 # --- keyed upsert ------------------------------------------------------------------
 
-SALES_KEY = ["date", "store_nbr", "item_nbr"]
-
-
-def latest_per_key(batch: DataFrame) -> DataFrame:
-    """The latest-loaded row per sales key within one batch."""
-    latest = batch.groupBy(*SALES_KEY).agg(
-        F.max_by(F.struct("units", "loaded_at"), F.col("loaded_at")).alias("_r"))
-    return latest.select(*SALES_KEY, "_r.units", "_r.loaded_at")
-
-
 def run_latest_sales_upsert(stream: DataFrame, target: str, checkpoint: str) -> None:
     """Keep a keyed sales table current: newer loads replace older versions of a key.
 
@@ -247,9 +238,9 @@ def run_latest_sales_upsert(stream: DataFrame, target: str, checkpoint: str) ->
     exactly insert-if-new / replace-if-newer / ignore-otherwise.
     """
     run_available(stream.writeStream.outputMode("append")
-                  .foreachBatch(changelog_writer(target, latest_per_key)), checkpoint)
+                  .foreachBatch(changelog_writer(target, latest_sales)), checkpoint)
 
 
 def read_latest_sales(spark: SparkSession, target: str) -> DataFrame:
-    return read_latest(spark, target, SALES_KEY, list(SALES_COLUMNS), order_col="loaded_at")
+    return read_latest(spark, target, list(SALES_KEY), list(SALES_COLUMNS), order_col="loaded_at")
 

@@ -5,30 +5,39 @@ micro-batch's files once; batch readers of the folder see only committed
 files.
 
 Running aggregates are emitted in update mode and written by
-``foreachBatch`` into a folder per micro-batch, ``batch_id=<n>``. A
-micro-batch that is replayed after a failure has the same id and the same
-rows and replaces its own folder, so replays are idempotent. Each emitted
-row is the full current value of its key, so the current state of the
-table is, per key, the row of the highest batch id (``read_latest``).
+``foreachBatch`` into a new folder for every attempt at a micro-batch, which
+a commit log names once it is complete. Readers take only named folders, so
+they see a micro-batch whole or not at all. One that is replayed after a
+failure has the same id and rows, and only its first complete attempt counts.
+Each emitted row is the full current value of its key, so the current state
+of the table is, per key, the row of the highest batch id (``read_latest``).
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from thermocast.sources.commits import publish, published
+
+COMMITS = "_commits"
+COMMIT_SCHEMA = "batch_id BIGINT, attempt STRING"
+
 
 def changelog_writer(target: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function writing each micro-batch to ``target/batch_id=<n>``."""
+    """A ``foreachBatch`` function adding each micro-batch to the changelog ``target``."""
     base = target.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform is not None else batch
-        # the folder belongs to this micro-batch; a replay rewrites the same rows
-        out.write.mode("overwrite").parquet(f"{base}/batch_id={batch_id}")
+        attempt = str(uuid.uuid4())
+        out.write.parquet(f"{base}/batches/batch_id={batch_id}/attempt={attempt}")
+        publish(batch.sparkSession, f"{base}/{COMMITS}", str(batch_id),
+                {"batch_id": batch_id, "attempt": attempt})
 
     return write
 
@@ -36,7 +45,9 @@ def changelog_writer(target: str, transform: Callable[[DataFrame], DataFrame] |
 def read_latest(spark: SparkSession, target: str, keys: list[str], columns: list[str],
                 order_col: str = "batch_id") -> DataFrame:
     """Current state of a changelog folder: per key, the row with the greatest ``order_col``."""
-    log = spark.read.parquet(target)
+    base = target.rstrip("/")
+    done = published(spark, f"{base}/{COMMITS}", COMMIT_SCHEMA)
+    log = spark.read.parquet(f"{base}/batches").join(done, ["batch_id", "attempt"], "left_semi")
     values = [c for c in columns if c not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(order_col)).alias("_v"))
     return latest.select(*[F.col(c) if c in keys else F.col(f"_v.{c}").alias(c) for c in columns])
