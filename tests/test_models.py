@@ -9,11 +9,20 @@ from __future__ import annotations
 
 import datetime
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from thermocast.plans import forecasts
-from thermocast.plans.factor_model import DEFAULT_SETTINGS, fit_factor_model, predict
+from thermocast.plans.factor_model import (
+    DEFAULT_SETTINGS,
+    factor_table,
+    fit_factor_model,
+    load_model,
+    predict,
+    solve_systems,
+)
 
 START = datetime.date(2012, 1, 1)
 
@@ -108,6 +117,12 @@ def test_training_trace_never_increases(planted):
 def test_top_items_ranked(planted):
     top = forecasts.top_items_per_temperature(planted, k=3)
     rows = top.collect()
+    # three items for each of 12 stores in each of the 15 planted bins
+    assert len(rows) == 3 * 12 * 15
+    for r in rows:
+        if r["rank"] == 1 and r["context_id"] > 5:
+            # the planted best item of a store has (store + item) % 5 == 4
+            assert (r["store_nbr"] + r["item_nbr"]) % 5 == 4
     assert rows and all(1 <= r["rank"] <= 3 for r in rows)
     by_cell = {}
     for r in rows:
@@ -134,20 +149,43 @@ def test_time_holdout_forecasts_later_days(planted):
     assert r["rmse"] < 1.5
 
 
-def test_grouped_engine_recovers_signal_and_descends(planted):
-    grouped = DEFAULT_SETTINGS.with_(engine="grouped")
-    r = forecasts.forecast(planted, "temp7", grouped).first()
-    assert r["n_scored"] > 0 and r["rmse"] < 1.0
-    rows = forecasts.training_trace(planted, grouped.with_(max_iter=4), parallelism=1).collect()
-    objs = [x["objective"] for x in sorted(rows, key=lambda x: x["iteration"])]
-    assert all(b <= a * (1 + 1e-9) for a, b in zip(objs, objs[1:]))
-    _, factors = forecasts.fit_factors(planted, grouped)
-    assert factors.where(F.exists("features", lambda v: v < 0)).count() == 0
-
-
-def test_grouped_engine_signed_factors(planted):
-    r = forecasts.rank_sweep(planted, ranks=(2,), settings=DEFAULT_SETTINGS.with_(engine="grouped"))
-    assert r.first()["rmse"] < 5.0
+def test_hot_context_matches_brute_force_objective(spark):
+    """One context holds a third of the ratings; some ids are beyond 32 bits; some ratings repeat."""
+    rng = np.random.default_rng(3)
+    e = rng.integers(0, 40, 3000) + 3_000_000_000
+    c = np.where(rng.random(3000) < 1 / 3, -2, rng.integers(0, 12, 3000))
+    u = rng.poisson(1 + e % 5 * (c + 3))
+    ratings = pd.DataFrame({"entity_id": e, "context_id": c, "units": u})
+    seen = []
+    model = fit_factor_model(spark.createDataFrame(ratings), DEFAULT_SETTINGS.with_(max_iter=6),
+                             each_iteration=lambda i, row: seen.append(row.first()))
+    x = {r["id"]: np.array(r["features"]) for r in model.entities.collect()}
+    y = {r["id"]: np.array(r["features"]) for r in model.contexts.collect()}
+    assert set(x) == set(e) and set(y) == set(c)
+    errors = sum((r - x[i] @ y[j]) ** 2 for i, j, r in zip(e, c, u))
+    penalty = sum(x[i] @ x[i] + y[j] @ y[j] for i, j in zip(e, c))
+    assert seen[-1]["objective"] == pytest.approx(errors + 0.1 * penalty, rel=1e-5)
+    assert seen[-1]["train_rmse"] == pytest.approx((errors / len(u)) ** 0.5, rel=1e-5)
+    objectives = [r["objective"] for r in seen]
+    assert len(seen) == 6
+    assert all(b <= a * (1 + 1e-9) for a, b in zip(objectives, objectives[1:]))
+
+
+def test_non_negative_solution_is_optimal():
+    rng = np.random.default_rng(4)
+    m = rng.normal(size=(200, 9, 4))
+    a = np.einsum("kri,krj->kij", m, m) + 0.1 * np.eye(4)
+    b = rng.normal(size=(200, 4)) * 5
+    x = solve_systems(a, b, True)
+    slope = np.einsum("kij,kj->ki", a, x) - b
+    assert (x >= 0).all() and (slope > -1e-6).all() and np.abs(slope * x).max() < 1e-6
+
+
+def test_saved_model_predicts_the_same(spark, planted, scratch_dir):
+    model, _ = forecasts.fit_factors(planted, DEFAULT_SETTINGS.with_(max_iter=2),
+                                     save_path=f"{scratch_dir}/model")
+    loaded = load_model(spark, f"{scratch_dir}/model")
+    assert sorted(factor_table(loaded).collect()) == sorted(factor_table(model).collect())
 
 
 def test_pair_join_weighting_counts_busy_cells_more(planted):

@@ -1,33 +1,51 @@
-"""Non-negative matrix factorization of units over (entity, context) cells.
+"""Matrix factorization of units over (entity, context) cells by alternating least squares.
 
-The model is Spark ML's explicit-feedback ALS: it minimises
+The model minimises
 ``sum (r - x_e . y_c)^2 + reg * (sum_e n_e |x_e|^2 + sum_c n_c |y_c|^2)``
 with ``n`` the id's rating count (weighted-lambda regularisation), no bias
 terms, and optionally non-negative factors. Every repeated rating counts as
 its own observation and zero units are real observations.
 
-Repeatability: the seed is always passed, and the user/item block counts
-are fixed for a given cluster (derived from its task slots unless set),
-because they decide how ratings are partitioned and so the order of
-floating-point sums. ALS checkpoints its factors to the
-session's checkpoint directory every ``checkpoint_interval`` iterations,
-which cuts the lineage so a lost executor does not replay all iterations.
+There are few contexts (temperature bins, weeks) and any of them can hold a
+large share of all ratings, so no step gathers the ratings of one context:
+
+* ratings are reduced once to a row per cell with their count, sum and sum of
+  squares. This leaves the objective exactly as it is;
+* an iteration finds the context factors from grouped sums over the cells,
+  combined map-side, then the entity factors from the cells of each entity.
+  Cells stay partitioned by entity, so only sums per context are shuffled;
+* each id's small system is solved in a vectorized pandas UDF, a batch of ids
+  at a time.
+
+Entity factors follow from the context factors, so the context factors are all
+that an iteration hands on. They are checkpointed to the session's checkpoint
+folder. Initial factors are a seeded hash of each id, so a fit repeats for a
+given seed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
-from pyspark import inheritable_thread_target
-from pyspark.ml.recommendation import ALS, ALSModel
+import numpy as np
+import pandas as pd
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from thermocast.functions.errors import metric_aggregates
-from thermocast.plans.grouped_als import GroupedFactorModel, fit_grouped_als, predict_grouped
+from thermocast.operators.joins import broadcast_if_small
 from thermocast.session import shared_dir
 
+#: Context factors are broadcast up to this many contexts.
+MAX_BROADCAST_CONTEXTS = 1_000_000
+#: A non-negative solve ends when no coordinate moves by more than this share.
+TOLERANCE = 1e-10
+MAX_SWEEPS = 5000
+
 
 @dataclass(frozen=True)
 class FactorSettings:
@@ -38,15 +56,6 @@ class FactorSettings:
     reg_param: float = 0.1
     nonnegative: bool = True
     seed: int = 5
-    # None: one user block per default task slot of the cluster, and up to
-    # 16 context blocks (contexts are few). Fixed values pin the layout.
-    user_blocks: int | None = None
-    item_blocks: int | None = None
-    checkpoint_interval: int = 10
-    # "spark_ml": Spark ML's ALS. "grouped": the same model from joins and
-    # grouped sums, for matrices with few, heavy contexts (see grouped_als).
-    # "auto": grouped when one context holds more than HEAVY_CONTEXT_RATINGS.
-    engine: str = "auto"
 
     def with_(self, **kw) -> "FactorSettings":
         return replace(self, **kw)
@@ -55,81 +64,145 @@ class FactorSettings:
 DEFAULT_SETTINGS = FactorSettings()
 
 
-def block_counts(settings: FactorSettings, spark: SparkSession) -> tuple[int, int]:
-    """User and item block counts: the settings', or derived from the cluster's task slots.
+@dataclass(frozen=True)
+class FactorModel:
+    """Fitted factors of entities and contexts, each ``id BIGINT, features ARRAY<FLOAT>``."""
+
+    entities: DataFrame
+    contexts: DataFrame
 
-    The ratings of one block are solved in one task, so the entity side gets
-    one block per task slot; the context side has few ids and few blocks.
-    """
-    slots = spark.sparkContext.defaultParallelism
-    users = settings.user_blocks or max(1, slots)
-    items = settings.item_blocks or max(1, min(16, slots))
-    return users, items
-
-
-def make_als(settings: FactorSettings = DEFAULT_SETTINGS, context_col: str = "context_id",
-             entity_col: str = "entity_id", rating_col: str = "units",
-             spark: SparkSession | None = None) -> ALS:
-    """An ALS estimator configured from ``settings`` for the session ``spark``."""
-    spark = spark or SparkSession.getActiveSession()
-    user_blocks, item_blocks = block_counts(settings, spark)
-    als = ALS(
-        rank=settings.rank,
-        maxIter=settings.max_iter,
-        regParam=settings.reg_param,
-        nonnegative=settings.nonnegative,
-        implicitPrefs=False,
-        seed=settings.seed,
-        numUserBlocks=user_blocks,
-        numItemBlocks=item_blocks,
-        checkpointInterval=settings.checkpoint_interval,
-        userCol=entity_col,
-        itemCol=context_col,
-        ratingCol=rating_col,
-        coldStartStrategy="nan",
-    )
-    return als
-
-
-# Ratings of one context above which Spark ML's ALS would hold too much in
-# one task (all ratings of a context share one in-block).
-HEAVY_CONTEXT_RATINGS = 20_000_000
-
-
-def choose_engine(train: DataFrame, settings: FactorSettings,
-                  context_col: str = "context_id") -> str:
-    """The settings' engine, or for ``auto`` the one the heaviest context calls for.
-
-    The heaviest context is found with one grouped count (partial counts
-    are combined map-side); only one number reaches the driver.
+
+def solve_systems(a: np.ndarray, b: np.ndarray, nonnegative: bool) -> np.ndarray:
+    """Minimise ``x.a.x / 2 - b.x`` for a stack of positive definite systems.
+
+    Non-negative solutions start from the clipped free ones and improve one
+    coordinate at a time until none moves; a free solution without negative
+    values is already final.
     """
-    if settings.engine != "auto":
-        return settings.engine
-    heaviest = train.groupBy(context_col).count().agg(F.max("count")).first()[0] or 0
-    return "grouped" if heaviest > HEAVY_CONTEXT_RATINGS else "spark_ml"
+    x = np.linalg.solve(a, b[:, :, None])[:, :, 0]
+    if not nonnegative:
+        return x
+    open_ = np.flatnonzero((x < 0).any(axis=1))
+    x = np.maximum(x, 0.0)
+    for _ in range(MAX_SWEEPS):
+        if not len(open_):
+            break
+        sub, sa, sb = x[open_], a[open_], b[open_]
+        before = sub.copy()
+        for i in range(b.shape[1]):
+            slope = np.einsum("mj,mj->m", sa[:, i], sub) - sb[:, i]
+            sub[:, i] = np.maximum(0.0, sub[:, i] - slope / sa[:, i, i])
+        x[open_] = sub
+        moved = np.abs(sub - before).max(axis=1) > TOLERANCE * (1.0 + sub.max(axis=1))
+        open_ = open_[moved]
+    return x
+
+
+def _solver(settings: FactorSettings):
+    rank, (rows, cols) = settings.rank, np.triu_indices(settings.rank)
+
+    @pandas_udf("array<float>")
+    def solve(sums: pd.Series, n: pd.Series) -> pd.Series:
+        if not len(sums):
+            return pd.Series([], dtype=object)
+        s = np.stack(sums.to_numpy()).astype(np.float64)
+        a = np.zeros((len(s), rank, rank))
+        a[:, rows, cols] = a[:, cols, rows] = s[:, rank:]
+        a[:, range(rank), range(rank)] += settings.reg_param * n.to_numpy(np.float64)[:, None]
+        return pd.Series(list(solve_systems(a, s[:, :rank], settings.nonnegative).astype(np.float32)))
+
+    return solve
+
+
+def _solved(cells: DataFrame, side: str, settings: FactorSettings) -> DataFrame:
+    """Factors of each id in column ``side``, given cells that carry the other side's as ``f``."""
+    rows, cols = np.triu_indices(settings.rank)
+    # one SQL text: building some hundred column objects would take longer than the job
+    sums = [f"sum(s * f[{i}])" for i in range(settings.rank)]
+    sums += [f"sum(n * double(f[{i}]) * f[{j}])" for i, j in zip(rows, cols)]
+    grouped = cells.groupBy(side).agg(
+        F.sum("n").alias("n"), F.expr(f"array({', '.join(sums)})").alias("sums"))
+    return grouped.select(F.col(side).alias("id"), _solver(settings)("sums", "n").alias("features"))
+
+
+def _first_factors(settings: FactorSettings):
+    """A non-negative unit vector from a hash of seed, entity and coordinate."""
+    v = [F.pmod(F.xxhash64(F.lit(settings.seed), "e", F.lit(k)), F.lit(1_000_003)) + F.lit(1.0)
+         for k in range(settings.rank)]
+    norm = F.sqrt(sum((c * c for c in v), F.lit(0.0)))
+    return F.array(*[c / norm for c in v])
+
+
+def _with(cells: DataFrame, side: str, factors: DataFrame, name: str = "f") -> DataFrame:
+    return cells.join(factors.select(F.col("id").alias(side), F.col("features").alias(name)), side)
+
+
+def rating_cells(train: DataFrame, context_col: str = "context_id") -> DataFrame:
+    """Ratings as cells: entity ``e``, context ``c``, count ``n``, sum ``s``, sum of squares ``ss``."""
+    r = F.col("units").cast("double")
+    return train.groupBy(F.col("entity_id").cast("bigint").alias("e"),
+                         F.col(context_col).cast("bigint").alias("c")).agg(
+        F.count(r).alias("n"), F.sum(r).alias("s"), F.sum(r * r).alias("ss"))
 
 
 def fit_factor_model(train: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS,
-                     context_col: str = "context_id"):
-    """Fit on training ratings ``entity_id, <context_col>, units`` with the settings' engine."""
-    cols = ["entity_id", context_col, "units"]
-    shared_dir(train.sparkSession)
-    engine = choose_engine(train, settings, context_col)
-    if engine == "grouped":
-        return fit_grouped_als(train.select(*cols), settings.rank, settings.max_iter,
-                               settings.reg_param, settings.nonnegative, settings.seed,
-                               context_col)
-    if engine != "spark_ml":
-        raise ValueError(f"unknown factor engine {settings.engine!r}")
-    return make_als(settings, context_col, spark=train.sparkSession).fit(train.select(*cols))
-
-
-def save_model(model, path: str) -> None:
-    """Save a fitted model for later scoring."""
-    if isinstance(model, GroupedFactorModel):
-        model.save(path)
-    else:
-        model.write().overwrite().save(path)
+                     context_col: str = "context_id",
+                     each_iteration: Callable[[int, DataFrame], None] | None = None) -> FactorModel:
+    """Fit on training ratings ``entity_id, <context_col>, units``.
+
+    ``each_iteration`` is called with the iteration's number and its training
+    objective, one row as ``training_objective`` describes it.
+    """
+    spark = train.sparkSession
+    shared_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cells = rating_cells(train, context_col).repartition(parts, "e").persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        few = cells.select("c").distinct().count() <= MAX_BROADCAST_CONTEXTS
+        given = cells.withColumn("f", _first_factors(settings))
+        for i in range(1, settings.max_iter + 1):
+            contexts = _solved(given, "c", settings).checkpoint()
+            near = F.broadcast(contexts) if few else contexts
+            entities = _solved(_with(cells, "c", near), "e", settings)
+            given = _with(cells, "e", entities)
+            if each_iteration is not None:
+                each_iteration(i, training_objective(
+                    _with(given, "c", near, "y"), settings.reg_param))
+        return FactorModel(entities.checkpoint(), contexts)
+    finally:
+        cells.unpersist()
+
+
+def dot(x: str, y: str) -> F.Column:
+    """Dot product of two factor arrays as DOUBLE; null when either is null."""
+    products = F.zip_with(x, y, lambda a, b: a.cast("double") * b.cast("double"))
+    return F.aggregate(products, F.lit(0.0), lambda total, v: total + v)
+
+
+def training_objective(cells: DataFrame, reg_param: float) -> DataFrame:
+    """``objective, train_rmse`` of cells that carry entity factors ``f`` and context factors ``y``.
+
+    The penalty weighs each id's squared norm by its rating count, which is the
+    sum over its cells.
+    """
+    p, n = dot("f", "y"), F.col("n")
+    error = F.col("ss") - F.lit(2.0) * p * F.col("s") + n * p * p
+    penalty = n * (dot("f", "f") + dot("y", "y"))
+    return cells.agg((F.sum(error) + F.lit(reg_param) * F.sum(penalty)).alias("objective"),
+                     F.sqrt(F.greatest(F.sum(error), F.lit(0.0)) / F.sum(n)).alias("train_rmse"))
+
+
+def save_model(model: FactorModel, path: str) -> None:
+    """Save a fitted model into a new folder for later scoring."""
+    model.entities.write.parquet(f"{path.rstrip('/')}/entities")
+    model.contexts.write.parquet(f"{path.rstrip('/')}/contexts")
+
+
+def load_model(spark: SparkSession, path: str) -> FactorModel:
+    """A model that ``save_model`` wrote."""
+    return FactorModel(*(spark.read.parquet(f"{path.rstrip('/')}/{side}")
+                         for side in ("entities", "contexts")))
 
 
 def fit_concurrently(jobs: dict, parallelism: int = 4) -> dict:
@@ -148,21 +221,36 @@ def fit_concurrently(jobs: dict, parallelism: int = 4) -> dict:
         return {name: f.result() for name, f in futures.items()}
 
 
-def predict(model: ALSModel, rows: DataFrame, context_col: str = "context_id",
+def predict_all(models: dict[str, tuple[FactorModel, str]], rows: DataFrame) -> DataFrame:
+    """Adds one prediction column per entry of ``{column: (model, context column)}``.
+
+    A prediction is the factor dot product, null for unseen ids. The entity
+    factors of all models are put side by side first, so the rows are joined to
+    entities once, however many models there are.
+    """
+    names = list(models)
+    tagged = None
+    for i, (model, _) in enumerate(models.values()):
+        part = model.entities.select("id", F.lit(i).alias("m"), "features")
+        tagged = part if tagged is None else tagged.unionByName(part)
+    sides = tagged.groupBy(F.col("id").alias("_e")).agg(*[
+        F.first(F.when(F.col("m") == i, F.col("features")), ignorenulls=True).alias(f"_x{i}")
+        for i in range(len(names))])
+    out = rows.join(sides, F.col("entity_id") == F.col("_e"), "left")
+    for i, (model, context_col) in enumerate(models.values()):
+        ctx = model.contexts.select(F.col("id").alias(f"_c{i}"), F.col("features").alias(f"_y{i}"))
+        out = out.join(broadcast_if_small(ctx, MAX_BROADCAST_CONTEXTS),
+                       F.col(context_col) == F.col(f"_c{i}"), "left")
+    return out.select(*rows.columns, *[dot(f"_x{i}", f"_y{i}").alias(n) for i, n in enumerate(names)])
+
+
+def predict(model: FactorModel, rows: DataFrame, context_col: str = "context_id",
             prediction_col: str = "prediction") -> DataFrame:
     """Adds ``prediction_col`` (DOUBLE): the factor dot product, null for unseen ids."""
-    if isinstance(model, GroupedFactorModel):
-        return predict_grouped(model, rows, context_col, prediction_col)
-    m = model.copy()
-    m.setUserCol("entity_id").setItemCol(context_col).setPredictionCol("_p")
-    out = m.transform(rows)
-    p = F.col("_p")
-    return out.withColumn(
-        prediction_col, F.when(p.isNull() | F.isnan(p), F.lit(None)).otherwise(p.cast("double"))
-    ).drop("_p")
-
-
-def score(model: ALSModel, tests: DataFrame, context_col: str = "context_id") -> DataFrame:
+    return predict_all({prediction_col: (model, context_col)}, rows)
+
+
+def score(model: FactorModel, tests: DataFrame, context_col: str = "context_id") -> DataFrame:
     """One metrics row over test ratings: ``n_test, n_scored, mae, rmse, rmsle``.
 
     A rating is scored when its entity and context both had training
@@ -171,41 +259,7 @@ def score(model: ALSModel, tests: DataFrame, context_col: str = "context_id") ->
     return predict(model, tests, context_col).agg(*metric_aggregates())
 
 
-def factor_table(model: ALSModel) -> DataFrame:
+def factor_table(model: FactorModel) -> DataFrame:
     """``side, id, features`` for every entity and context with a factor."""
-    ent = model.userFactors.select(F.lit("entity").alias("side"),
-                                   F.col("id").cast("bigint").alias("id"), "features")
-    ctx = model.itemFactors.select(F.lit("context").alias("side"),
-                                   F.col("id").cast("bigint").alias("id"), "features")
-    return ent.unionByName(ctx)
-
-
-def squared_norm(features: str = "features"):
-    """``|x|^2`` of a factor array, as a JVM-side higher-order function."""
-    return F.aggregate(F.col(features), F.lit(0.0).cast("double"),
-                       lambda acc, x: acc + x.cast("double") * x.cast("double"))
-
-
-def training_objective(model: ALSModel, train: DataFrame, reg_param: float,
-                       context_col: str = "context_id") -> DataFrame:
-    """One row: the regularised training objective and the training RMSE.
-
-    ``sum (u - x.y)^2 + reg * (sum_e n_e |x_e|^2 + sum_c n_c |y_c|^2)``,
-    with the counts taken from the training ratings. The three sums are
-    separate aggregates, each returning one scalar.
-    """
-    fit = predict(model, train, context_col).agg(
-        F.sum((F.col("units") - F.col("prediction")) ** 2).alias("sse"),
-        F.count(F.lit(1)).alias("n"),
-    )
-    n_e = train.groupBy("entity_id").agg(F.count(F.lit(1)).alias("n"))
-    n_c = train.groupBy(F.col(context_col).alias("context_id")).agg(F.count(F.lit(1)).alias("n"))
-    pen_e = n_e.join(model.userFactors.withColumnRenamed("id", "entity_id"), "entity_id").agg(
-        F.sum(F.col("n") * squared_norm()).alias("pen"))
-    pen_c = n_c.join(model.itemFactors.withColumnRenamed("id", "context_id"), "context_id").agg(
-        F.sum(F.col("n") * squared_norm()).alias("pen"))
-    f, pe, pc = fit.first(), pen_e.first()["pen"] or 0.0, pen_c.first()["pen"] or 0.0
-    spark = train.sparkSession
-    objective = f["sse"] + reg_param * (pe + pc)
-    return spark.createDataFrame([(float(objective), float((f["sse"] / f["n"]) ** 0.5))],
-                                 "objective DOUBLE, train_rmse DOUBLE")
+    return model.entities.select(F.lit("entity").alias("side"), "id", "features").unionByName(
+        model.contexts.select(F.lit("context").alias("side"), "id", "features"))

@@ -16,28 +16,33 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from thermocast.functions.encoding import SHIFTED_MEMBERS, SINGLE_SCHEMES, context_id, entity_id
+from thermocast.functions.encoding import ENTITY_RADIX, SHIFTED_MEMBERS, SINGLE_SCHEMES, context_id, entity_id
 from thermocast.functions.errors import metric_aggregates
 from thermocast.operators.joins import broadcast_if_small
 from thermocast.operators.observations import with_holdout
+from thermocast.session import shared_dir
 from thermocast.plans.factor_model import (
     DEFAULT_SETTINGS,
     FactorSettings,
+    MAX_BROADCAST_CONTEXTS,
+    dot,
     factor_table,
     fit_concurrently,
     fit_factor_model,
     predict,
+    predict_all,
     save_model,
     score,
-    training_objective,
 )
 
 METRIC_COLUMNS = ("n_test", "n_scored", "mae", "rmse", "rmsle")
 METRICS_SCHEMA = "n_test BIGINT, n_scored BIGINT, mae DOUBLE, rmse DOUBLE, rmsle DOUBLE"
 
-# Largest number of contexts whose factors are broadcast to every entity
-# when ranking items; the temperature and calendar schemes have far fewer.
-MAX_BROADCAST_CONTEXTS = 10_000
+# Contexts that meet an entity together when its items are ranked.
+CONTEXT_BLOCK = 1000
+
+# Prediction columns of the shifted-bin members.
+MEMBER_COLUMNS = {"shift5_0": "p_0", "shift5_p3": "p_p3", "shift5_m3": "p_m3"}
 
 
 def cached(df: DataFrame) -> DataFrame:
@@ -73,8 +78,7 @@ def forecast(obs: DataFrame, scheme: str = "temp7",
 
     ``weighting="row"`` averages each scored rating once; ``"pair_join"``
     weighs each rating of a cell with k test ratings k times. The ratings
-    are computed once and cached for the engine choice, the fit and the
-    scoring; the one metrics row is computed before the cache is released.
+    are computed once and cached for the fit and the scoring; the one metrics row is computed before the cache is released.
     """
     if weighting not in ("row", "pair_join"):
         raise ValueError(f"unknown weighting {weighting!r}")
@@ -104,7 +108,9 @@ def forecast_random_split(obs: DataFrame, scheme: str = "temp7",
     weighting (each rating of a cell with k test ratings counts k times).
     """
     r = obs.select(entity_id().alias("entity_id"), context_id(scheme).alias("context_id"), "units")
-    train, test = r.randomSplit(list(weights), split_seed)
+    # checkpointed, since a row order that changed on recomputation would move rows across the split
+    shared_dir(obs.sparkSession)
+    train, test = r.checkpoint().randomSplit(list(weights), split_seed)
     model = fit_factor_model(train, settings.with_(seed=random.randrange(1 << 31)))
     scored = predict(model, test)
     from thermocast.operators.scoring import pair_join_metrics
@@ -116,7 +122,7 @@ def fit_factors(obs: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS,
     """Fit the scheme's model on training ratings; returns ``(model, side/id/features)``.
 
     When ``save_path`` is given the fitted model is saved there for later
-    scoring (``ALSModel.load``).
+    scoring (``load_model``).
     """
     r = with_holdout(obs, seed).where(~F.col("is_test")).select(
         entity_id().alias("entity_id"), context_id(scheme).alias("context_id"), "units"
@@ -149,10 +155,9 @@ def _member_models(train: DataFrame, settings: FactorSettings, parallelism: int)
     return fit_concurrently(jobs, parallelism)
 
 
-def _with_member_predictions(models: dict, rows: DataFrame) -> DataFrame:
-    cols = {"shift5_0": "p_0", "shift5_p3": "p_p3", "shift5_m3": "p_m3"}
-    for name, col in cols.items():
-        rows = predict(models[name], rows, f"ctx_{name}", col)
+def _with_member_predictions(models: dict, rows: DataFrame, extra: dict | None = None) -> DataFrame:
+    members = {col: (models[name], f"ctx_{name}") for name, col in MEMBER_COLUMNS.items()}
+    rows = predict_all((extra or {}) | members, rows)
     return rows.withColumn(
         "prediction", (F.col("p_0") + F.col("p_p3") + F.col("p_m3")) / F.lit(3.0)
     )
@@ -249,9 +254,9 @@ def compare_forecasts(obs: DataFrame, settings: FactorSettings = DEFAULT_SETTING
         })
         models = fit_concurrently(jobs, parallelism)
         rows = split.where(F.col("is_test"))
-        for s in SINGLE_SCHEMES:
-            rows = predict(models[s], rows, f"ctx_{s}", f"pred_{s}")
-        rows = _with_member_predictions(models, rows).withColumnRenamed("prediction", "pred_ensemble")
+        single = {f"pred_{s}": (models[s], f"ctx_{s}") for s in SINGLE_SCHEMES}
+        rows = _with_member_predictions(models, rows, single).withColumnRenamed(
+            "prediction", "pred_ensemble")
         names = [*SINGLE_SCHEMES, "ensemble"]
         common = F.lit(True)
         for n in names:
@@ -346,28 +351,14 @@ def bin_width_sweep(obs: DataFrame, widths=(3, 4, 5, 7, 10, 15),
 
 
 def training_trace(obs: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS,
-                   scheme: str = "temp7", seed: int = 0, parallelism: int = 4) -> DataFrame:
-    """Training objective and RMSE after each iteration 1..max_iter.
-
-    ALS exposes only its final factors, and a fit stopped after k iterations
-    from the same seed and blocks is exactly iteration k of a longer fit, so
-    the trace is one fit per iteration count (run concurrently).
-    """
-    spark = obs.sparkSession
-    train = cached(with_holdout(obs, seed).where(~F.col("is_test")).select(
-        entity_id().alias("entity_id"), context_id(scheme).alias("context_id"), "units"
-    ))
-    try:
-        iters = list(range(1, settings.max_iter + 1))
-        jobs = {k: (lambda k=k: fit_factor_model(train, settings.with_(max_iter=k))) for k in iters}
-        models = fit_concurrently(jobs, parallelism)
-        rows = []
-        for k in iters:
-            r = training_objective(models[k], train, settings.reg_param).first()
-            rows.append((k, float(r["objective"]), float(r["train_rmse"])))
-    finally:
-        train.unpersist()
-    return _local(spark, rows, "iteration INT, objective DOUBLE, train_rmse DOUBLE")
+                   scheme: str = "temp7", seed: int = 0) -> DataFrame:
+    """Training objective and RMSE after each iteration 1..max_iter of one fit."""
+    train = with_holdout(obs, seed).where(~F.col("is_test")).select(
+        entity_id().alias("entity_id"), context_id(scheme).alias("context_id"), "units")
+    rows = []
+    fit_factor_model(train, settings,
+                     each_iteration=lambda i, objective: rows.append((i, *objective.first())))
+    return _local(obs.sparkSession, rows, "iteration INT, objective DOUBLE, train_rmse DOUBLE")
 
 
 def _all_ratings(obs: DataFrame, scheme: str) -> DataFrame:
@@ -414,38 +405,27 @@ def top_items_per_temperature(obs: DataFrame, settings: FactorSettings = DEFAULT
                               scheme: str = "temp7", k: int = 5) -> DataFrame:
     """For each store and context: the ``k`` items with the highest predicted units.
 
-    Candidates are every entity of the store in the ratings crossed with
-    every context in the ratings. Context factors are few (bins of a
-    bounded temperature range); after a count check they are placed into the
-    plan as one array literal and exploded next to each entity's factors, so
-    no pair table is shuffled. Items are ranked within (store, context) by
-    prediction, ties by item number.
+    Candidates are every entity and context of the ratings, which are the ids
+    the fitted model has factors for. Contexts are joined to entities in
+    blocks, broadcast after a size check. Items are ranked within (store,
+    context) by prediction, ties by item number.
     """
-    r = _all_ratings(obs, scheme)
-    model = fit_factor_model(r, settings)
-    contexts = r.select("context_id").distinct()
-    n_ctx = contexts.limit(MAX_BROADCAST_CONTEXTS + 1).count()
-    if n_ctx > MAX_BROADCAST_CONTEXTS:
-        raise ValueError(f"{n_ctx} contexts exceed the broadcast bound {MAX_BROADCAST_CONTEXTS}")
-    ctx = model.itemFactors.withColumnRenamed("id", "context_id").join(contexts, "context_id")
-    # a bounded list (checked above), placed into the plan as an array literal
-    ctx_list = F.array(*[
-        F.struct(F.lit(r["context_id"]).cast("int").alias("context_id"),
-                 F.array(*[F.lit(float(v)).cast("float") for v in r["features"]]).alias("y"))
-        for r in ctx.collect()
-    ])
-    ents = r.select("store_nbr", "item_nbr", "entity_id").distinct()
-    ents = ents.join(model.userFactors.withColumnRenamed("id", "entity_id"), "entity_id")
-    pairs = ents.select("store_nbr", "item_nbr", "features", F.explode(ctx_list).alias("c"))
-    dot = F.aggregate(F.zip_with("features", "c.y", lambda a, b: a.cast("double") * b.cast("double")),
-                      F.lit(0.0).cast("double"), lambda acc, x: acc + x)
-    scored = pairs.select("store_nbr", F.col("c.context_id").alias("context_id"), "item_nbr",
-                          dot.alias("prediction"))
+    model = fit_factor_model(_all_ratings(obs, scheme), settings)
+    blocks = -(-model.contexts.count() // CONTEXT_BLOCK)
+    ctx = model.contexts.select(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"),
+                                F.col("id").cast("int").alias("context_id"),
+                                F.col("features").alias("y"))
+    ents = model.entities.select(
+        F.floor(F.col("id") / F.lit(ENTITY_RADIX)).cast("bigint").alias("store_nbr"),
+        F.pmod("id", F.lit(ENTITY_RADIX)).cast("int").alias("item_nbr"), "features",
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint"))).alias("block"))
+    scored = ents.join(broadcast_if_small(ctx, MAX_BROADCAST_CONTEXTS), "block").select(
+        "store_nbr", "context_id", "item_nbr", dot("features", "y").alias("prediction"))
     w = Window.partitionBy("store_nbr", "context_id").orderBy(F.col("prediction").desc(),
                                                               F.col("item_nbr").asc())
     ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("store_nbr", "context_id", F.col("rank").cast("int").alias("rank"),
-                         F.col("item_nbr").cast("int").alias("item_nbr"), "prediction")
+                         "item_nbr", "prediction")
 
 
 def forecast_time_holdout(obs: DataFrame, scheme: str = "temp7", test_from: str = "2013-04-01",
