@@ -27,3 +27,20 @@ def test_bad_forecast_fails_metrics_but_not_alignment(spark):
     assert scoring.align_member_predictions(*bad).count() == 1
     with pytest.raises(JOB_FAILURE):
         scoring.ensemble_forecast_metrics(*bad).collect()
+
+
+def test_weighted_rows_stand_for_all_pairs(spark):
+    tests = spark.createDataFrame(
+        [(1001, 10, 4), (1001, 10, 6), (1001, 13, 9), (1002, 10, 1), (1003, 10, 2)],
+        "entity_id long, tavg int, units int")
+    forecasts = spark.createDataFrame(
+        [("temp7", 1001, 1, 5.0), ("temp7", 1002, 1, 3.0), ("temp7", 1002, 1, 3.0), ("temp7", 1003, 1, None)],
+        "model string, entity_id long, context_id int, prediction double")
+    rows = [tuple(r) for r in scoring.weighted_predictions(tests, forecasts).collect()]
+    assert sorted(rows) == [(1001, 1, 4.0, 5.0, 3), (1001, 1, 6.0, 5.0, 3), (1001, 1, 9.0, 5.0, 3), (1002, 1, 1.0, 3.0, 1)]
+    pairs = [tuple(r) for r in scoring.match_predictions(tests, forecasts).collect()]
+    assert sorted(pairs) == sorted(r[:4] for r in rows for _ in range(r[4]))
+    # 3 * (1 + 1 + 4) from the busy cell and 2 from the other, over 9 + 1 pairs
+    assert sum(k * abs(u - p) for _, _, u, p, k in rows) / sum(r[4] for r in rows) == pytest.approx(2.0)
+    joined = scoring.forecast_metrics_pair_join(tests, forecasts).where("model = 'temp7'").first()
+    assert joined["mae"] == pytest.approx(2.0)

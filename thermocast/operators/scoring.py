@@ -121,13 +121,11 @@ def forecast_errors_by_item(tests: DataFrame, forecasts: DataFrame) -> DataFrame
     )
 
 
-def match_predictions(tests: DataFrame, forecasts: DataFrame, scheme: str = "temp7") -> DataFrame:
-    """Test ratings matched to cell predictions one row per (rating, request) pair.
+def weighted_predictions(tests: DataFrame, forecasts: DataFrame, scheme: str = "temp7") -> DataFrame:
+    """Each test rating that has a cell prediction, with ``k``, the number of test ratings in its cell.
 
-    A cell with k test ratings and a forecast yields k*k rows, each rating
-    k times. Each rating row is repeated k times with ``explode(sequence)``
-    rather than by a self-join, so no pair table is ever shuffled; the
-    output itself is still quadratic in the cell size by definition.
+    Weighted by ``k``, the rows give the same errors as pairing every rating
+    with every prediction request of its cell, without making those pairs.
     """
     preds = cell_predictions(forecasts, [scheme]).drop("model")
     t = tests.select("entity_id", context_id(scheme).alias("context_id"), "units")
@@ -137,9 +135,19 @@ def match_predictions(tests: DataFrame, forecasts: DataFrame, scheme: str = "tem
     return rows.select(
         "entity_id", "context_id",
         F.col("units").cast("double").alias("units"),
-        checked_prediction("prediction").alias("prediction"),
-        F.explode(F.sequence(F.lit(1), F.col("k"))).alias("_copy"),
-    ).drop("_copy")
+        checked_prediction("prediction").alias("prediction"), "k",
+    )
+
+
+def match_predictions(tests: DataFrame, forecasts: DataFrame, scheme: str = "temp7") -> DataFrame:
+    """Test ratings matched to cell predictions one row per (rating, request) pair.
+
+    A cell with k test ratings and a forecast yields k*k rows, each rating
+    k times, so the output is quadratic in the cell size by definition;
+    ``weighted_predictions`` says the same in one row per rating.
+    """
+    rows = weighted_predictions(tests, forecasts, scheme)
+    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("k")))).drop("_copy", "k")
 
 
 def error_terms_frame(tests: DataFrame, forecasts: DataFrame, scheme: str = "temp7") -> DataFrame:

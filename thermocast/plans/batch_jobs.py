@@ -218,6 +218,11 @@ def forecast_errors_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.forecast_errors_by_item(*_tests_and_forecasts(spark, tables_dir))
 
 
+def weighted_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test ratings with the 7-degree model's cell prediction and the number of ratings in the cell."""
+    return scoring.weighted_predictions(*_tests_and_forecasts(spark, tables_dir))
+
+
 def match_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test ratings matched to the 7-degree model's cell predictions, one row per pair."""
     return scoring.match_predictions(*_tests_and_forecasts(spark, tables_dir))
