@@ -1,15 +1,12 @@
 """Find long passages that stand word for word in several documents.
 
-A suffix array of the whole corpus would sort a suffix for every word. This one
-is sparse: it keeps only suffixes that begin at minimisers, the places whose
-next few words have the smallest hash around. The choice depends on the words
-alone, so every copy of a passage is cut at the same places. Sorted, equal
-passages lie next to each other; neighbours are compared, and their match is
-extended to the right and to the left of the place.
-
-Each row carries the words around its place, so no document is fetched again.
-The sort is spread by range, which also splits a passage that a third of all
-documents hold; the few rows at the borders are compared afterwards.
+A passage repeats where each of its windows of the least length does, so the
+windows are hashed and those that several documents hold are joined up again.
+Any two copies meet by the hash of a window, whatever other documents share.
+
+Most windows are never compared. Each is filed under its place: the few words
+in it with the smallest hash. The choice depends on the words alone, so copies
+are filed alike, and only places that several documents hold are read on.
 """
 
 from __future__ import annotations
@@ -18,108 +15,47 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermocast.llm.columns import kept
-from thermocast.llm.word_hashes import hash_runs, hash_words, runs
+from thermocast.llm.word_hashes import hash_runs, hash_words, mix, runs
 from thermocast.operators.joins import broadcast_if_small
 
-#: Words hashed to choose a place, and how many places in a row hold at least one chosen place.
+#: Words hashed to choose a place, and how many of these runs a window chooses from.
 CHOOSER = 8
 WINDOW = 32
 MAX_BROADCAST_PLACES = 4_000_000
 
 
-def minimisers(hashes: np.ndarray) -> np.ndarray:
-    """Places whose hash is the smallest of some ``WINDOW`` hashes in a row."""
-    low = hashes
+def smallest(hashes: np.ndarray) -> np.ndarray:
+    """The smallest of every ``WINDOW`` hashes in a row."""
     width = 1
     while width < WINDOW:
-        low = np.minimum(low[:-width], low[width:])
+        hashes = np.minimum(hashes[:-width], hashes[width:])
         width *= 2
-    high = np.concatenate([np.zeros(WINDOW - 1, np.uint64), low, np.zeros(WINDOW - 1, np.uint64)])
+    return hashes
+
+
+def hash_windows(words: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of every ``length`` words in a row, each made of two that cover it."""
     width = 1
-    while width < WINDOW:
-        high = np.maximum(high[:-width], high[width:])
+    while 2 * width <= length:
+        words = mix(mix(words[:-width]) + words[width:])
         width *= 2
-    return np.flatnonzero(high == hashes)
+    rest = length - width
+    return mix(mix(words[:-rest]) + words[rest:]) if rest else words
 
 
 def places(texts: pa.Array, least: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each long enough text its number, chosen places, their hashes, and the words around them.
-
-    Words follow from the place on, then those before it, nearest first. 0 stands beyond the text.
-    """
-    around = np.concatenate([np.arange(least), -np.arange(1, WINDOW + 1)]) + WINDOW
+    """For each long enough text its number, where windows of a new place begin, these places, and all word hashes."""
     for start, end, data, offsets in runs(texts):
         words, first, _ = hash_words(data, offsets)
         for i in np.flatnonzero(np.diff(first) >= least):
             own = words[first[i]: first[i + 1]]
-            chosen = hash_runs(own, CHOOSER)
-            at = minimisers(chosen)
-            short = np.concatenate([np.zeros(WINDOW, np.uint32), (own >> np.uint64(32)).astype(np.uint32) | 1,
-                                    np.zeros(least, np.uint32)])
-            yield start + int(i), at, chosen[at], short[at[:, None] + around]
-
-
-def fixed_binary(rows: np.ndarray) -> pa.Array:
-    """A binary column of the rows of a matrix."""
-    offsets = np.arange(len(rows) + 1, dtype=np.int32) * (rows.shape[1] * rows.itemsize)
-    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(rows.tobytes())])
-
-
-def matches(docs: np.ndarray, at: np.ndarray, around: np.ndarray, one: np.ndarray, other: np.ndarray,
-            least: int) -> tuple[np.ndarray, ...]:
-    """Spans of ``one`` that agree with ``other``: document, start and end."""
-    same = (around[one] == around[other]) & (around[one] != 0)
-    right = np.logical_and.accumulate(same[:, :least], 1).sum(1)
-    left = np.logical_and.accumulate(same[:, least:], 1).sum(1)
-    long = (right + left >= least) & (docs[one] != docs[other])
-    one, right, left = one[long], right[long], left[long]
-    return docs[one], at[one] - left, at[one] + right
-
-
-def compare_neighbours(suffixes: DataFrame, least: int) -> DataFrame:
-    """Spans of each document that agree with a sorted neighbour; also the rows at the ends of every partition."""
-    schema = "doc long, start int, end int, at int, around binary"
-
-    def rows_of(docs, at, around) -> pa.RecordBatch:
-        none = pa.nulls(len(docs))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(docs, pa.int64()), none.cast(pa.int32()), none.cast(pa.int32()), pa.array(at, pa.int32()),
-             fixed_binary(around)], ["doc", "start", "end", "at", "around"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            rows = (batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_numpy(zero_copy_only=False),
-                    np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint32).reshape(batch.num_rows, -1))
-            if held is None:
-                yield rows_of(*[x[:1] for x in rows])
-            else:
-                rows = tuple(np.concatenate(x) for x in zip(held, rows, strict=True))
-            docs, at, around = rows
-            new_run = np.flatnonzero(np.diff(docs, prepend=docs[0] - 1))
-            run = np.repeat(np.arange(len(new_run)), np.diff(new_run, append=len(docs)))
-            every = np.arange(len(docs))
-            before, after = new_run[run] - 1, np.append(new_run[1:], len(docs))[run]
-            found = [matches(docs, at, around, every[ok], other[ok], least)
-                     for other, ok in ((before, before >= 0), (after, after < len(docs)))]
-            doc, start, end = (np.concatenate(x) for x in zip(*found, strict=True))
-            none = pa.nulls(len(doc))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(doc, pa.int64()), pa.array(start, pa.int32()), pa.array(end, pa.int32()),
-                 none.cast(pa.int32()), none.cast(pa.binary())], ["doc", "start", "end", "at", "around"])
-            # the last document's rows still wait for the next document, and look back at one row
-            keep = max(0, int(new_run[-1]) - 1)
-            held = tuple(x[keep:] for x in rows)
-        if held is not None:
-            yield rows_of(*[x[-1:] for x in held])
-
-    return suffixes.select("doc", "at", "around").mapInArrow(compare, schema)
+            place = smallest(hash_runs(own, CHOOSER))[: len(own) - least + 1]
+            at = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+            yield start + int(i), at, place[at], own
 
 
 def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id", least: int = 51) -> DataFrame:
@@ -138,10 +74,11 @@ def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id",
             for batch in batches:
                 ids = batch.column(0).to_numpy(zero_copy_only=False)
                 pending, size = [], 0
-                for i, at, hashes, around in places(batch.column(1), least):
-                    pending.append((np.full(len(at), ids[i]), at, hashes, around))
-                    size += len(at)
-                    if size >= 50_000:
+                for i, at, place, words in places(batch.column(1), least):
+                    windows = hash_windows(words, least) if contents else words[:0]
+                    pending.append((np.full(len(at), ids[i]), place, at, np.diff(at, append=len(windows)), windows))
+                    size += len(windows) if contents else len(at)
+                    if size >= 200_000:
                         yield pack(pending, contents)
                         pending, size = [], 0
                 if pending:
@@ -149,29 +86,31 @@ def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id",
         return run
 
     def pack(pending: list, contents: bool) -> pa.RecordBatch:
-        ids, at, hashes, around = (np.concatenate(x) for x in zip(*pending, strict=True))
-        columns = {"place": pa.array(hashes.view(np.int64)), "doc": pa.array(ids, pa.int64())}
+        ids, place, at, counts, windows = (np.concatenate(x) for x in zip(*pending, strict=True))
+        columns = {"place": pa.array(place.view(np.int64)), "doc": pa.array(ids, pa.int64())}
         if contents:
-            columns |= {"at": pa.array(at.astype(np.int32)), "around": fixed_binary(around)}
+            offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
+            columns |= {"at": pa.array(at.astype(np.int32)),
+                        "windows": pa.ListArray.from_arrays(pa.array(offsets), pa.array(windows.view(np.int64)))}
         return pa.RecordBatch.from_pydict(columns)
 
-    shared = (rows.mapInArrow(choose(False), "place long, doc long").groupBy("place")
-              .agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("place"))
-    suffixes = (rows.mapInArrow(choose(True), "place long, doc long, at int, around binary")
-                .join(broadcast_if_small(kept(shared), MAX_BROADCAST_PLACES), "place", "left_semi"))
-    order = ["around", "doc", "at"]
-    found = kept(compare_neighbours(suffixes.repartitionByRange(*order).sortWithinPartitions(*order), least))
-    borders = found.where("around is not null").repartition(1).sortWithinPartitions(*order)  # two for each partition
-    spans = found.unionAll(compare_neighbours(borders, least)).where("start is not null")
-
-    merged = spans.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("s"))
-    merged = merged.select("doc", F.explode(F.aggregate(
-        "s", F.array().cast("array<struct<start:int,end:int>>"),
-        lambda done, s: F.when(
-            (F.size(done) > 0) & (F.element_at(done, -1)["end"] >= s["start"]),
-            F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(F.struct(
-                F.element_at(done, -1)["start"].alias("start"),
-                F.greatest(F.element_at(done, -1)["end"], s["end"]).alias("end"))))
-        ).otherwise(F.array_append(done, s)))).alias("span"))
-    return merged.select(F.col("doc").alias(key), F.col("span.start").alias("start_word"),
-                         F.col("span.end").alias("end_word"))
+    def in_several(found: DataFrame, name: str) -> DataFrame:
+        return (found.groupBy(name).agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
+                .where("low < high").select(name))
+
+    shared = in_several(rows.mapInArrow(choose(False), "place long, doc long"), "place")
+    filed = kept(rows.mapInArrow(choose(True), "place long, doc long, at int, windows array<long>")
+                 .join(broadcast_if_small(kept(shared), MAX_BROADCAST_PLACES), "place", "left_semi")
+                 .select("doc", "at", "windows"))
+    windows = filed.select("doc", "at", F.posexplode("windows").alias("nth", "window")).select(
+        "doc", (F.col("at") + F.col("nth")).alias("start"), "window")
+    starts = windows.join(in_several(windows, "window"), "window", "left_semi").select("doc", "start")
+
+    # a passage ends where the next repeated window begins beyond the last one's end
+    order = Window.partitionBy("doc").orderBy("start")
+    apart = F.coalesce(F.col("start") - F.lag("start").over(order) > least, F.lit(True))
+    passages = starts.select("doc", "start", apart.alias("apart")).select(
+        "doc", "start", F.sum(F.col("apart").cast("int")).over(order).alias("passage"))
+    return passages.groupBy("doc", "passage").agg(
+        F.min("start").alias("start_word"), (F.max("start") + least).alias("end_word")).select(
+        F.col("doc").alias(key), "start_word", "end_word")
