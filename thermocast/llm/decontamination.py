@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from thermocast.llm.columns import fresh
 from thermocast.operators.joins import broadcast_if_small
 
-#: Which words of a window a seed looks at. Each mask ignores other places.
-MASKS = ("1110110111", "1101011001011", "1011100011101")
+#: Which words of a window a seed looks at. Wherever a quarter of 10 to 20 words is changed, one of these stays intact.
+MASKS = ("111011", "11010011", "1100001011", "110100000011")
+SHORTEST_ITEM = 10
 MAX_BROADCAST_SEEDS = 2_000_000
 
 
@@ -60,10 +61,13 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: st
 
     ``text_key`` is ``xxhash64`` of the text, so copies are compared once. A
     passage counts if ``agree`` of some ``window`` words of the item (all of a
-    shorter item) stand in the text at the same distances. Items with fewer
-    words than the shortest mask hold no seed and match nothing, as do null texts.
+    shorter item) stand in the text at the same distances. None is missed with
+    the default ``window`` and ``agree``; a lower ``agree`` may leave no seed
+    intact. Items with fewer than ``SHORTEST_ITEM`` words match nothing, as do
+    null texts.
     """
     items = benchmark.select(F.col(item).alias("item"), word_hashes(F.col(item_text)).alias("item_words")).distinct()
+    items = items.where(F.size("item_words") >= SHORTEST_ITEM)
     item_seeds = seeds(items, "item_words", "item").select("item", "seed", F.col("place").alias("item_place"))
     texts = docs.select(F.xxhash64(text).alias("text_key"), F.col(text).alias("doc_text"))
     hashed = texts.select("text_key", word_hashes(F.col("doc_text")).alias("words"))
