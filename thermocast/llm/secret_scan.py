@@ -5,6 +5,8 @@ is a candidate: a window slides over it, and the Shannon entropy of the window
 is kept up to date from the counts of the characters that enter and leave. Each
 character class has its own bound, since 16 hex digits can't hold as much
 entropy as 64 base-64 characters. Candidates on the allow-list are passed over.
+Long parts between separators are judged on their own too, so a name or prefix
+before a key doesn't hide it.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ RUNS = (("access", r"AKIA[A-Z0-9]{16,}"), ("hex", r"[0-9a-f]{24,}"))
 
 WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+SEPARATOR = r"[=_/-]"
 #: Character classes, narrowest first: (pattern of the whole candidate, alphabet, least entropy in bits of a window).
 CLASSES = (
     (r"^[0-9a-fA-F]+$", "0123456789abcdefABCDEF", 2.9),
@@ -105,6 +108,12 @@ def looks_random(candidate: Column) -> Column:
     return F.when(allowed, False).otherwise(random)
 
 
+def holds_random(candidate: Column) -> Column:
+    """Whether a candidate looks random as a whole, as a key with separators in it does, or in one of its long parts."""
+    parts = F.filter(F.split(candidate, SEPARATOR), lambda p: (F.char_length(p) >= WINDOW) & (p != candidate))
+    return looks_random(candidate) | F.exists(parts, looks_random)
+
+
 def secret_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``spans``: (start, kind, end) of every find, by start and then kind.
 
@@ -115,7 +124,7 @@ def secret_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     whole, = fresh(docs, "whole")
     known = [match_spans(F.col(whole), ASSIGNMENT, "assign", lambda v: F.char_length(v) >= SHORTEST_VALUE, 2)]
     known += [match_spans(F.col(whole), pattern, kind) for kind, pattern in RUNS]
-    random = match_spans(F.col(whole), CANDIDATE, "entropy", looks_random)
+    random = match_spans(F.col(whole), CANDIDATE, "entropy", holds_random)
     return docs.withColumn(whole, F.coalesce(text, F.lit(""))).withColumn(
         "spans", F.array_sort(F.concat(*known, random))).drop(whole)
 
