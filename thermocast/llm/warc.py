@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from thermocast.llm.columns import without
 
 END = "\r\n\r\n"
-NEXT_RECORD = f"{END}WARC/1.1\r\n"
+#: What a record of any version begins with. A separator that began with the line ends before it could be
+#: overlooked: after a block that ends in a line end too, they may lie across two of the reader's buffers.
+MARK = "WARC/"
 HTTP_OK = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8{END}"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = pa.schema([
@@ -103,10 +105,14 @@ def parse(raw: bytes, payloads: bool) -> dict:
 
 
 def whole(raw: bytes) -> bool:
-    """Whether ``raw`` holds all of the block that its header declares."""
+    """Whether ``raw`` holds all of the block that its header declares; more than that and an end mark is an error."""
     head, end, block = raw.partition(END.encode())
     lengths = [line[15:] for line in head.split(b"\r\n") if line.lower().startswith(b"content-length:")]
-    return bool(end) and bool(lengths) and len(block) >= int(lengths[0])
+    if not end or not lengths or len(block) < int(lengths[0]):
+        return False
+    if block[int(lengths[0]):] not in (b"", END.encode()):
+        raise ValueError("an archive holds more than a record declares")
+    return True
 
 
 def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
@@ -118,9 +124,9 @@ def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataF
             rows = []
             for piece in batch.column(0).to_pylist():
                 # a gzipped archive is read by one task, in order, so the rest of a record comes next
-                pending = pending + NEXT_RECORD.encode() + piece if pending else piece
-                if not pending.startswith(b"WARC/"):
-                    pending = b"WARC/1.1\r\n" + pending
+                if not pending and not piece:
+                    continue  # what comes before an archive's first record
+                pending += MARK.encode() + piece
                 if whole(pending):
                     rows.append(parse(pending, payloads))
                     pending = b""
@@ -128,7 +134,7 @@ def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataF
         if pending:
             raise ValueError("an archive ends within a record")
 
-    pieces = spark.read.option("lineSep", NEXT_RECORD).text(path).select(F.col("value").cast("binary"))
+    pieces = spark.read.option("lineSep", MARK).text(path).select(F.col("value").cast("binary"))
     return pieces.mapInArrow(split, RECORD_FIELDS)
 
 
