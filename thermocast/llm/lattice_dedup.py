@@ -54,7 +54,12 @@ def probes(x: np.ndarray, count: int) -> np.ndarray:
 
 
 def cell_rows(vectors: np.ndarray, tables: int, width: float, count: int, seed: int) -> np.ndarray:
-    """Cell numbers by vector, table and probe; vectors have length 1."""
+    """Cell numbers by vector, table and probe; vectors have length 1.
+
+    ``width`` holds for 64 components. Eight coordinates of a shorter vector
+    hold more of its length, so cells grow to match.
+    """
+    width *= (64 / vectors.shape[1]) ** 0.5
     rng = np.random.default_rng(seed)
     out = np.empty((len(vectors), tables, count), np.int64)
     for t in range(tables):
@@ -123,7 +128,7 @@ def near_pairs(vectors: DataFrame, least: float, tables: int, width: float, coun
 
 
 def near_vectors(vectors: DataFrame, key: str = "vec_id", embedding: str = "embedding", label: str = "label",
-                 least: float = 0.93, tables: int = 10, width: float = 0.14, count: int = 8,
+                 least: float = 0.93, tables: int = 10, width: float = 0.16, count: int = 8,
                  seed: int = 5) -> DataFrame:
     """(key, n_links, component_id, kept) for every row of ``vectors``.
 
