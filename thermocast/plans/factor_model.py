@@ -1,40 +1,26 @@
 """Matrix factorization of units over (entity, context) cells by alternating least squares.
 
-The model minimises
+The model is Spark ML's explicit ALS. It minimises
 ``sum (r - x_e . y_c)^2 + reg * (sum_e n_e |x_e|^2 + sum_c n_c |y_c|^2)``
 with ``n`` the id's rating count (weighted-lambda regularisation), no bias
 terms, and optionally non-negative factors. Every repeated rating counts as
 its own observation and zero units are real observations.
 
-There are few contexts (temperature bins, weeks) and any of them can hold a
-large share of all ratings, so no step gathers the ratings of one context:
-
-* ratings are reduced once to a row per cell with their count, sum and sum of
-  squares. This leaves the objective exactly as it is;
-* an iteration finds the context factors from grouped sums over the cells,
-  combined map-side, then the entity factors from the cells of each entity.
-  Cells stay partitioned by entity, so only sums per context are shuffled;
-* each id's small system is solved in a vectorized pandas UDF, a batch of ids
-  at a time.
-
-Entity factors follow from the context factors, so the context factors are all
-that an iteration hands on. They are checkpointed to the session's checkpoint
-folder. Initial factors are a seeded hash of each id, so a fit repeats for a
-given seed.
+ALS takes 32-bit ids, so entities are numbered before a fit and get their own
+ids back afterwards. The seed is always passed, and the block counts follow the
+cluster's task slots, so a fit repeats on the same cluster. ALS checkpoints its
+factors to the session's checkpoint folder every few iterations.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
-import numpy as np
-import pandas as pd
-from pyspark import StorageLevel, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 from thermocast.functions.errors import metric_aggregates
 from thermocast.operators.joins import broadcast_if_small
@@ -42,9 +28,10 @@ from thermocast.session import shared_dir
 
 #: Context factors are broadcast up to this many contexts.
 MAX_BROADCAST_CONTEXTS = 1_000_000
-#: A non-negative solve ends when no coordinate moves by more than this share.
-TOLERANCE = 1e-10
-MAX_SWEEPS = 5000
+#: Entity numbers (12 bytes each) are broadcast up to this many entities.
+MAX_BROADCAST_ENTITIES = 2_000_000
+#: Entities are numbered side by side in this many buckets of their hash.
+NUMBER_BUCKETS = 1024
 
 
 @dataclass(frozen=True)
@@ -72,106 +59,36 @@ class FactorModel:
     contexts: DataFrame
 
 
-def solve_systems(a: np.ndarray, b: np.ndarray, nonnegative: bool) -> np.ndarray:
-    """Minimise ``x.a.x / 2 - b.x`` for a stack of positive definite systems.
-
-    Non-negative solutions start from the clipped free ones and improve one
-    coordinate at a time until none moves; a free solution without negative
-    values is already final.
-    """
-    x = np.linalg.solve(a, b[:, :, None])[:, :, 0]
-    if not nonnegative:
-        return x
-    open_ = np.flatnonzero((x < 0).any(axis=1))
-    x = np.maximum(x, 0.0)
-    for _ in range(MAX_SWEEPS):
-        if not len(open_):
-            break
-        sub, sa, sb = x[open_], a[open_], b[open_]
-        before = sub.copy()
-        for i in range(b.shape[1]):
-            slope = np.einsum("mj,mj->m", sa[:, i], sub) - sb[:, i]
-            sub[:, i] = np.maximum(0.0, sub[:, i] - slope / sa[:, i, i])
-        x[open_] = sub
-        moved = np.abs(sub - before).max(axis=1) > TOLERANCE * (1.0 + sub.max(axis=1))
-        open_ = open_[moved]
-    return x
-
-
-def _solver(settings: FactorSettings):
-    rank, (rows, cols) = settings.rank, np.triu_indices(settings.rank)
-
-    @pandas_udf("array<float>")
-    def solve(sums: pd.Series, n: pd.Series) -> pd.Series:
-        if not len(sums):
-            return pd.Series([], dtype=object)
-        s = np.stack(sums.to_numpy()).astype(np.float64)
-        a = np.zeros((len(s), rank, rank))
-        a[:, rows, cols] = a[:, cols, rows] = s[:, rank:]
-        a[:, range(rank), range(rank)] += settings.reg_param * n.to_numpy(np.float64)[:, None]
-        return pd.Series(list(solve_systems(a, s[:, :rank], settings.nonnegative).astype(np.float32)))
-
-    return solve
-
-
-def _solved(cells: DataFrame, side: str, settings: FactorSettings) -> DataFrame:
-    """Factors of each id in column ``side``, given cells that carry the other side's as ``f``."""
-    rows, cols = np.triu_indices(settings.rank)
-    # one SQL text: building some hundred column objects would take longer than the job
-    sums = [f"sum(s * f[{i}])" for i in range(settings.rank)]
-    sums += [f"sum(n * double(f[{i}]) * f[{j}])" for i, j in zip(rows, cols)]
-    grouped = cells.groupBy(side).agg(
-        F.sum("n").alias("n"), F.expr(f"array({', '.join(sums)})").alias("sums"))
-    return grouped.select(F.col(side).alias("id"), _solver(settings)("sums", "n").alias("features"))
-
-
-def _first_factors(settings: FactorSettings):
-    """A non-negative unit vector from a hash of seed, entity and coordinate."""
-    v = [F.pmod(F.xxhash64(F.lit(settings.seed), "e", F.lit(k)), F.lit(1_000_003)) + F.lit(1.0)
-         for k in range(settings.rank)]
-    norm = F.sqrt(sum((c * c for c in v), F.lit(0.0)))
-    return F.array(*[c / norm for c in v])
-
-
-def _with(cells: DataFrame, side: str, factors: DataFrame, name: str = "f") -> DataFrame:
-    return cells.join(factors.select(F.col("id").alias(side), F.col("features").alias(name)), side)
-
-
-def rating_cells(train: DataFrame, context_col: str = "context_id") -> DataFrame:
-    """Ratings as cells: entity ``e``, context ``c``, count ``n``, sum ``s``, sum of squares ``ss``."""
-    r = F.col("units").cast("double")
-    return train.groupBy(F.col("entity_id").cast("bigint").alias("e"),
-                         F.col(context_col).cast("bigint").alias("c")).agg(
-        F.count(r).alias("n"), F.sum(r).alias("s"), F.sum(r * r).alias("ss"))
+def entity_numbers(train: DataFrame) -> DataFrame:
+    """A 32-bit ``number`` for each distinct ``entity_id``, counted within buckets of its hash."""
+    ids = train.select(F.col("entity_id").cast("bigint").alias("id")).distinct()
+    bucket = F.pmod(F.xxhash64("id"), F.lit(NUMBER_BUCKETS))
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy("id"))
+    return ids.withColumn("bucket", bucket).select(
+        "id", (F.col("bucket") + F.lit(NUMBER_BUCKETS) * (place - F.lit(1))).cast("int").alias("number"))
 
 
 def fit_factor_model(train: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS,
-                     context_col: str = "context_id",
-                     each_iteration: Callable[[int, DataFrame], None] | None = None) -> FactorModel:
-    """Fit on training ratings ``entity_id, <context_col>, units``.
+                     context_col: str = "context_id") -> FactorModel:
+    """Fit on training ratings ``entity_id, <context_col>, units``; contexts are 32-bit ids.
 
-    ``each_iteration`` is called with the iteration's number and its training
-    objective, one row as ``training_objective`` describes it.
+    The ratings of one block of entities or contexts are solved in one task.
     """
     spark = train.sparkSession
     shared_dir(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cells = rating_cells(train, context_col).repartition(parts, "e").persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        few = cells.select("c").distinct().count() <= MAX_BROADCAST_CONTEXTS
-        given = cells.withColumn("f", _first_factors(settings))
-        for i in range(1, settings.max_iter + 1):
-            contexts = _solved(given, "c", settings).checkpoint()
-            near = F.broadcast(contexts) if few else contexts
-            entities = _solved(_with(cells, "c", near), "e", settings)
-            given = _with(cells, "e", entities)
-            if each_iteration is not None:
-                each_iteration(i, training_objective(
-                    _with(given, "c", near, "y"), settings.reg_param))
-        return FactorModel(entities.checkpoint(), contexts)
-    finally:
-        cells.unpersist()
+    slots = spark.sparkContext.defaultParallelism
+    numbers = entity_numbers(train).checkpoint()
+    ratings = train.select(F.col("entity_id").cast("bigint").alias("id"),
+                           F.col(context_col).cast("int").alias("context"),
+                           F.col("units").cast("float").alias("units"))
+    ratings = ratings.join(broadcast_if_small(numbers, MAX_BROADCAST_ENTITIES), "id")
+    als = ALS(rank=settings.rank, maxIter=settings.max_iter, regParam=settings.reg_param,
+              nonnegative=settings.nonnegative, seed=settings.seed, userCol="number",
+              itemCol="context", ratingCol="units", numUserBlocks=slots, numItemBlocks=min(16, slots))
+    fitted = als.fit(ratings.select("number", "context", "units"))
+    entities = fitted.userFactors.withColumnRenamed("id", "number").join(numbers, "number")
+    return FactorModel(entities.select("id", "features"),
+                       fitted.itemFactors.select(F.col("id").cast("bigint").alias("id"), "features"))
 
 
 def dot(x: str, y: str) -> F.Column:
@@ -180,15 +97,22 @@ def dot(x: str, y: str) -> F.Column:
     return F.aggregate(products, F.lit(0.0), lambda total, v: total + v)
 
 
-def training_objective(cells: DataFrame, reg_param: float) -> DataFrame:
-    """``objective, train_rmse`` of cells that carry entity factors ``f`` and context factors ``y``.
+def training_objective(model: FactorModel, train: DataFrame, reg_param: float,
+                       context_col: str = "context_id") -> DataFrame:
+    """``objective, train_rmse`` of a model over its training ratings, in one row.
 
-    The penalty weighs each id's squared norm by its rating count, which is the
-    sum over its cells.
+    An id's penalty is its squared norm times its rating count, so each rating
+    adds the squared norms of both its factors.
     """
-    p, n = dot("f", "y"), F.col("n")
+    r = F.col("units").cast("double")
+    cells = train.groupBy(F.col("entity_id").alias("e"), F.col(context_col).alias("c")).agg(
+        F.count(r).alias("n"), F.sum(r).alias("s"), F.sum(r * r).alias("ss"))
+    x = model.entities.select(F.col("id").alias("e"), F.col("features").alias("x"))
+    y = model.contexts.select(F.col("id").alias("c"), F.col("features").alias("y"))
+    cells = cells.join(x, "e").join(broadcast_if_small(y, MAX_BROADCAST_CONTEXTS), "c")
+    p, n = dot("x", "y"), F.col("n")
     error = F.col("ss") - F.lit(2.0) * p * F.col("s") + n * p * p
-    penalty = n * (dot("f", "f") + dot("y", "y"))
+    penalty = n * (dot("x", "x") + dot("y", "y"))
     return cells.agg((F.sum(error) + F.lit(reg_param) * F.sum(penalty)).alias("objective"),
                      F.sqrt(F.greatest(F.sum(error), F.lit(0.0)) / F.sum(n)).alias("train_rmse"))
 

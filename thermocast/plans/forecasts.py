@@ -33,6 +33,7 @@ from thermocast.plans.factor_model import (
     predict_all,
     save_model,
     score,
+    training_objective,
 )
 
 METRIC_COLUMNS = ("n_test", "n_scored", "mae", "rmse", "rmsle")
@@ -351,14 +352,26 @@ def bin_width_sweep(obs: DataFrame, widths=(3, 4, 5, 7, 10, 15),
 
 
 def training_trace(obs: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS,
-                   scheme: str = "temp7", seed: int = 0) -> DataFrame:
-    """Training objective and RMSE after each iteration 1..max_iter of one fit."""
-    train = with_holdout(obs, seed).where(~F.col("is_test")).select(
-        entity_id().alias("entity_id"), context_id(scheme).alias("context_id"), "units")
-    rows = []
-    fit_factor_model(train, settings,
-                     each_iteration=lambda i, objective: rows.append((i, *objective.first())))
-    return _local(obs.sparkSession, rows, "iteration INT, objective DOUBLE, train_rmse DOUBLE")
+                   scheme: str = "temp7", seed: int = 0, parallelism: int = 4) -> DataFrame:
+    """Training objective and RMSE after each iteration 1..max_iter.
+
+    Fits that start from the same seed and blocks take the same steps, so a
+    fit of ``i`` iterations shows where a longer one stood after ``i``.
+    """
+    train = cached(with_holdout(obs, seed).where(~F.col("is_test")).select(
+        entity_id().alias("entity_id"), context_id(scheme).alias("context_id"), "units"))
+
+    def after(i: int) -> tuple:
+        model = fit_factor_model(train, settings.with_(max_iter=i))
+        return (i, *training_objective(model, train, settings.reg_param).first())
+
+    try:
+        rows = fit_concurrently({i: (lambda i=i: after(i)) for i in range(1, settings.max_iter + 1)},
+                                parallelism)
+    finally:
+        train.unpersist()
+    return _local(obs.sparkSession, list(rows.values()),
+                  "iteration INT, objective DOUBLE, train_rmse DOUBLE")
 
 
 def _all_ratings(obs: DataFrame, scheme: str) -> DataFrame:
