@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermocast.llm.decontamination import contaminated
+from thermocast.llm.language_mixture import fit as fit_languages
+from thermocast.llm.language_mixture import identify
 from thermocast.llm.lattice_dedup import near_vectors
 from thermocast.llm.mixing import mix_draws
 from thermocast.llm.ngram_join import similar_documents
 from thermocast.llm.repeated_passages import repeated_passages
 from thermocast.llm.secret_scan import KINDS, listed, secret_spans
 from thermocast.llm.sharding import shard_by_bytes, stored_size
+from thermocast.llm.token_alignment import align_tokens, count_pairs, link_summary
 from thermocast.llm.toxicity import fit, score_toxicity
 from thermocast.llm.url_filter import PAGE_PATTERNS, address_rule, filter_urls, pattern_rule
 from thermocast.llm.warc import captures, read_records, resolve_revisits, write_archives
+from thermocast.llm.whitening import whiten
 from thermocast.session import run_dir
 
 SHARDS = 40
@@ -108,3 +114,29 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         F.col("page").alias("page_id"), "payload_bytes", F.col("response.payload_digest").alias("payload_digest"),
         F.col("response.record_type").alias("record_type"), F.col("stored_page").alias("refers_to"))
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers go together in every document, and how common those links are.
+
+    ``tokenizers`` is the folder of both files, by default the one that TOKENIZER_DIR names.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    aligned = align_tokens(docs, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    return link_summary(aligned, count_pairs(aligned))
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main language of every document and its share, by a model that never sees the held-out quarter."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    found = identify(docs.drop("lang"), fit_languages(docs.where(~held_out)))
+    main = F.get("languages", F.lit(0))
+    return found.select("doc_id", held_out.alias("held_out"), F.coalesce(main["lang"], F.lit("und")).alias("lang_pred"),
+                        F.coalesce(main["share"], F.lit(0.0)).alias("score"), F.size("languages").alias("n_languages"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the eight leading components of all embeddings, at unit variance."""
+    return whiten(table(spark, tables_dir, "embeddings"))
