@@ -7,7 +7,7 @@ temperature is used by the demand models.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermocast.functions.calendar import date_parts, week_index, weekend_flag
@@ -80,6 +80,35 @@ def latest_weather(weather_raw: DataFrame) -> DataFrame:
     ])
 
 
+def fill_missing_temperature(weather_raw: DataFrame) -> DataFrame:
+    """``station_nbr, date, tavg, source`` for every day between a station's first and last report.
+
+    By the first rule that applies, ``tavg`` is the day's own (``reported``),
+    the middle of its extremes (``extremes``), or lies on the straight line
+    between the nearest days on both sides that one of these gave a value
+    (``neighbours``); otherwise it is null (``none``). Days without a report are
+    included. The latest version of each station-day counts.
+    """
+    own, high, low = (usable_temperature(c, c).cast("double") for c in ("tavg", "tmax", "tmin"))
+    days = latest_weather(weather_raw).select(
+        "station_nbr", "date", F.coalesce(own, (high + low) / 2).alias("known"), own.isNotNull().alias("reported"))
+    span = days.groupBy("station_nbr").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    calendar = span.select("station_nbr", F.explode(F.sequence("first", "last")).alias("date"))
+    days = calendar.join(days, ["station_nbr", "date"], "left")
+    station = Window.partitionBy("station_nbr")
+    point = F.when(F.col("known").isNotNull(), F.struct("date", "known"))
+    # both look back, one over falling dates: looking ahead would read each station's days once for each day
+    days = days.withColumn("before", F.last(point, ignorenulls=True).over(station.orderBy("date"))).withColumn(
+        "after", F.last(point, ignorenulls=True).over(station.orderBy(F.desc("date"))))
+    share = F.datediff("date", "before.date") / F.datediff("after.date", "before.date")
+    line = F.col("before.known") + (F.col("after.known") - F.col("before.known")) * share
+    between = F.col("before").isNotNull() & F.col("after").isNotNull()
+    return days.select(
+        "station_nbr", "date", F.when(F.col("known").isNotNull(), F.col("known")).when(between, line).alias("tavg"),
+        F.when(F.col("reported"), "reported").when(F.col("known").isNotNull(), "extremes")
+        .when(between, "neighbours").otherwise("none").alias("source"))
+
+
 def prepared_weather(weather_raw: DataFrame) -> DataFrame:
     """Prepared weather rows in the seven-column layout (W7).
 

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from thermocast.functions.encoding import context_id
 from thermocast.functions.split import is_test_bucket
 from thermocast.operators import observations as obs_ops
-from thermocast.operators import profiles, sales as sales_ops, scoring, weather as weather_ops
-from thermocast.plans import forecasts
+from thermocast.operators import history, profiles, sales as sales_ops, scoring, stocking, storms
+from thermocast.operators import weather as weather_ops
+from thermocast.plans import forecasts, linear_model
 from thermocast.plans.inputs import Inputs, load_observations
+from thermocast.session import run_dir
 from thermocast.sources import tables
 
 # --- cleaning and joining ---------------------------------------------------
@@ -343,8 +345,6 @@ def factor_training_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fit_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entity and context factors of the 7-degree model; the model is saved for scoring."""
-    from thermocast.session import run_dir
-
     _, factors = forecasts.fit_factors(load_observations(spark, tables_dir),
                                        save_path=run_dir(spark, "fit_factors"))
     return factors
@@ -357,8 +357,6 @@ def predict_units(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fit_ensemble(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Factors of the three shifted-bin members; the models are saved for scoring."""
-    from thermocast.session import run_dir
-
     _, factors = forecasts.fit_ensemble(load_observations(spark, tables_dir),
                                         save_path=run_dir(spark, "fit_ensemble"))
     return factors
@@ -378,3 +376,49 @@ def predict_unsold_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_items_per_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per store and 7-degree bin: the five items with the highest predicted units."""
     return forecasts.top_items_per_temperature(load_observations(spark, tables_dir))
+
+
+def recommend_new_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store the five items it never carried that should sell best there."""
+    return forecasts.recommend_new_items(tables.unit_sales(spark, tables_dir))
+
+
+def publish_best_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The complete table of 7-degree predictions, new or current ones, written to the shared folder."""
+    i = Inputs.load(spark, tables_dir, forecasts=True)
+    current = i.forecasts.where("model = 'temp7'").select("entity_id", "context_id", "prediction")
+    path = run_dir(spark, "published-forecast")
+    forecasts.best_forecast(i.observations(), current).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def forecast_rain_snow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout metrics of demand as a linear function of temperature, rain, snow and weekend."""
+    i = Inputs.load(spark, tables_dir)
+    return linear_model.forecast_from_weather(i.sales, i.store_station, i.weather)
+
+
+# --- versions, gaps and events ------------------------------------------------
+
+
+def observation_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which units and temperature were known for each observation, and from when to when."""
+    i = Inputs.load(spark, tables_dir)
+    return history.observation_history(i.sales, i.store_station, i.weather)
+
+
+def fill_missing_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every day of every station with its temperature, filled where it was not reported."""
+    return weather_ops.fill_missing_temperature(tables.weather_obs(spark, tables_dir))
+
+
+def storm_demand_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each item's demand in the days before and after a storm, against its usual level."""
+    i = Inputs.load(spark, tables_dir)
+    return storms.storm_demand_effect(i.sales, i.store_station, i.weather)
+
+
+def stocking_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units short and left with stock levels set by temperature, and with flat ones."""
+    i = Inputs.load(spark, tables_dir)
+    return stocking.stocking_backtest(i.sales, i.store_station, i.weather)

@@ -464,3 +464,101 @@ SELECT model, CAST(floor(tavg / 7) AS INTEGER) AS temp_bin,
        sqrt(avg((units - prediction) * (units - prediction))) AS rmse
 FROM scored GROUP BY 1, 2, 3
 """
+
+# The latest version of every sales row, and of every station-day.
+_LATEST = """
+sold AS (
+  SELECT date, store_nbr, item_nbr, arg_max(struct_pack(u := units), loaded_at).u AS units
+  FROM unit_sales GROUP BY ALL
+),
+reported AS (
+  SELECT w.* FROM weather_obs w
+  QUALIFY row_number() OVER (PARTITION BY station_nbr, date ORDER BY loaded_at DESC) = 1
+)"""
+
+OBSERVATION_HISTORY_SQL = "WITH" + _WX + """,
+s AS (
+  SELECT DISTINCT u.date, u.store_nbr, u.item_nbr, u.loaded_at, u.units, m.station_nbr
+  FROM unit_sales u JOIN store_station_map m USING (store_nbr)
+),
+w AS (SELECT DISTINCT station_nbr, date, loaded_at, tavg FROM wx),
+moments AS (
+  SELECT date, store_nbr, item_nbr, station_nbr, loaded_at AS t FROM s
+  UNION
+  SELECT s.date, s.store_nbr, s.item_nbr, s.station_nbr, w.loaded_at FROM s JOIN w USING (station_nbr, date)
+),
+versions AS (
+  SELECT m.date, m.store_nbr, m.item_nbr, t, s.units, w.tavg
+  FROM moments m
+  ASOF JOIN s ON m.date = s.date AND m.store_nbr = s.store_nbr AND m.item_nbr = s.item_nbr AND m.t >= s.loaded_at
+  ASOF JOIN w ON m.date = w.date AND m.station_nbr = w.station_nbr AND m.t >= w.loaded_at
+),
+spans AS (
+  SELECT date, store_nbr, item_nbr, t,
+         lead(t) OVER (PARTITION BY date, store_nbr, item_nbr ORDER BY t) AS until, units, tavg
+  FROM versions
+)
+SELECT * FROM spans WHERE units IS NOT NULL AND tavg IS NOT NULL"""
+
+FILL_MISSING_TEMPERATURE_SQL = "WITH" + _LATEST + """,
+known AS (
+  SELECT station_nbr, date, CAST(nullif(tavg, 'M') AS INTEGER) AS own,
+         (CAST(nullif(tmax, 'M') AS INTEGER) + CAST(nullif(tmin, 'M') AS INTEGER)) / 2 AS middle
+  FROM reported
+),
+days AS (
+  SELECT station_nbr, CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date
+  FROM weather_obs GROUP BY station_nbr
+),
+filled AS (SELECT station_nbr, date, coalesce(own, middle) AS v FROM known WHERE coalesce(own, middle) IS NOT NULL)
+SELECT d.station_nbr, d.date,
+       coalesce(k.own, k.middle, a.v + (b.v - a.v) * (d.date - a.date) / (b.date - a.date)) AS tavg,
+       CASE WHEN k.own IS NOT NULL THEN 'reported' WHEN k.middle IS NOT NULL THEN 'extremes'
+            WHEN a.v IS NOT NULL AND b.v IS NOT NULL THEN 'neighbours' ELSE 'none' END AS source
+FROM days d
+LEFT JOIN known k ON k.station_nbr = d.station_nbr AND k.date = d.date
+ASOF LEFT JOIN filled a ON a.station_nbr = d.station_nbr AND d.date >= a.date
+ASOF LEFT JOIN filled b ON b.station_nbr = d.station_nbr AND d.date <= b.date"""
+
+STORM_DEMAND_EFFECT_SQL = "WITH" + _LATEST + """,
+storms AS (
+  SELECT station_nbr, date FROM reported
+  WHERE coalesce(try_cast(trim(preciptotal) AS DOUBLE), 0) >= 1 OR coalesce(try_cast(trim(snowfall) AS DOUBLE), 0) >= 2
+),
+rows_ AS (
+  SELECT s.*, m.station_nbr, month(s.date) AS month
+  FROM sold s JOIN store_station_map m USING (store_nbr) WHERE units IS NOT NULL
+),
+near AS (
+  SELECT r.*, CAST(r.date - t.date AS INTEGER) AS k
+  FROM rows_ r JOIN storms t ON t.station_nbr = r.station_nbr AND r.date - t.date BETWEEN -3 AND 3
+),
+usual AS (
+  SELECT store_nbr, item_nbr, month, avg(units) AS u FROM rows_ r
+  WHERE NOT EXISTS (SELECT 1 FROM storms t WHERE t.station_nbr = r.station_nbr AND r.date - t.date BETWEEN -3 AND 3)
+  GROUP BY ALL
+)
+SELECT item_nbr, k, count(*), avg(units), avg(u), CASE WHEN avg(u) <> 0 THEN avg(units) / avg(u) END
+FROM near JOIN usual USING (store_nbr, item_nbr, month) GROUP BY item_nbr, k"""
+
+STOCKING_BACKTEST_SQL = "WITH" + _LATEST + """,
+obs AS (
+  SELECT s.*, CAST(floor(CAST(nullif(tavg, 'M') AS INTEGER) / 7) AS INTEGER) AS bin
+  FROM sold s JOIN store_station_map m USING (store_nbr)
+  JOIN reported r ON r.station_nbr = m.station_nbr AND r.date = s.date
+  WHERE units IS NOT NULL AND nullif(tavg, 'M') IS NOT NULL
+),
+past AS (SELECT * FROM obs WHERE date < DATE '2013-04-01'),
+temp AS (SELECT store_nbr, item_nbr, bin, quantile_disc(units, 0.9) AS t FROM past GROUP BY ALL),
+flat AS (SELECT store_nbr, item_nbr, quantile_disc(units, 0.9) AS f FROM past GROUP BY ALL),
+judged AS (
+  SELECT o.item_nbr, o.units, t, CASE WHEN t IS NOT NULL THEN f END AS f
+  FROM obs o LEFT JOIN temp USING (store_nbr, item_nbr, bin) LEFT JOIN flat USING (store_nbr, item_nbr)
+  WHERE o.date >= DATE '2013-04-01'
+)
+SELECT item_nbr, count(*), count(t),
+       coalesce(sum(greatest(units - t, 0)) FILTER (t IS NOT NULL), 0),
+       coalesce(sum(greatest(t - units, 0)) FILTER (t IS NOT NULL), 0),
+       coalesce(sum(greatest(units - f, 0)) FILTER (t IS NOT NULL), 0),
+       coalesce(sum(greatest(f - units, 0)) FILTER (t IS NOT NULL), 0)
+FROM judged GROUP BY item_nbr"""

@@ -20,9 +20,11 @@ from thermocast.functions.encoding import ENTITY_RADIX, SHIFTED_MEMBERS, SINGLE_
 from thermocast.functions.errors import metric_aggregates
 from thermocast.operators.joins import broadcast_if_small
 from thermocast.operators.observations import with_holdout
+from thermocast.operators.sales import latest_sales
 from thermocast.session import shared_dir
 from thermocast.plans.factor_model import (
     DEFAULT_SETTINGS,
+    FactorModel,
     FactorSettings,
     MAX_BROADCAST_CONTEXTS,
     dot,
@@ -414,31 +416,84 @@ def predict_unsold_days(obs: DataFrame, sales: DataFrame, store_station: DataFra
     )
 
 
-def top_items_per_temperature(obs: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS,
-                              scheme: str = "temp7", k: int = 5) -> DataFrame:
-    """For each store and context: the ``k`` items with the highest predicted units.
+def every_cell(model: FactorModel) -> DataFrame:
+    """``entity_id, context_id, prediction`` for each entity and context that the model has factors for.
 
-    Candidates are every entity and context of the ratings, which are the ids
-    the fitted model has factors for. Contexts are joined to entities in
-    blocks, broadcast after a size check. Items are ranked within (store,
-    context) by prediction, ties by item number.
+    Contexts are joined to entities in blocks, broadcast after a size check.
     """
-    model = fit_factor_model(_all_ratings(obs, scheme), settings)
     blocks = -(-model.contexts.count() // CONTEXT_BLOCK)
     ctx = model.contexts.select(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"),
-                                F.col("id").cast("int").alias("context_id"),
-                                F.col("features").alias("y"))
+                                F.col("id").cast("int").alias("context_id"), F.col("features").alias("y"))
     ents = model.entities.select(
-        F.floor(F.col("id") / F.lit(ENTITY_RADIX)).cast("bigint").alias("store_nbr"),
-        F.pmod("id", F.lit(ENTITY_RADIX)).cast("int").alias("item_nbr"), "features",
+        F.col("id").alias("entity_id"), "features",
         F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint"))).alias("block"))
-    scored = ents.join(broadcast_if_small(ctx, MAX_BROADCAST_CONTEXTS), "block").select(
-        "store_nbr", "context_id", "item_nbr", dot("features", "y").alias("prediction"))
-    w = Window.partitionBy("store_nbr", "context_id").orderBy(F.col("prediction").desc(),
-                                                              F.col("item_nbr").asc())
+    return ents.join(broadcast_if_small(ctx, MAX_BROADCAST_CONTEXTS), "block").select(
+        "entity_id", "context_id", dot("features", "y").alias("prediction"))
+
+
+def best_items(scored: DataFrame, within: list[str], k: int) -> DataFrame:
+    """The ``k`` items of the highest prediction within each group, ties by item number."""
+    w = Window.partitionBy(*within).orderBy(F.col("prediction").desc(), F.col("item_nbr").asc())
     ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("store_nbr", "context_id", F.col("rank").cast("int").alias("rank"),
-                         "item_nbr", "prediction")
+    return ranked.select(*within, F.col("rank").cast("int").alias("rank"), "item_nbr", "prediction")
+
+
+def top_items_per_temperature(obs: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS,
+                              scheme: str = "temp7", k: int = 5) -> DataFrame:
+    """For each store and context: the ``k`` items with the highest predicted units.
+
+    Candidates are every entity and context of the ratings.
+    """
+    scored = every_cell(fit_factor_model(_all_ratings(obs, scheme), settings)).select(
+        F.floor(F.col("entity_id") / F.lit(ENTITY_RADIX)).cast("bigint").alias("store_nbr"),
+        F.pmod("entity_id", F.lit(ENTITY_RADIX)).cast("int").alias("item_nbr"), "context_id", "prediction")
+    return best_items(scored, ["store_nbr", "context_id"], k)
+
+
+def recommend_new_items(sales: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS, k: int = 5) -> DataFrame:
+    """For each store the ``k`` items it never carried that should sell best there.
+
+    The model rates items by stores, on the latest version of each sales row. An
+    item that has any row in a store, even one without units, counts as carried.
+    """
+    rated = latest_sales(sales).where(F.col("units").isNotNull())
+    model = fit_factor_model(rated.select(F.col("store_nbr").alias("entity_id"), F.col("item_nbr").alias("context_id"),
+                                          "units"), settings)
+    scored = every_cell(model).select(F.col("entity_id").alias("store_nbr"), F.col("context_id").alias("item_nbr"),
+                                      "prediction")
+    carried = sales.select("store_nbr", "item_nbr").distinct()
+    return best_items(scored.join(carried, ["store_nbr", "item_nbr"], "left_anti"), ["store_nbr"], k)
+
+
+def best_forecast(obs: DataFrame, current: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS,
+                  scheme: str = "temp7", seed: int = 0) -> DataFrame:
+    """One complete table of predictions: a newly fitted model's or the current ones, whichever err less.
+
+    ``current`` holds ``entity_id, context_id, prediction``, maybe repeated. Both
+    are scored by RMSE on the test ratings that both can predict; the new
+    model must be strictly better to win. Cells that the winner can't predict
+    come from the other. ``source`` is ``new`` or ``current``.
+    """
+    r = with_holdout(obs, seed).select(entity_id().alias("entity_id"), context_id(scheme).alias("context_id"),
+                                       "units", "is_test")
+    new = every_cell(fit_factor_model(r.where(~F.col("is_test")), settings)).withColumnRenamed("prediction", "new")
+    current = current.where(F.col("prediction").isNotNull()).groupBy("entity_id", "context_id").agg(
+        F.max("prediction").alias("current"))
+    cell = ["entity_id", "context_id"]
+    both = new.join(current, cell, "full")
+    u, n = F.col("units").cast("double"), F.count("*")
+    tests = r.where("is_test").groupBy(*cell).agg(n.alias("n"), F.sum(u).alias("s"), F.sum(u * u).alias("ss"))
+
+    def squared(name: str) -> F.Column:
+        p = F.col(name)
+        return F.sum(F.col("ss") - F.lit(2.0) * p * F.col("s") + F.col("n") * p * p).alias(name)
+
+    errors = tests.join(both.where(F.col("new").isNotNull() & F.col("current").isNotNull()), cell).agg(
+        squared("new"), squared("current")).first()
+    new_wins = errors["new"] is not None and errors["new"] < errors["current"]
+    first, second = ("new", "current") if new_wins else ("current", "new")
+    return both.select(*cell, F.coalesce(first, second).alias("prediction"),
+                       F.when(F.col(first).isNotNull(), first).otherwise(second).alias("source"))
 
 
 def forecast_time_holdout(obs: DataFrame, scheme: str = "temp7", test_from: str = "2013-04-01",
