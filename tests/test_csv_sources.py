@@ -75,3 +75,13 @@ def test_prepared_weather_layout_mismatch_fails(spark, scratch_dir):
     for layout in ("W5", "W6"):
         with pytest.raises(JOB_FAILURE):
             csv_files.read_prepared_weather(spark, path, layout).count()
+
+
+def test_second_output_replaces_the_first(spark, scratch_dir):
+    sales, weather = os.path.join(scratch_dir, "ps"), os.path.join(scratch_dir, "pw")
+    for rows in (fx.SALES_ROWS, fx.SALES_ROWS[:2], []):
+        csv_files.write_prepared_sales(csv_files.prepared_sales(fx.sales(spark, rows)), sales)
+        assert csv_files.read_prepared_sales(spark, sales).count() == len(rows)
+    csv_files.write_prepared_weather(prepared_weather(fx.weather(spark)), weather, "W5")
+    csv_files.write_prepared_weather(prepared_weather(fx.weather(spark, fx.WEATHER_ROWS[:1])), weather, "W7")
+    assert csv_files.read_prepared_weather(spark, weather, "W7").count() == 1

@@ -7,6 +7,7 @@ with repeats, restatements, null units and late arrivals.
 from __future__ import annotations
 
 import datetime
+import math
 import os
 
 import pytest
@@ -96,7 +97,7 @@ def test_observation_stream(spark, feed_df, scratch_dir):
 
 def test_load_day_upsert_resumes_and_replays(spark, feed_df, scratch_dir):
     target = os.path.join(scratch_dir, "keyed")
-    assert upsert.upsert_by_load_day(feed_df, target, max_commits=3) == 3
+    assert upsert.upsert_by_load_day(feed_df, target, most_days=3) == 3
     partial = upsert.read_upserted_sales(spark, target).count()
     want = sales_ops.latest_sales(feed_df).collect()
     assert 0 < partial < len(want)
@@ -121,13 +122,66 @@ def test_rows_added_to_a_committed_day_are_applied(spark, feed_df, scratch_dir):
                      sales_ops.latest_sales(grown).collect())
 
 
-def test_uncommitted_attempts_are_not_read(spark, feed_df, scratch_dir):
-    target = os.path.join(scratch_dir, "log")
-    sinks.changelog_writer(target)(feed_df, 0)
-    # an attempt that stopped before its commit
-    feed_df.write.parquet(f"{target}/batches/batch_id=1/attempt=stopped-early")
-    keys = ["date", "store_nbr", "item_nbr", "loaded_at"]
-    got = sinks.read_latest(spark, target, keys, feed_df.columns)
-    assert got.count() == feed_df.distinct().count()
-    sinks.changelog_writer(target)(feed_df.limit(0), 0)
-    assert sinks.read_latest(spark, target, keys, feed_df.columns).count() == got.count()
+def test_day_cut_short_is_added_again(spark, feed_df, scratch_dir):
+    target = os.path.join(scratch_dir, "keyed")
+    upsert.upsert_by_load_day(feed_df, target)
+    whole = spark.read.parquet(target)
+    # a run that stopped while it moved the files of its last day into place
+    last = whole.agg(F.max("load_day")).first()[0]
+    short = os.path.join(scratch_dir, "short")
+    whole.where(F.col("load_day") < F.lit(last)).unionByName(
+        whole.where(F.col("load_day") == F.lit(last)).limit(0)).write.partitionBy("load_day").parquet(short)
+    assert upsert.pending_days(feed_df, short) == [last]
+    upsert.upsert_by_load_day(feed_df, short)
+    assert_same_rows(upsert.read_upserted_sales(spark, short).collect(), sales_ops.latest_sales(feed_df).collect())
+
+
+def test_replayed_states_change_nothing(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "states")
+    schema = "k INT, v INT"
+    assert sinks.read_latest(spark, target, ["k"], schema).count() == 0
+    write = sinks.append_states(target)
+    write(spark.createDataFrame([(1, 5), (2, 5)], schema), 0)
+    write(spark.createDataFrame([(1, 4)], schema), 1)
+    write(spark.createDataFrame([(1, 4)], schema), 1)
+    assert_same_rows(sinks.read_latest(spark, target, ["k"], schema).collect(), [(1, 4), (2, 5)])
+
+
+WEATHER_FEED = [(1, datetime.date(2012, 1, 1), "40"), (1, datetime.date(2012, 1, 2), "M"),
+                (1, datetime.date(2012, 1, 2), "M"), (2, datetime.date(2012, 1, 1), "-3")]
+
+
+def test_weather_streams(spark, scratch_dir):
+    landing, target, ckpt, shares, ckpt2 = (os.path.join(scratch_dir, n) for n in "abcde")
+    feed = fx.weather(spark, WEATHER_FEED)
+    for part in (feed.where("date = '2012-01-01'"), feed.where("date > '2012-01-01'")):
+        part.coalesce(1).write.mode("append").parquet(landing)
+        jobs.run_ingest_weather(feeds.weather_feed(spark, landing, 1), target, ckpt)
+        jobs.run_station_missing_share(feeds.weather_feed(spark, landing, 1), shares, ckpt2)
+    assert_same_rows(jobs.read_table(spark, target).collect(), feed.collect())
+    assert_same_rows(jobs.read_station_missing_share(spark, shares).collect(), [(1, 3, 2, 2 / 3), (2, 1, 0, 0.0)])
+
+
+def test_hourly_arrivals(spark, scratch_dir):
+    made_up = [(datetime.date(2012, 1, 1), s, 1, 2, datetime.datetime(2012, 1, d, h, m))
+               for s, d, h, m in ((1, 2, 5, 0), (1, 2, 5, 59), (2, 2, 5, 1), (3, 2, 6, 0), (3, 3, 0, 0), (4, 3, 0, 1))]
+    feed = spark.createDataFrame(made_up, "date DATE, store_nbr BIGINT, item_nbr INT, units INT, loaded_at TIMESTAMP")
+    t = _run_twice(spark, feed, scratch_dir, jobs.run_hourly_arrivals)
+    hour = datetime.datetime
+    # late: more than two days after the day began
+    assert_same_rows(jobs.read_hourly_arrivals(spark, t).collect(), [
+        (hour(2012, 1, 2, 5), 3, 0, 2), (hour(2012, 1, 2, 6), 1, 0, 1), (hour(2012, 1, 3, 0), 2, 1, 2)])
+
+
+def test_forecast_errors_of_a_stream(spark, scratch_dir):
+    made_up = [(datetime.date(2012, 1, 1), 1, i, u, datetime.datetime(2012, 1, d))
+               for i, u, d in ((1, 5, 2), (1, 1, 12), (2, 7, 2), (3, None, 2))]
+    feed = spark.createDataFrame(made_up, "date DATE, store_nbr BIGINT, item_nbr INT, units INT, loaded_at TIMESTAMP")
+    weather = fx.weather(spark, [(1, datetime.date(2012, 1, 1), "15")])
+    predicted = spark.createDataFrame([("temp7", 1001, 2, 3.0), ("temp7", 1001, 2, 3.0), ("temp7", 1002, 2, None)],
+                                      "model STRING, entity_id BIGINT, context_id INT, prediction DOUBLE")
+    t = _run_twice(spark, feed, scratch_dir, lambda s, tg, c: jobs.run_forecast_errors(
+        s, fx.key(spark), weather, predicted, tg, c))
+    logs = [math.log(4 / 6), math.log(4 / 2)]
+    assert_same_rows(jobs.read_forecast_errors(spark, t).collect(),
+                     [(3, 2, 2.0, 2.0, math.sqrt(sum(x * x for x in logs) / 2))])

@@ -39,7 +39,7 @@ PIECE_CHARS = 1 << 16
 #: Neighbouring fragments that one task joins at a time.
 FAN_IN = 8
 #: Work is done in runs of about this many characters or tokens.
-RUN_SIZE = 500_000
+RUN_SIZE = 200_000
 #: Groups with more links than this count equal ids once, with their number.
 WIDE_GROUP = 4096
 #: Id pairs of the most documents, up to this many, go to every task; the others are joined.

@@ -3,9 +3,8 @@
 Every job takes ``(spark, tables_dir)`` and an optional output folder. With
 no folder it writes to a new folder under the session's shared folder
 (``spark.checkpoint.dir``), so repeated runs never touch each other's
-files. A job replaces earlier output only inside a folder it created in
-the same run; a folder passed in by the caller is written with the
-caller's ``mode`` (default: fail if it exists).
+files. Prepared files written twice to one folder replace each other: readers
+take the newest version.
 """
 
 from __future__ import annotations
@@ -23,15 +22,7 @@ from thermocast.sources import csv_files, tables
 log = logging.getLogger(__name__)
 
 
-def _target(spark: SparkSession, job: str, out: str | None, mode: str) -> tuple[str, str]:
-    if out is None:
-        # a fresh folder of this run; the job's own overwrite stays inside it
-        return run_dir(spark, job), "overwrite"
-    return out, mode
-
-
-def prepare_sales_file(spark: SparkSession, tables_dir: str, out: str | None = None,
-                       mode: str = "errorifexists") -> DataFrame:
+def prepare_sales_file(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write the prepared sales file and report its zero-unit rows.
 
     Every feed row becomes ``store_nbr, yy, month, day, item_nbr, units``
@@ -39,10 +30,10 @@ def prepare_sales_file(spark: SparkSession, tables_dir: str, out: str | None = N
     written rows read back; the zero-unit count is logged and also kept in
     the returned frame's ``zero_units`` attribute.
     """
-    path, mode = _target(spark, "prepared_sales", out, mode)
+    path = out or run_dir(spark, "prepared_sales")
     prepared = csv_files.prepared_sales(tables.unit_sales(spark, tables_dir))
-    csv_files.write_prepared_sales(prepared, path, mode)
-    written = spark.read.schema(csv_files.PREPARED_SALES_SCHEMA).csv(path)
+    csv_files.write_prepared_sales(prepared, path)
+    written = spark.read.schema(csv_files.PREPARED_SALES_SCHEMA).csv(csv_files.newest_version(spark, path))
     n_zero = written.agg(F.count_if(F.col("units") == 0)).first()[0]
     log.info("prepared sales written to %s; %d rows with zero units", path, n_zero)
     written.zero_units = n_zero
@@ -50,19 +41,18 @@ def prepare_sales_file(spark: SparkSession, tables_dir: str, out: str | None = N
     return written
 
 
-def prepare_weather_file(spark: SparkSession, tables_dir: str, out: str | None = None,
-                         mode: str = "errorifexists") -> DataFrame:
+def prepare_weather_file(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write the prepared weather file (seven-column layout) and report the kept range.
 
     Rows without a usable temperature are dropped; malformed temperatures
     fail the job. Returns the written rows read back; the lowest and highest
     kept temperature are logged and kept in ``tavg_range``.
     """
-    path, mode = _target(spark, "prepared_weather", out, mode)
+    path = out or run_dir(spark, "prepared_weather")
     prepared = weather_ops.prepared_weather(tables.weather_obs(spark, tables_dir))
-    csv_files.write_prepared_weather(prepared, path, "W7", mode)
+    csv_files.write_prepared_weather(prepared, path, "W7")
     schema = ", ".join(f"{c} INT" for c in csv_files.WEATHER_LAYOUTS["W7"])
-    written = spark.read.schema(schema).csv(path)
+    written = spark.read.schema(schema).csv(csv_files.newest_version(spark, path))
     r = written.agg(F.min("tavg").alias("lo"), F.max("tavg").alias("hi")).first()
     log.info("prepared weather written to %s; tavg from %s to %s", path, r["lo"], r["hi"])
     written.tavg_range = (r["lo"], r["hi"])
@@ -73,18 +63,18 @@ def prepare_weather_file(spark: SparkSession, tables_dir: str, out: str | None =
 def roundtrip_prepared_sales(spark: SparkSession, tables_dir: str,
                              out: str | None = None) -> DataFrame:
     """Write prepared sales headerless and read them back into dated sales rows."""
-    path, mode = _target(spark, "roundtrip_sales", out, "errorifexists")
+    path = out or run_dir(spark, "roundtrip_sales")
     prepared = csv_files.prepared_sales(tables.unit_sales(spark, tables_dir))
-    csv_files.write_prepared_sales(prepared, path, mode)
+    csv_files.write_prepared_sales(prepared, path)
     return csv_files.read_prepared_sales(spark, path)
 
 
 def roundtrip_prepared_weather(spark: SparkSession, tables_dir: str,
                                out: str | None = None) -> DataFrame:
     """Write prepared weather in the seven-column layout and read it back declared as such."""
-    path, mode = _target(spark, "roundtrip_weather", out, "errorifexists")
+    path = out or run_dir(spark, "roundtrip_weather")
     prepared = weather_ops.prepared_weather(tables.weather_obs(spark, tables_dir))
-    csv_files.write_prepared_weather(prepared, path, "W7", mode)
+    csv_files.write_prepared_weather(prepared, path, "W7")
     return csv_files.read_prepared_weather(spark, path, "W7")
 
 
@@ -102,7 +92,7 @@ def _write_split(tagged: DataFrame, path: str, mode: str) -> DataFrame:
 def quarantine_sales_rows(spark: SparkSession, tables_dir: str, out: str | None = None,
                           mode: str = "errorifexists") -> DataFrame:
     """Split the sales feed into accepted and quarantined rows; return both with the reason."""
-    path, mode = _target(spark, "quarantine_sales", out, mode)
+    path = out or run_dir(spark, "quarantine_sales")
     tagged = sales_ops.quarantine_sales(tables.unit_sales(spark, tables_dir),
                                         tables.store_station_map(spark, tables_dir))
     return _write_split(tagged, path, mode).select(*tagged.columns)
@@ -111,7 +101,7 @@ def quarantine_sales_rows(spark: SparkSession, tables_dir: str, out: str | None
 def quarantine_weather_rows(spark: SparkSession, tables_dir: str, out: str | None = None,
                             mode: str = "errorifexists") -> DataFrame:
     """Split raw weather into usable and quarantined rows; return both with the reason."""
-    path, mode = _target(spark, "quarantine_weather", out, mode)
+    path = out or run_dir(spark, "quarantine_weather")
     tagged = weather_ops.quarantine_weather(tables.weather_obs(spark, tables_dir))
     return _write_split(tagged, path, mode).select(*tagged.columns)
 
@@ -127,15 +117,14 @@ def store_sample_flag(store, fraction: float, seed: int):
 
 
 def mini_inputs_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.1,
-                       seed: int = 0, out: str | None = None,
-                       mode: str = "errorifexists") -> DataFrame:
+                       seed: int = 0, out: str | None = None) -> DataFrame:
     """Small consistent inputs: all sales of a random share of stores, with their key and weather.
 
     Writes ``sales``, ``store_station`` and ``weather`` folders under the
     output folder and returns the sampled sales rows (repeats kept,
     unchanged). Weather rows are those of the kept stores' stations.
     """
-    path, mode = _target(spark, "mini_inputs", out, mode)
+    path = out or run_dir(spark, "mini_inputs")
     sales = tables.unit_sales(spark, tables_dir)
     key = tables.store_station_map(spark, tables_dir)
     weather = tables.weather_obs(spark, tables_dir)

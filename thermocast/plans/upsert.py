@@ -1,21 +1,16 @@
-"""Merging the sales feed into a keyed table one load day at a time.
-
-A run compares the feed's row count per UTC load day with the counts in the
-commit log; a day with a different count, new or grown since its commit, is
-pending. All pending days are reduced to their latest row per (date, store,
-item) and written in one pass to a new folder of the target, split by load
-day. Then the days are committed one by one, in order: each commit adds one
-small file to ``<target>/_commits``, moved into place whole.
-
-Readers take only the load days of runs that the log names, so a day is
-visible all at once or not at all. The current row of a key is the one with
-the greatest ``loaded_at`` over the committed days, which is what merging
-them in order (insert new keys, replace with newer versions, ignore older
-ones) produces.
-
-A stop at any point loses nothing: days without a commit are written again by
-the next run. Replaying a feed that has not changed commits nothing. The feed
-is expected to grow only; what has been committed stays in the table.
+"""Merging the sales feed into a keyed table, load day by load day.
+
+A load day is the UTC day on which rows arrived. Each is reduced to its latest
+row per (date, store, item) and added to the table as a part of its own. The
+table's current row of a key is the one with the greatest ``loaded_at``, which is
+what merging the days in order (insert new keys, replace with newer
+versions, ignore older ones) produces.
+
+Every row of the table says how many feed rows it stands for. A day whose
+rows add up to what the feed holds of it is done; any other, new, grown or cut short
+by a stop, is added again by the next run. Having a row twice changes nothing,
+so a stop at any point loses nothing and a replay of the same feed adds
+nothing. The feed is expected to grow only.
 """
 
 from __future__ import annotations
@@ -25,61 +20,40 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermocast.operators.joins import broadcast_if_small
-from thermocast.operators.sales import latest_sales, utc_date
+from thermocast.operators.sales import SALES_KEY, latest_sales, utc_date
 from thermocast.session import run_dir
 from thermocast.sources import tables
-from thermocast.sources.commits import publish, published
-
-COMMITS = "_commits"
-COMMIT_SCHEMA = "load_day DATE, run STRING, n_rows BIGINT"
-BATCH_SCHEMA = f"{tables.SALES_SCHEMA}, run STRING, load_day DATE"
-MAX_BROADCAST_COMMITS = 1_000_000
 
-
-def commit_log(spark: SparkSession, target: str) -> DataFrame:
-    """One row per committed load day and run: ``load_day, run, n_rows`` of the feed."""
-    return published(spark, f"{target}/{COMMITS}", COMMIT_SCHEMA)
+TARGET_SCHEMA = f"{tables.SALES_SCHEMA}, feed_rows BIGINT, run STRING, load_day DATE"
 
 
 def pending_days(feed: DataFrame, target: str) -> list:
-    """``(load_day, n_rows)`` of the days to apply, in order; one short row per day."""
+    """The load days that ``target`` lacks or holds only in part, in order; one short row per day."""
     seen = feed.where(F.col("loaded_at").isNotNull()).groupBy(utc_date("loaded_at").alias("load_day")).agg(
-        F.count(F.lit(1)).alias("n_rows"))
-    done = commit_log(feed.sparkSession, target).select("load_day", "n_rows")
-    return seen.join(done, ["load_day", "n_rows"], "left_anti").orderBy("load_day").collect()
-
-
-def upsert_by_load_day(feed: DataFrame, target: str, max_commits: int | None = None) -> int:
-    """Apply the feed's pending load days to ``target``; returns the number of commits made.
-
-    ``max_commits`` stops early, as a scheduler's time budget would.
-    """
-    spark, base = feed.sparkSession, target.rstrip("/")
-    days = pending_days(feed, base)[:max_commits]
-    if not days:
-        return 0
-    run = str(uuid.uuid4())
-    rows = feed.withColumn("load_day", utc_date("loaded_at")).where(
-        F.col("load_day").isin([d["load_day"] for d in days]))
-    # rebalancing gives each day few files and splits a day that is too big for one task
-    latest_sales(rows, "load_day").hint("rebalance", "load_day").write.partitionBy(
-        "load_day").parquet(f"{base}/batches/run={run}")
-    for d in days:
-        publish(spark, f"{base}/{COMMITS}", f"{d['load_day']}-{run}",
-                {"load_day": str(d["load_day"]), "run": run, "n_rows": d["n_rows"]})
+        F.count("*").alias("feed_rows"))
+    done = tables.read_written(feed.sparkSession, target, TARGET_SCHEMA).groupBy("load_day", "run").agg(
+        F.sum("feed_rows").alias("feed_rows"))
+    return [r["load_day"] for r in
+            seen.join(done, ["load_day", "feed_rows"], "left_anti").orderBy("load_day").collect()]
+
+
+def upsert_by_load_day(feed: DataFrame, target: str, most_days: int | None = None) -> int:
+    """Add the feed's pending load days to ``target``, the first ``most_days`` of them; returns how many."""
+    days = pending_days(feed, target)[:most_days]
+    if days:
+        rows = feed.withColumn("load_day", utc_date("loaded_at")).where(F.col("load_day").isin(days))
+        latest = rows.groupBy("load_day", *SALES_KEY).agg(
+            F.max_by("units", "loaded_at").alias("units"), F.max("loaded_at").alias("loaded_at"),
+            F.count("*").alias("feed_rows"))
+        # rebalancing gives each day few files and splits a day that is too big for one task
+        latest.withColumn("run", F.lit(str(uuid.uuid4()))).hint("rebalance", "load_day").write.mode(
+            "append").partitionBy("load_day").parquet(target)
     return len(days)
 
 
 def read_upserted_sales(spark: SparkSession, target: str) -> DataFrame:
-    """Current keyed table: the latest-loaded row per (date, store, item) of committed days."""
-    base = target.rstrip("/")
-    log = commit_log(spark, base)
-    if log.isEmpty():
-        return spark.createDataFrame([], tables.SALES_SCHEMA)
-    batches = spark.read.schema(BATCH_SCHEMA).parquet(f"{base}/batches")
-    committed = broadcast_if_small(log.select("run", "load_day"), MAX_BROADCAST_COMMITS)
-    return latest_sales(batches.join(committed, ["run", "load_day"], "left_semi"))
+    """Current keyed table: the latest-loaded row per (date, store, item)."""
+    return latest_sales(tables.read_written(spark, target, TARGET_SCHEMA))
 
 
 def upsert_sales_daily(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

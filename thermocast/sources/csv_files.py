@@ -19,6 +19,9 @@ another layout fails on its field count instead of being reinterpreted.
 
 from __future__ import annotations
 
+import re
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -156,13 +159,25 @@ def prepared_sales(sales: DataFrame) -> DataFrame:
     )
 
 
-def write_prepared_sales(prepared: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write prepared sales as headerless six-integer CSV lines.
+def write_version(df: DataFrame, path: str) -> None:
+    """Write headerless CSV lines as the newest version of the output at ``path``.
 
-    ``mode`` is passed to the writer; pass ``"overwrite"`` to replace
-    earlier output at ``path``.
+    Readers take the newest version only, so it replaces what was written
+    before. Older versions stay on disk until their owner removes them.
     """
-    prepared.select(*PREPARED_SALES_COLUMNS).write.mode(mode).option("header", False).csv(path)
+    df.write.option("header", False).csv(f"{path.rstrip('/')}/version={time.time_ns()}")
+
+
+def newest_version(spark: SparkSession, path: str) -> str:
+    """The folder of the newest version at ``path``, or ``path`` itself if it holds plain files."""
+    names = spark.read.format("binaryFile").load(path).inputFiles()  # no file is opened
+    versions = [int(v) for name in names for v in re.findall(r"/version=(\d+)/[^/]*$", name)]
+    return f"{path.rstrip('/')}/version={max(versions)}" if versions else path
+
+
+def write_prepared_sales(prepared: DataFrame, path: str) -> None:
+    """Write prepared sales as headerless six-integer CSV lines, replacing earlier output."""
+    write_version(prepared.select(*PREPARED_SALES_COLUMNS), path)
 
 
 def read_prepared_sales(spark: SparkSession, path: str) -> DataFrame:
@@ -171,7 +186,7 @@ def read_prepared_sales(spark: SparkSession, path: str) -> DataFrame:
     A line with other than six fields, or parts that are not a calendar day,
     fail the job. Empty units read back as null.
     """
-    df = _strict_csv(spark, PREPARED_SALES_SCHEMA, header=False).csv(path)
+    df = _strict_csv(spark, PREPARED_SALES_SCHEMA, header=False).csv(newest_version(spark, path))
     df = _all_fields_checked(df, ["store_nbr", "yy", "month", "day", "item_nbr"])
     return df.select(
         _rebuilt_date().alias("date"),
@@ -181,11 +196,9 @@ def read_prepared_sales(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_prepared_weather(prepared: DataFrame, path: str, layout: str = "W7",
-                           mode: str = "errorifexists") -> None:
-    """Write prepared weather as headerless integer CSV lines in ``layout``."""
-    cols = WEATHER_LAYOUTS[layout]
-    prepared.select(*cols).write.mode(mode).option("header", False).csv(path)
+def write_prepared_weather(prepared: DataFrame, path: str, layout: str = "W7") -> None:
+    """Write prepared weather as headerless integer CSV lines in ``layout``, replacing earlier output."""
+    write_version(prepared.select(*WEATHER_LAYOUTS[layout]), path)
 
 
 def read_prepared_weather(spark: SparkSession, path: str, layout: str = "W7") -> DataFrame:
@@ -200,7 +213,7 @@ def read_prepared_weather(spark: SparkSession, path: str, layout: str = "W7") ->
     except KeyError as exc:
         raise ValueError(f"unknown prepared weather layout {layout!r}") from exc
     schema = ", ".join(f"{c} {'BIGINT' if c == 'store_nbr' else 'INT'}" for c in cols)
-    df = _strict_csv(spark, schema, header=False).csv(path)
+    df = _strict_csv(spark, schema, header=False).csv(newest_version(spark, path))
     df = _all_fields_checked(df, list(cols))
     rest = [_required(c) for c in cols if c not in ("station_nbr", "yy", "month", "day")]
     return df.select(_required("station_nbr"), _rebuilt_date().alias("date"), *rest)

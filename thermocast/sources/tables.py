@@ -7,6 +7,7 @@ order; Catalyst still prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Measurements of a raw weather row, in file order; all are text as sent.
@@ -55,6 +56,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What jobs have written to ``path`` so far; no rows before the first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def unit_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily units per store and item, as the feed delivered them."""
     return read_table(spark, tables_dir, "unit_sales")

@@ -28,11 +28,11 @@ from thermocast.operators.joins import (
     broadcast_if_small,
 )
 from thermocast.operators.observations import OBSERVATION_COLUMNS
-from thermocast.operators.sales import SALES_KEY, latest_sales
+from thermocast.operators.sales import latest_sales
 from thermocast.operators.scoring import cell_predictions
 from thermocast.operators.weather import usable_weather
-from thermocast.sources.tables import SALES_COLUMNS, WEATHER_COLUMNS
-from thermocast.streaming.sinks import changelog_writer, read_latest, run_available
+from thermocast.sources.tables import SALES_COLUMNS, SALES_SCHEMA, WEATHER_COLUMNS, read_written
+from thermocast.streaming.sinks import append_states, read_latest, run_available
 
 # --- appends -------------------------------------------------------------------
 
@@ -103,12 +103,12 @@ def read_table(spark: SparkSession, target: str) -> DataFrame:
 # --- running aggregates ----------------------------------------------------------
 
 
-def _run_changelog(agg: DataFrame, target: str, checkpoint: str) -> None:
-    run_available(agg.writeStream.outputMode("update").foreachBatch(changelog_writer(target)),
+def _run_states(agg: DataFrame, target: str, checkpoint: str) -> None:
+    run_available(agg.writeStream.outputMode("update").foreachBatch(append_states(target)),
                   checkpoint)
 
 
-ZERO_SALES_COLUMNS = ["n_rows", "n_zero", "n_null"]
+ZERO_SALES_SCHEMA = "n_rows BIGINT, n_zero BIGINT, n_null BIGINT"
 
 
 def run_zero_sales_count(stream: DataFrame, target: str, checkpoint: str) -> None:
@@ -118,14 +118,14 @@ def run_zero_sales_count(stream: DataFrame, target: str, checkpoint: str) -> Non
         F.count_if(F.col("units") == 0).cast("bigint").alias("n_zero"),
         F.count_if(F.col("units").isNull()).cast("bigint").alias("n_null"),
     )
-    _run_changelog(agg, target, checkpoint)
+    _run_states(agg, target, checkpoint)
 
 
 def read_zero_sales_count(spark: SparkSession, target: str) -> DataFrame:
-    return read_latest(spark, target, [], ZERO_SALES_COLUMNS)
+    return read_latest(spark, target, [], ZERO_SALES_SCHEMA)
 
 
-DAILY_STORE_UNITS_COLUMNS = ["store_nbr", "date", "n_rows", "total_units"]
+DAILY_STORE_UNITS_SCHEMA = "store_nbr BIGINT, date DATE, n_rows BIGINT, total_units BIGINT"
 
 
 def run_daily_store_units(stream: DataFrame, target: str, checkpoint: str) -> None:
@@ -134,14 +134,14 @@ def run_daily_store_units(stream: DataFrame, target: str, checkpoint: str) -> No
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
         F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("total_units"),
     )
-    _run_changelog(agg, target, checkpoint)
+    _run_states(agg, target, checkpoint)
 
 
 def read_daily_store_units(spark: SparkSession, target: str) -> DataFrame:
-    return read_latest(spark, target, ["store_nbr", "date"], DAILY_STORE_UNITS_COLUMNS)
+    return read_latest(spark, target, ["store_nbr", "date"], DAILY_STORE_UNITS_SCHEMA)
 
 
-STATION_MISSING_COLUMNS = ["station_nbr", "n_rows", "n_missing", "share"]
+STATION_MISSING_SCHEMA = "station_nbr INT, n_rows BIGINT, n_missing BIGINT, share DOUBLE"
 
 
 def run_station_missing_share(stream: DataFrame, target: str, checkpoint: str) -> None:
@@ -150,14 +150,14 @@ def run_station_missing_share(stream: DataFrame, target: str, checkpoint: str) -
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
         F.count_if(is_missing_text("tavg")).cast("bigint").alias("n_missing"),
     ).withColumn("share", (F.col("n_missing") / F.col("n_rows")).cast("double"))
-    _run_changelog(agg, target, checkpoint)
+    _run_states(agg, target, checkpoint)
 
 
 def read_station_missing_share(spark: SparkSession, target: str) -> DataFrame:
-    return read_latest(spark, target, ["station_nbr"], STATION_MISSING_COLUMNS)
+    return read_latest(spark, target, ["station_nbr"], STATION_MISSING_SCHEMA)
 
 
-HOURLY_ARRIVAL_COLUMNS = ["window_start", "n_rows", "n_late", "n_stores"]
+HOURLY_ARRIVAL_SCHEMA = "window_start TIMESTAMP, n_rows BIGINT, n_late BIGINT, n_stores BIGINT"
 
 
 def run_hourly_arrivals(stream: DataFrame, target: str, checkpoint: str,
@@ -178,14 +178,14 @@ def run_hourly_arrivals(stream: DataFrame, target: str, checkpoint: str,
                 F.collect_set("store_nbr").alias("stores"))
            .select(F.col("w.start").alias("window_start"), "n_rows", "n_late",
                    F.size("stores").cast("bigint").alias("n_stores")))
-    _run_changelog(agg, target, checkpoint)
+    _run_states(agg, target, checkpoint)
 
 
 def read_hourly_arrivals(spark: SparkSession, target: str) -> DataFrame:
-    return read_latest(spark, target, ["window_start"], HOURLY_ARRIVAL_COLUMNS)
+    return read_latest(spark, target, ["window_start"], HOURLY_ARRIVAL_SCHEMA)
 
 
-FORECAST_ERROR_COLUMNS = ["n_obs", "n_scored", "mae", "rmse", "rmsle"]
+FORECAST_ERROR_SCHEMA = "n_obs BIGINT, n_scored BIGINT, mae DOUBLE, rmse DOUBLE, rmsle DOUBLE"
 
 
 def run_forecast_errors(stream: DataFrame, store_station: DataFrame, weather_raw: DataFrame,
@@ -217,14 +217,14 @@ def run_forecast_errors(stream: DataFrame, store_station: DataFrame, weather_raw
         F.sqrt(F.col("s_log") / F.col("n_scored")).alias("rmsle"),
     )
     try:
-        _run_changelog(agg, target, checkpoint)
+        _run_states(agg, target, checkpoint)
     finally:
         key.unpersist()
         days.unpersist()
 
 
 def read_forecast_errors(spark: SparkSession, target: str) -> DataFrame:
-    return read_latest(spark, target, [], FORECAST_ERROR_COLUMNS)
+    return read_latest(spark, target, [], FORECAST_ERROR_SCHEMA)
 
 
 # --- keyed upsert ------------------------------------------------------------------
@@ -232,15 +232,13 @@ def read_forecast_errors(spark: SparkSession, target: str) -> DataFrame:
 def run_latest_sales_upsert(stream: DataFrame, target: str, checkpoint: str) -> None:
     """Keep a keyed sales table current: newer loads replace older versions of a key.
 
-    Each micro-batch is reduced to its latest row per key and committed as
-    one folder of the target; the table's current row of a key is the one
-    with the greatest ``loaded_at`` over all committed batches, which is
-    exactly insert-if-new / replace-if-newer / ignore-otherwise.
+    Each micro-batch joins the table as a whole, once. The table's current row of
+    a key is the one with the greatest ``loaded_at`` in it, which is exactly
+    insert-if-new / replace-if-newer / ignore-otherwise.
     """
-    run_available(stream.writeStream.outputMode("append")
-                  .foreachBatch(changelog_writer(target, latest_sales)), checkpoint)
+    run_append(stream, target, checkpoint, SALES_COLUMNS)
 
 
 def read_latest_sales(spark: SparkSession, target: str) -> DataFrame:
-    return read_latest(spark, target, list(SALES_KEY), list(SALES_COLUMNS), order_col="loaded_at")
+    return latest_sales(read_written(spark, target, SALES_SCHEMA))
 

@@ -1,56 +1,42 @@
-"""Exactly-once sinks for streaming results.
+"""Sinks for streaming results that a restart neither loses nor repeats.
 
 Appends go to the Parquet file sink, whose metadata log commits each
 micro-batch's files once; batch readers of the folder see only committed
 files.
 
-Running aggregates are emitted in update mode and written by
-``foreachBatch`` into a new folder for every attempt at a micro-batch, which
-a commit log names once it is complete. Readers take only named folders, so
-they see a micro-batch whole or not at all. One that is replayed after a
-failure has the same id and rows, and only its first complete attempt counts.
-Each emitted row is the full current value of its key, so the current state
-of the table is, per key, the row of the highest batch id (``read_latest``).
+Running aggregates are emitted in update mode and appended by ``foreachBatch``
+with the number of their micro-batch. Each emitted row is the full current
+value of its key, so the current state is, per key, the row of the highest
+number (``read_latest``). A micro-batch that is replayed after a failure has the
+same number and rows, and having them twice changes nothing.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from thermocast.sources.commits import publish, published
-
-COMMITS = "_commits"
-COMMIT_SCHEMA = "batch_id BIGINT, attempt STRING"
+from thermocast.sources.tables import read_written
 
 
-def changelog_writer(target: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function adding each micro-batch to the changelog ``target``."""
-    base = target.rstrip("/")
+def append_states(target: str):
+    """A ``foreachBatch`` function that adds each micro-batch's rows to ``target``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform is not None else batch
-        attempt = str(uuid.uuid4())
-        out.write.parquet(f"{base}/batches/batch_id={batch_id}/attempt={attempt}")
-        publish(batch.sparkSession, f"{base}/{COMMITS}", str(batch_id),
-                {"batch_id": batch_id, "attempt": attempt})
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(target)
 
     return write
 
 
-def read_latest(spark: SparkSession, target: str, keys: list[str], columns: list[str],
-                order_col: str = "batch_id") -> DataFrame:
-    """Current state of a changelog folder: per key, the row with the greatest ``order_col``."""
-    base = target.rstrip("/")
-    done = published(spark, f"{base}/{COMMITS}", COMMIT_SCHEMA)
-    log = spark.read.parquet(f"{base}/batches").join(done, ["batch_id", "attempt"], "left_semi")
-    values = [c for c in columns if c not in keys]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(order_col)).alias("_v"))
-    return latest.select(*[F.col(c) if c in keys else F.col(f"_v.{c}").alias(c) for c in columns])
+def read_latest(spark: SparkSession, target: str, keys: list[str], schema: str) -> DataFrame:
+    """Current state in ``target``: per key, the row of the latest micro-batch; none before the first."""
+    states = read_written(spark, target, f"{schema}, batch_id BIGINT")
+    columns = [c for c in states.columns if c != "batch_id"]
+    latest = states.groupBy(*keys).agg(
+        F.max_by(F.struct(*[c for c in columns if c not in keys]), F.col("batch_id")).alias("_v"))
+    found = latest.select(*[F.col(c) if c in keys else F.col(f"_v.{c}").alias(c) for c in columns])
+    return found if keys else found.where(F.col("_v").isNotNull())
 
 
 def run_available(query_builder, checkpoint: str, query_name: str | None = None) -> StreamingQuery:
