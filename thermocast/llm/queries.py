@@ -18,7 +18,7 @@ from thermocast.llm.secret_scan import KINDS, listed, secret_spans
 from thermocast.llm.sharding import shard_by_bytes, stored_size
 from thermocast.llm.token_alignment import align_tokens, count_pairs, link_summary
 from thermocast.llm.toxicity import fit, score_toxicity
-from thermocast.llm.url_filter import PAGE_PATTERNS, address_rule, filter_urls, pattern_rule
+from thermocast.llm.url_filter import PAGE_PATTERNS, address_rules, filter_urls, pattern_rules
 from thermocast.llm.warc import captures, read_records, resolve_revisits, write_archives
 from thermocast.llm.whitening import whiten
 from thermocast.session import run_dir
@@ -50,15 +50,18 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words a mix of all sources takes of each document, repeats counted, and its source's target."""
+    """What a mix of all sources takes of each document: words, repeats counted, and the output shards they go to."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "source", "text")
     return mix_draws(docs).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.size("draws")).alias("taken"))
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.size("draws")).alias("taken"),
+        F.col("draws").alias("shards"))
 
 
 def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether site rules and page patterns keep each page, from its url alone."""
-    rules = [address_rule(*r) for r in SITE_RULES] + [pattern_rule(*r) for r in PAGE_PATTERNS]
+    sites = spark.createDataFrame(SITE_RULES, "verdict string, host string, path string")
+    patterns = spark.createDataFrame(PAGE_PATTERNS, "verdict string, pattern string, words array<string>")
+    rules = address_rules(sites).unionByName(pattern_rules(patterns))
     pages = table(spark, tables_dir, "pages").select("page_id", "url")
     return filter_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
 

@@ -1,12 +1,15 @@
 """Find long passages that stand word for word in several documents.
 
-A passage repeats where each of its windows of the least length does, so the
-windows are hashed and those that several documents hold are joined up again.
-Any two copies meet by the hash of a window, whatever other documents share.
-
-Most windows are never compared. Each is filed under its place: the few words
-in it with the smallest hash. The choice depends on the words alone, so copies
-are filed alike, and only places that several documents hold are read on.
+This is a sparse suffix array. Places are chosen by content: of every few words
+in a row those with the smallest hash, so copies of a passage choose the same
+places. Only places that several documents hold are read on, and every
+suffix that begins shortly before one is retained.
+
+The suffixes are sorted across the cluster, and each is compared with its
+neighbours. Their order is that of a hash of their first words, as many as a passage has at
+least: suffixes that share so many stand side by side, whatever other documents
+hold only a part of them. A match is then extended left and right for as long
+as the suffixes beside it in the document match too.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermocast.llm.columns import kept
+from thermocast.llm.columns import kept, stored
 from thermocast.llm.word_hashes import hash_runs, hash_words, mix, runs
 from thermocast.operators.joins import broadcast_if_small
 
@@ -58,12 +61,45 @@ def places(texts: pa.Array, least: int) -> Iterator[tuple[int, np.ndarray, np.nd
             yield start + int(i), at, place[at], own
 
 
+def matching_suffixes(suffixes: DataFrame) -> DataFrame:
+    """(doc, start) of the suffixes (doc, start, window) that agree with another document's on their first words.
+
+    They are sorted by window and document, in ranges of equal size, so a
+    window that very many documents hold is spread over many tasks. Suffixes at
+    the edge of a batch may have neighbours elsewhere; these few are settled together.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            window, doc, start = (c.to_numpy() for c in batch.columns)
+            first = np.flatnonzero(np.append(True, window[1:] != window[:-1]))
+            last = np.append(first[1:], len(window)) - 1
+            several = doc[first] != doc[last]
+            edge = np.zeros(len(first), bool)
+            edge[[0, -1]] = True
+            size = last - first + 1
+            used = np.repeat(several | edge, size)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(doc[used]), pa.array(start[used]), pa.array(np.repeat(several, size)[used]),
+                pa.array(window[used], mask=~np.repeat(edge, size)[used])], ["doc", "start", "matched", "edge"])
+
+    ordered = suffixes.select("window", "doc", "start").repartitionByRange("window", "doc").sortWithinPartitions(
+        "window", "doc")
+    found = stored(ordered.mapInArrow(compare, "doc long, start int, matched boolean, edge long"), "suffixes")
+    edges = found.where("edge is not null").groupBy("edge").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
+    settled = found.where("not matched").join(edges.where("low < high"), "edge", "left_semi")
+    return found.where("matched").select("doc", "start").unionAll(settled.select("doc", "start"))
+
+
 def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id", least: int = 51) -> DataFrame:
     """(key, start_word, end_word) of every passage that another document holds too.
 
     Passages have ``least`` words or more and don't overlap; the end is
-    exclusive. ASCII letters match in either case. Texts that are null or shorter have none. Rows with one key count as
-    one document; rows with a null key are left out.
+    exclusive. ASCII letters match in either case. Texts that are null or shorter
+    have none. Keys are whole numbers; rows with one key count as one document,
+    and rows with a null key are left out.
     """
     if least < CHOOSER + WINDOW:
         raise ValueError(f"passages of under {CHOOSER + WINDOW} words may hold no chosen place")
@@ -104,7 +140,7 @@ def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id",
                  .select("doc", "at", "windows"))
     windows = filed.select("doc", "at", F.posexplode("windows").alias("nth", "window")).select(
         "doc", (F.col("at") + F.col("nth")).alias("start"), "window")
-    starts = windows.join(in_several(windows, "window"), "window", "left_semi").select("doc", "start")
+    starts = matching_suffixes(windows)
 
     # a passage ends where the next repeated window begins beyond the last one's end
     order = Window.partitionBy("doc").orderBy("start")

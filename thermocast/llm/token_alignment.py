@@ -29,8 +29,7 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermocast.llm.columns import fresh, without
-from thermocast.session import run_dir
+from thermocast.llm.columns import fresh, stored, without
 
 #: How the byte-level vocabulary splits a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -265,7 +264,7 @@ def _align_long(docs: DataFrame, files: tuple[bytes, bytes]) -> DataFrame:
         return pa.Table.from_batches([_to_batch(key[0].as_py(), key[1].as_py(), total)])
 
     parts = docs.mapInArrow(cut, "row long, piece long, a string, a_from long, b string, b_from long")
-    found = _stored(parts.repartition("row", "piece").mapInArrow(encode, FRAGMENT_SQL), "fragments")
+    found = stored(parts.repartition("row", "piece").mapInArrow(encode, FRAGMENT_SQL), "fragments")
     sound = found.groupBy("row").agg(F.min("a_from").alias("least"), F.max("piece").alias("most")).where("least >= 0")
     most = sound.agg(F.max("most")).first()[0] or 0
     found = found.join(sound.select("row"), "row", "left_semi")
@@ -278,13 +277,6 @@ def _align_long(docs: DataFrame, files: tuple[bytes, bytes]) -> DataFrame:
     return found.select("row", F.concat(head, "groups").alias("tokens"))
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the cluster's shared folder."""
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def align_tokens(docs: DataFrame, byte_bpe: str, piece_bpe: str, text: str = "text") -> DataFrame:
     """``docs`` with ``tokens`` in place of the text: the ids of both tokenizers in group order.
 
@@ -315,10 +307,10 @@ def align_tokens(docs: DataFrame, byte_bpe: str, piece_bpe: str, text: str = "te
     short = rows.where(~long_ones)
     kind = short.select("rest").schema["rest"].dataType.simpleString()
     short = short.select("rest", "text").mapInArrow(align, f"rest {kind}, tokens array<int>")
-    many = _stored(rows.where(long_ones), "long-texts")  # row numbers must not change between uses
+    many = stored(rows.where(long_ones), "long-texts")  # row numbers must not change between uses
     many = many.join(_align_long(many.select("row", "text"), files), "row", "left").select(
         "rest", F.coalesce("tokens", F.array().cast("array<int>")).alias("tokens"))
-    found = _stored(short.unionByName(many), "tokens")
+    found = stored(short.unionByName(many), "tokens")
     return found.select(*[F.col("rest").getField(c).alias(c) for c in docs.columns if c != text], "tokens")
 
 
@@ -401,7 +393,7 @@ def count_pairs(aligned: DataFrame) -> DataFrame:
     counts = aligned.select("tokens").mapInArrow(count, "pair long, n long")
     counts = counts.groupBy("pair").agg(F.sum("n").alias("documents"))
     most = F.max("documents").over(Window.partitionBy(F.shiftright("pair", ID_BITS)))  # as many rows as B has ids
-    return _stored(counts.select("pair", "documents", (F.col("documents") == most).alias("best")), "pairs")
+    return stored(counts.select("pair", "documents", (F.col("documents") == most).alias("best")), "pairs")
 
 
 def _common_pairs(pairs: DataFrame) -> tuple[DataFrame, int]:
@@ -472,7 +464,7 @@ def link_summary(aligned: DataFrame, pairs: DataFrame) -> DataFrame:
                 [inner, "row", *figures, "groups_sha256", "pairs", "times"])
 
     kind = rest.schema[inner].dataType.simpleString()
-    found = _stored(rest.mapInArrow(sum_up, f"{inner} {kind}, row long, {', '.join(f'{c} long' for c in figures)}, "
+    found = stored(rest.mapInArrow(sum_up, f"{inner} {kind}, row long, {', '.join(f'{c} long' for c in figures)}, "
                                             "groups_sha256 string, pairs array<long>, times array<long>"), "links")
     others = found.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("link")).select(
         "row", "link.pairs", "link.times").join(pairs.withColumnRenamed("pair", "pairs").where(

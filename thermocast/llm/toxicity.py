@@ -38,13 +38,18 @@ class Bags:
     texts: np.ndarray
 
 
+def is_gap(codes: np.ndarray) -> np.ndarray:
+    """Which code points of lower-cased text are neither letters nor digits."""
+    return (codes < 48) | ((codes > 57) & (codes < 97)) | ((codes > 122) & (codes < 192)) | (
+        (codes >= 0x2000) & (codes < 0x2070))
+
+
 def bags_of(texts: list[str]) -> Bags:
     """The n-grams of every passage of every text; texts without letters or digits have none."""
     lowered = [f" {t.lower()} " for t in texts]
     codes = np.frombuffer("".join(lowered).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     text_of = np.repeat(np.arange(len(texts)), [len(t) for t in lowered])
-    gap = (codes < 48) | ((codes > 57) & (codes < 97)) | ((codes > 122) & (codes < 192)) | (
-        (codes >= 0x2000) & (codes < 0x2070))
+    gap = is_gap(codes)
     codes[gap] = 1  # the border of a word counts as a character of its first and last n-grams
     begins = ~gap
     begins[1:] &= gap[:-1]
@@ -69,16 +74,31 @@ def bags_of(texts: list[str]) -> Bags:
     return Bags(np.concatenate(buckets)[order], starts, text_of_passage[owner[starts] - 1])
 
 
-def chunks(texts: list[str]) -> Iterator[tuple[int, int]]:
-    """Runs of texts that together hold about ``CHUNK_CHARS`` characters."""
-    start = size = 0
-    for i, t in enumerate(texts):
-        size += len(t)
-        if size >= CHUNK_CHARS:
-            yield start, i + 1
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield start, len(texts)
+def parts(text: str) -> Iterator[str]:
+    """A long text in runs of about ``CHUNK_CHARS`` characters, cut where a passage begins."""
+    text, start = text.lower(), 0
+    while len(text) - start > CHUNK_CHARS:
+        gap = is_gap(np.frombuffer(text[start: start + CHUNK_CHARS].encode("utf-32-le", "surrogatepass"), np.uint32))
+        begins = np.flatnonzero(~gap & np.append(True, gap[:-1]))[::PASSAGE_WORDS]
+        end = start + (int(begins[-1]) if len(begins) > 1 else CHUNK_CHARS)
+        yield text[start:end]
+        start = end
+    yield text[start:]
+
+
+def chunks(texts: list[str]) -> Iterator[tuple[np.ndarray, list[str]]]:
+    """Texts and parts of long ones that together hold about ``CHUNK_CHARS`` characters, and whose they are."""
+    owners, held, size = [], [], 0
+    for i, text in enumerate(texts):
+        for part in parts(text) if len(text) > CHUNK_CHARS else [text]:
+            owners.append(i)
+            held.append(part)
+            size += len(part)
+            if size >= CHUNK_CHARS:
+                yield np.array(owners), held
+                owners, held, size = [], [], 0
+    if held:
+        yield np.array(owners), held
 
 
 @dataclass
@@ -91,12 +111,12 @@ class Model:
     def score(self, texts: list[str]) -> np.ndarray:
         """Probability that each text is toxic; a text without words has only the bias."""
         worst = np.full(len(texts), -np.inf)
-        for start, end in chunks(texts):
-            bags = bags_of(texts[start:end])
+        for owners, held in chunks(texts):
+            bags = bags_of(held)
             if len(bags.starts):
                 sizes = np.diff(bags.starts, append=len(bags.buckets))
                 means = np.add.reduceat(self.pull[bags.buckets], bags.starts) / sizes
-                np.maximum.at(worst, start + bags.texts, means)
+                np.maximum.at(worst, owners[bags.texts], means)
         logits = np.where(np.isfinite(worst), worst, 0.0) + self.bias
         return 1 / (1 + np.exp(-np.clip(logits, -50, 50)))
 
@@ -110,12 +130,12 @@ def train(texts: list[str], toxic: np.ndarray, weights: np.ndarray, dims: int =
     """
     if len(set(toxic.tolist())) < 2:  # nothing to tell apart
         return Model(np.zeros(BUCKETS, np.float32), 20.0 if len(toxic) and toxic[0] else -20.0)
-    parts = [(start, bags_of(texts[start:end])) for start, end in chunks(texts)]
-    offsets = np.cumsum([0, *[len(b.buckets) for _, b in parts]])
-    buckets = np.concatenate([b.buckets for _, b in parts])
-    starts = np.concatenate([b.starts + o for (_, b), o in zip(parts, offsets, strict=False)])
-    owner = np.concatenate([b.texts + s for s, b in parts])
-    del parts
+    bags = [(owners, bags_of(held)) for owners, held in chunks(texts)]
+    offsets = np.cumsum([0, *[len(b.buckets) for _, b in bags]])
+    buckets = np.concatenate([b.buckets for _, b in bags])
+    starts = np.concatenate([b.starts + o for (_, b), o in zip(bags, offsets, strict=False)])
+    owner = np.concatenate([owners[b.texts] for owners, b in bags])
+    del bags
     sizes = np.diff(starts, append=len(buckets))
     # passages are worked on in runs, so that no array but the n-grams themselves grows with the sample
     cuts = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(buckets), RUN_NGRAMS)), len(starts)))
@@ -154,9 +174,10 @@ def train(texts: list[str], toxic: np.ndarray, weights: np.ndarray, dims: int =
 
 
 def fit(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "toxic",
-        most_texts: int = 2000) -> Model:
+        most_texts: int = 2000, most_chars: int = 100_000) -> Model:
     """Train on at most ``most_texts`` labelled texts, half of each label where there are enough.
 
+    Texts of more than ``most_chars`` characters are not learned from, which bounds the sample's size.
     They are drawn by a hash of their key, and weighted so that toxic texts
     count as often as among all labels. Null labels, keys and texts are passed over.
     """
@@ -165,7 +186,7 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_
     totals = {r["y"]: r["n"] for r in known.groupBy("y").agg(F.count("*").alias("n")).collect()}
     drawn = [known.where(F.col("y") == y).orderBy(F.xxhash64(key), key).limit(most_texts // 2) for y in (0, 1)]
     rows = (
-        docs.where(F.col(text).isNotNull()).select(key, F.col(text).alias("t"))
+        docs.where(F.length(text) <= most_chars).select(key, F.col(text).alias("t"))
         .join(F.broadcast(drawn[0].unionAll(drawn[1])), key)  # at most most_texts rows
         .groupBy(key).agg(F.min("t").alias("t"), F.min("y").alias("y")).orderBy(key).collect())
     y = np.array([r["y"] for r in rows], int)

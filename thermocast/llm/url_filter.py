@@ -8,8 +8,6 @@ are tried on every url.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,16 +15,26 @@ from thermocast.llm.columns import fresh, without
 from thermocast.operators.joins import broadcast_if_small
 
 MAX_BROADCAST_RULES = 200_000
-RULE_FIELDS = "rule string, verdict string, pattern string, words array<string>, rank int"
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 # Pages without text worth keeping: (verdict, pattern on host and path, words that every fitting url holds).
 PAGE_PATTERNS = (
+    # mirrors of pages for phones, and machines that serve no pages
+    ("block", r"^m\.", ("m",)),
+    ("block", r"^amp\.", ("amp",)),
+    ("block", r"^ads?[0-9]*\.", ()),
+    ("block", r"^(cdn|static|img)[0-9]*\.", ()),
+    # forms, baskets and accounts
     ("block", r"/wp-admin(/|$)", ("wp", "admin")),
     ("block", r"/(cart|checkout)/basket", ("basket",)),
-    ("block", r"^ads?[0-9]*\.", ()),
+    ("block", r"/(login|signin|register)([/.]|$)", ()),
+    # lists that repeat other pages
+    ("block", r"/feed/?$", ("feed",)),
+    ("block", r"/tag/[^/]*/?$", ("tag",)),
+    ("block", r"/calendar/[0-9]{4}[/-]", ("calendar",)),
+    ("block", r"/print([/.]|$)", ("print",)),
 )
 
 
@@ -40,16 +48,19 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, _ADDRESS, 2), F.lit(""))
 
 
-def address_rule(verdict: str, host: str, path: str) -> tuple:
-    """A rule for a host with its subdomains and every path that starts with ``path``."""
+def address_rules(sites: DataFrame) -> DataFrame:
+    """Rules from ``sites`` (verdict, host, path), each for a host with its subdomains and all paths that start alike."""
+    address = F.concat("host", "path")
+    literal = F.concat(F.lit(r"\Q"), F.replace(address, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
     # the last word of a path may go on in the url, so it can't be looked up unless something ends it
-    words = re.findall(r"[A-Za-z0-9]+(?![A-Za-z0-9]|$)", f"{host}{path}")
-    return (f"{host}{path}", verdict, rf"^([^/]*\.)?{re.escape(host + path)}", words, len(host + path))
+    words = F.regexp_extract_all(address, F.lit("([A-Za-z0-9]+)(?![A-Za-z0-9]|$)"), F.lit(1))
+    return sites.select(address.alias("rule"), "verdict", F.concat(F.lit(r"^([^/]*\.)?"), literal).alias("pattern"),
+                        words.alias("words"), F.length(address).alias("rank"))
 
 
-def pattern_rule(verdict: str, pattern: str, words: tuple[str, ...]) -> tuple:
-    """A free pattern; it yields to every address rule and names no rule in the result."""
-    return (None, verdict, pattern, list(words), 0)
+def pattern_rules(patterns: DataFrame) -> DataFrame:
+    """Rules from free ``patterns`` (verdict, pattern, words); they yield to address rules and have no name."""
+    return patterns.select(F.lit(None).cast("string").alias("rule"), "verdict", "pattern", "words", F.lit(0).alias("rank"))
 
 
 def words_of(address: Column) -> Column:
@@ -57,22 +68,22 @@ def words_of(address: Column) -> Column:
     return F.array_distinct(F.concat(F.split(address, "[^A-Za-z0-9]+"), F.array(F.lit(""))))
 
 
-def filter_urls(pages: DataFrame, rules: list[tuple], url: str = "url", default: str = "allow") -> DataFrame:
+def filter_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: str = "allow") -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict``.
 
+    ``rules`` come from ``address_rules`` and ``pattern_rules``, any number of them.
     Of the rules that fit, the longest address rule decides; with none, a
     pattern that blocks wins over one that allows; with none, ``default``.
     Null urls and urls without ``://`` have an empty host and path. Repeated
     urls are judged once. Columns of these names in ``pages`` are replaced.
     """
-    spark = pages.sparkSession
     pages = without(pages, "host", "path", "rule", "verdict")
     address, best = fresh(pages, "address", "best")
     located = pages.withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url))})
     located = located.withColumn(address, F.concat("host", "path"))
     held = located.select(address).distinct().select(address, F.explode(words_of(F.col(address))).alias("word"))
 
-    rules_table = spark.createDataFrame(rules, RULE_FIELDS).withColumn("id", F.monotonically_increasing_id())
+    rules_table = rules.withColumn("id", F.xxhash64("rule", "verdict", "pattern")).dropDuplicates(["id"])
     literals = rules_table.select("id", F.explode_outer("words").alias("word")).fillna("", ["word"])
     seen = held.join(broadcast_if_small(literals.select("word").distinct(), MAX_BROADCAST_RULES), "word")
     seen = seen.groupBy("word").agg(F.count("*").alias("urls"))

@@ -68,9 +68,11 @@ def _rayleigh(matrix: np.ndarray, start: float, found: np.ndarray, seed: int) ->
     def solved(shift: float, v: np.ndarray) -> np.ndarray:
         shifted = matrix - shift * np.eye(len(matrix))
         try:
-            return np.linalg.solve(shifted, v)
+            w = np.linalg.solve(shifted, v)
         except np.linalg.LinAlgError:  # the shift is an eigenvalue to the last bit
-            return np.linalg.solve(shifted + np.eye(len(matrix)) * np.abs(matrix).max() * 1e-15, v)
+            w = np.linalg.solve(shifted + np.eye(len(matrix)) * np.abs(matrix).max() * 1e-15, v)
+        largest = np.abs(w).max()
+        return w / largest if np.isfinite(largest) else v
 
     v = clean(np.random.default_rng(seed).normal(size=len(matrix)))
     for _ in range(3):

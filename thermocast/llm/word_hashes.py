@@ -41,7 +41,19 @@ def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     """Word hashes in A-Z lower case, where each text's words begin, and each word's first byte.
 
     A word is a run of bytes other than ASCII white space; it never crosses texts.
+    A single long text is read in pieces, so that only its words take memory.
     """
+    if len(offsets) == 2 and len(data) > 2 * RUN_BYTES:
+        words, firsts, start = [], [], 0
+        while start < len(data):
+            ahead = _SPACE[data[start + RUN_BYTES: start + 2 * RUN_BYTES]]
+            end = start + RUN_BYTES + int(ahead.argmax()) if ahead.any() else len(data)
+            part, _, first = hash_words(data[start:end], np.array([0, end - start, end - start]))
+            words.append(part)
+            firsts.append(first + start)
+            start = end
+        first = np.concatenate(firsts)
+        return np.concatenate(words), np.array([0, len(first)]), first
     inside = ~_SPACE[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
