@@ -6,7 +6,7 @@ import datetime
 import math
 import os
 
-TABLES = ("unit_sales", "weather_obs", "store_station_map", "cell_forecasts",
+TABLES = ("unit_sales", "weather_obs", "store_station_map", "cell_forecasts", "store_sites", "station_sites",
           "lineitem", "orders", "supplier", "nation")
 
 

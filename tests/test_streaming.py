@@ -185,3 +185,25 @@ def test_forecast_errors_of_a_stream(spark, scratch_dir):
     logs = [math.log(4 / 6), math.log(4 / 2)]
     assert_same_rows(jobs.read_forecast_errors(spark, t).collect(),
                      [(3, 2, 2.0, 2.0, math.sqrt(sum(x * x for x in logs) / 2))])
+
+
+def test_overdue_reports(spark, scratch_dir, feed_df):
+    target = _run_twice(spark, feed_df, scratch_dir, jobs.run_report_arrivals)
+    got = jobs.read_overdue_reports(spark, target).collect()
+    arrived = {}
+    for d, store, _, _, t in _feed_rows():
+        arrived[store, d] = min(t, arrived.get((store, d), t))
+    late = [(s, d, t) for (s, d), t in arrived.items()
+            if t > datetime.datetime.combine(d, datetime.time()) + datetime.timedelta(days=2)]
+    assert_same_rows(got, late)
+
+
+def test_reports_that_never_come(spark, scratch_dir):
+    at = datetime.datetime
+    rows = [(datetime.date(2012, 1, 1), 1, 1, None, at(2012, 1, 3)),             # exactly when it is due
+            (datetime.date(2012, 1, 3), 1, 1, 5, at(2012, 1, 5, 0, 0, 0, 1)),    # just late
+            (datetime.date(2012, 1, 3), 1, 2, 5, at(2012, 1, 20)), (datetime.date(2012, 1, 9), 2, 1, 0, at(2012, 1, 10))]
+    feed = spark.createDataFrame(rows, "date DATE, store_nbr BIGINT, item_nbr INT, units INT, loaded_at TIMESTAMP")
+    target = _run_twice(spark, feed, scratch_dir, jobs.run_report_arrivals)
+    assert_same_rows(jobs.read_overdue_reports(spark, target).collect(), [
+        (1, datetime.date(2012, 1, 2), None), (1, datetime.date(2012, 1, 3), rows[1][4])])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from thermocast.functions.encoding import context_id
 from thermocast.functions.split import is_test_bucket
 from thermocast.operators import observations as obs_ops
-from thermocast.operators import history, profiles, sales as sales_ops, scoring, stocking, storms
+from thermocast.operators import demand, history, profiles, sales as sales_ops, scoring, sites, stocking, storms
 from thermocast.operators import weather as weather_ops
 from thermocast.plans import forecasts, linear_model
 from thermocast.plans.inputs import Inputs, load_observations
@@ -422,3 +422,31 @@ def stocking_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units short and left with stock levels set by temperature, and with flat ones."""
     i = Inputs.load(spark, tables_dir)
     return stocking.stocking_backtest(i.sales, i.store_station, i.weather)
+
+
+def find_stockouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of days without a sale that are too unlikely for low demand."""
+    i = Inputs.load(spark, tables_dir)
+    return demand.find_stockouts(i.sales, i.store_station, i.weather)
+
+
+def weather_adjusted_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each store's monthly growth over a year, with and without what the weather explains."""
+    i = Inputs.load(spark, tables_dir)
+    return demand.weather_adjusted_growth(i.sales, i.store_station, i.weather)
+
+
+def forecast_new_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What new stores sold in their first four weeks, beside the forecast from other stores."""
+    i = Inputs.load(spark, tables_dir)
+    return demand.forecast_new_stores(i.sales, i.store_station, i.weather)
+
+
+# --- positions of stores and stations ------------------------------------------
+
+
+def nearest_reporting_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each store's daily temperature from the nearest station that reported one."""
+    return sites.nearest_reporting_temperature(
+        tables.weather_obs(spark, tables_dir), tables.store_sites(spark, tables_dir),
+        tables.station_sites(spark, tables_dir))

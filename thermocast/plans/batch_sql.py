@@ -562,3 +562,80 @@ SELECT item_nbr, count(*), count(t),
        coalesce(sum(greatest(units - f, 0)) FILTER (t IS NOT NULL), 0),
        coalesce(sum(greatest(f - units, 0)) FILTER (t IS NOT NULL), 0)
 FROM judged GROUP BY item_nbr"""
+
+# Current observations with their 7-degree bin; sales on days without a temperature have none.
+_BINNED = _LATEST + """,
+binned AS (
+  SELECT s.*, CAST(floor(CAST(nullif(tavg, 'M') AS INTEGER) / 7) AS INTEGER) AS bin
+  FROM sold s JOIN store_station_map m USING (store_nbr)
+  LEFT JOIN reported r ON r.station_nbr = m.station_nbr AND r.date = s.date
+  WHERE units IS NOT NULL
+),
+obs AS (SELECT * FROM binned WHERE bin IS NOT NULL),
+cells AS (
+  SELECT store_nbr, item_nbr, bin, avg(units) AS usual, count(*) FILTER (units = 0) / count(*) AS share
+  FROM obs GROUP BY ALL
+)"""
+
+FIND_STOCKOUTS_SQL = "WITH" + _BINNED + """,
+runs AS (
+  SELECT *, count(*) FILTER (units <> 0) OVER (PARTITION BY store_nbr, item_nbr ORDER BY date) AS run FROM binned
+)
+SELECT store_nbr, item_nbr, min(date), max(date), count(*), product(share), sum(usual)
+FROM runs JOIN cells USING (store_nbr, item_nbr, bin) WHERE units = 0
+GROUP BY store_nbr, item_nbr, run HAVING product(share) < 0.001"""
+
+WEATHER_ADJUSTED_GROWTH_SQL = "WITH" + _BINNED + """,
+usual AS (SELECT * FROM obs JOIN cells USING (store_nbr, item_nbr, bin)),
+months AS (
+  SELECT n.store_nbr, CAST(date_trunc('month', n.date) AS DATE) AS month, count(*) AS n_pairs,
+         sum(n.units) AS units_now, sum(b.units) AS units_before, sum(n.usual) AS usual_now, sum(b.usual) AS usual_before
+  FROM usual n JOIN usual b ON b.store_nbr = n.store_nbr AND b.item_nbr = n.item_nbr AND b.date = n.date - 364
+  GROUP BY 1, 2
+)
+SELECT store_nbr, month, n_pairs, units_now, units_before, units_now / nullif(units_before, 0),
+       usual_now / nullif(usual_before, 0),
+       units_now / nullif(units_before, 0) / nullif(usual_now / nullif(usual_before, 0), 0)
+FROM months"""
+
+FORECAST_NEW_STORES_SQL = "WITH" + _BINNED + """,
+opened AS (
+  SELECT store_nbr, min(date) AS opened FROM unit_sales GROUP BY store_nbr
+  HAVING min(date) >= (SELECT min(date) FROM unit_sales) + 28
+),
+predicted AS (
+  SELECT o.store_nbr, o.item_nbr, opened, o.units,
+         (SELECT avg(p.units) FROM obs p WHERE p.item_nbr = o.item_nbr AND p.bin = o.bin AND p.date < opened) AS p
+  FROM obs o JOIN opened USING (store_nbr) WHERE o.date < opened + 28
+)
+SELECT store_nbr, item_nbr, opened, count(*), count(p), coalesce(sum(units) FILTER (p IS NOT NULL), 0), coalesce(sum(p), 0)
+FROM predicted GROUP BY store_nbr, item_nbr, opened"""
+
+# Every store with every station, both of known position.
+_DISTANCES = """
+distances AS (
+  SELECT s.store_nbr, t.station_nbr, 2 * 6371 * asin(sqrt(least(1,
+           sin(radians(t.latitude - s.latitude) / 2) ** 2 + cos(radians(s.latitude)) * cos(radians(t.latitude))
+           * sin(radians(t.longitude - s.longitude) / 2) ** 2))) AS km
+  FROM store_sites s, station_sites t
+  WHERE abs(s.latitude) <= 90 AND abs(s.longitude) <= 180 AND abs(t.latitude) <= 90 AND abs(t.longitude) <= 180
+)"""
+
+NEAREST_REPORTING_TEMPERATURE_SQL = "WITH" + _LATEST + "," + _DISTANCES + """,
+pairs AS (
+  SELECT store_nbr, r.date, d.station_nbr, km, CAST(tavg AS INTEGER) AS tavg,
+         min(km) OVER (PARTITION BY store_nbr, r.date) AS least
+  FROM distances d JOIN reported r ON r.station_nbr = d.station_nbr AND nullif(tavg, 'M') IS NOT NULL
+)
+SELECT store_nbr, date, station_nbr, km, tavg FROM pairs WHERE km < least + 0.001
+QUALIFY row_number() OVER (PARTITION BY store_nbr, date ORDER BY station_nbr) = 1"""
+
+REBUILD_STATION_KEY_SQL = "WITH" + _DISTANCES + """,
+nearest AS (
+  SELECT * FROM (SELECT *, min(km) OVER (PARTITION BY store_nbr) AS least FROM distances) WHERE km < least + 0.001
+  QUALIFY row_number() OVER (PARTITION BY store_nbr ORDER BY station_nbr) = 1
+)
+SELECT s.store_nbr, n.station_nbr, n.km, m.station_nbr, d.km
+FROM store_sites s LEFT JOIN nearest n ON n.store_nbr = s.store_nbr
+LEFT JOIN store_station_map m ON m.store_nbr = s.store_nbr
+LEFT JOIN distances d ON d.store_nbr = s.store_nbr AND d.station_nbr = m.station_nbr"""

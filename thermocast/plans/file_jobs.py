@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermocast.operators import sales as sales_ops, weather as weather_ops
+from thermocast.operators import sales as sales_ops, sites, weather as weather_ops
 from thermocast.operators.joins import KEY_TABLE_MAX_ROWS, broadcast_if_small
 from thermocast.session import run_dir
 from thermocast.sources import csv_files, tables
@@ -140,3 +140,20 @@ def mini_inputs_sample(spark: SparkSession, tables_dir: str, fraction: float = 0
     out_df = spark.read.schema(tables.SALES_SCHEMA).parquet(f"{path}/sales")
     out_df.path = path
     return out_df
+
+
+def rebuild_station_key(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write a station key from positions, and compare it with the key in use.
+
+    The new key has a headerless ``store_nbr,station_nbr`` line for each store
+    with a nearest station. Returns every store with its nearest station, the
+    one that the key in use names, and both distances.
+    """
+    path = out or run_dir(spark, "station_key")
+    stores = sites.station_key(tables.store_sites(spark, tables_dir), tables.station_sites(spark, tables_dir),
+                               tables.store_station_map(spark, tables_dir))
+    key = stores.where(F.col("nearest_station").isNotNull()).select("store_nbr", "nearest_station")
+    csv_files.write_version(key, path)
+    log.info("station key written to %s", path)
+    stores.path = path
+    return stores

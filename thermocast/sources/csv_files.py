@@ -125,7 +125,7 @@ def read_store_station_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    df = _strict_csv(spark, STORE_STATION_CSV_SCHEMA, header=False).csv(path)
+    df = _strict_csv(spark, STORE_STATION_CSV_SCHEMA, header=False).csv(newest_version(spark, path))
     df = _all_fields_checked(df, ["store_nbr", "station_nbr"])
     df = df.select(_required("store_nbr"), _required("station_nbr"))
     n_lines = F.count(F.lit(1)).over(Window.partitionBy("store_nbr"))

@@ -1,4 +1,4 @@
-"""The four input tables, read from Parquet with declared schemas.
+"""The input tables, read from Parquet with declared schemas.
 
 Every table lives at ``<tables_dir>/<name>.parquet``. Reading with an
 explicit schema skips schema inference and merging, and fixes the column
@@ -34,6 +34,8 @@ WEATHER_SCHEMA = (
     + ", loaded_at TIMESTAMP"
 )
 STORE_STATION_SCHEMA = "store_nbr BIGINT, station_nbr INT"
+STATION_SITES_SCHEMA = "station_nbr BIGINT, latitude DOUBLE, longitude DOUBLE"
+STORE_SITES_SCHEMA = "store_nbr BIGINT, latitude DOUBLE, longitude DOUBLE"
 CELL_FORECASTS_SCHEMA = "model STRING, entity_id BIGINT, context_id INT, prediction DOUBLE"
 
 SCHEMAS = {
@@ -41,6 +43,8 @@ SCHEMAS = {
     "weather_obs": WEATHER_SCHEMA,
     "store_station_map": STORE_STATION_SCHEMA,
     "cell_forecasts": CELL_FORECASTS_SCHEMA,
+    "station_sites": STATION_SITES_SCHEMA,
+    "store_sites": STORE_SITES_SCHEMA,
 }
 
 
@@ -84,3 +88,13 @@ def store_station_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cell_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predictions per (model, entity, context) made by outside models."""
     return read_table(spark, tables_dir, "cell_forecasts")
+
+
+def station_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positions of the weather stations."""
+    return read_table(spark, tables_dir, "station_sites")
+
+
+def store_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positions of the stores."""
+    return read_table(spark, tables_dir, "store_sites")

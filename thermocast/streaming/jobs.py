@@ -227,6 +227,28 @@ def read_forecast_errors(spark: SparkSession, target: str) -> DataFrame:
     return read_latest(spark, target, [], FORECAST_ERROR_SCHEMA)
 
 
+REPORT_ARRIVAL_SCHEMA = "store_nbr BIGINT, date DATE, arrived_at TIMESTAMP"
+
+
+def run_report_arrivals(stream: DataFrame, target: str, checkpoint: str) -> None:
+    """When each store's report of a business day arrived: the first load time of any of its rows."""
+    _run_states(stream.groupBy("store_nbr", "date").agg(F.min("loaded_at").alias("arrived_at")), target, checkpoint)
+
+
+def read_overdue_reports(spark: SparkSession, target: str, due_after_days: int = 2) -> DataFrame:
+    """``store_nbr, date, arrived_at`` of reports that came after they were due, or never (null).
+
+    A report is expected for each day from a store's first to its last, and due
+    ``due_after_days`` days after the UTC midnight that starts the day.
+    """
+    arrived = read_latest(spark, target, ["store_nbr", "date"], REPORT_ARRIVAL_SCHEMA)
+    expected = arrived.groupBy("store_nbr").agg(F.min("date").alias("first"), F.max("date").alias("last")).select(
+        "store_nbr", F.explode(F.sequence("first", "last")).alias("date"))
+    due = F.timestamp_seconds(F.unix_date(F.date_add("date", due_after_days)).cast("bigint") * 86_400)
+    return expected.join(arrived, ["store_nbr", "date"], "left").where(
+        F.col("arrived_at").isNull() | (F.col("arrived_at") > due)).select("store_nbr", "date", "arrived_at")
+
+
 # --- keyed upsert ------------------------------------------------------------------
 
 def run_latest_sales_upsert(stream: DataFrame, target: str, checkpoint: str) -> None:
