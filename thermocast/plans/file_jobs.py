@@ -134,9 +134,9 @@ def mini_inputs_sample(spark: SparkSession, tables_dir: str, fraction: float = 0
         kept_stores, "store_nbr", "left_semi")
     stations = broadcast_if_small(kept_key.select("station_nbr").distinct(), KEY_TABLE_MAX_ROWS)
     kept_weather = weather.join(stations, "station_nbr", "left_semi")
-    kept_sales.write.mode(mode).parquet(f"{path}/sales")
-    kept_key.write.mode(mode).parquet(f"{path}/store_station")
-    kept_weather.write.mode(mode).parquet(f"{path}/weather")
+    kept_sales.write.parquet(f"{path}/sales")
+    kept_key.write.parquet(f"{path}/store_station")
+    kept_weather.write.parquet(f"{path}/weather")
     out_df = spark.read.schema(tables.SALES_SCHEMA).parquet(f"{path}/sales")
     out_df.path = path
     return out_df
