@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from thermocast.session import run_dir, shared_dir
+from thermocast.session import run_dir, shared_dir, short_lived_shuffles
 
 
 def fresh(df: DataFrame, *names: str) -> list[str]:
@@ -28,11 +28,13 @@ def without(df: DataFrame, *names: str) -> DataFrame:
 def kept(df: DataFrame) -> DataFrame:
     """``df`` computed once into the cluster's shared folder, where a lost executor can't take it along."""
     shared_dir(df.sparkSession)
-    return df.checkpoint()
+    with short_lived_shuffles(df.sparkSession):
+        return df.select("*").checkpoint()
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Like ``kept``, as a Parquet table: smaller for many rows of numbers."""
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    with short_lived_shuffles(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
