@@ -9,6 +9,7 @@ from thermocast.plans import batch_jobs, factor_model, forecasts
 JOBS = [
     "compare_forecasts",
     "fit_ensemble",
+    "predict_ensemble",
 ]
 
 
