@@ -10,6 +10,7 @@ JOBS = [
     "compare_forecasts",
     "fit_ensemble",
     "predict_ensemble",
+    "rank_sweep_temp",
 ]
 
 
