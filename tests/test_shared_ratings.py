@@ -11,6 +11,7 @@ JOBS = [
     "fit_ensemble",
     "predict_ensemble",
     "rank_sweep_temp",
+    "bin_width_sweep",
 ]
 
 
