@@ -12,6 +12,7 @@ JOBS = [
     "predict_ensemble",
     "rank_sweep_temp",
     "bin_width_sweep",
+    "factor_training_trace",
 ]
 
 
