@@ -83,6 +83,34 @@ def test_a_silent_station_is_replaced_for_that_day_only(spark):
     assert_same_rows(got.collect(), [(1, d[0], 1, 40), (1, d[1], 2, 51), (2, d[0], 2, 50), (2, d[1], 2, 51)])
 
 
+def test_long_silences_are_bridged_without_sorting_reports_into_cubes(spark, monkeypatch):
+    rng, days = random.Random(5), [datetime.date(2013, 1, d) for d in range(1, 9)]
+    stores, stations = dict(enumerate(globe(rng, 30))), dict(enumerate(globe(rng, 40)))
+    heard = {(k, d) for k in stations for i, d in enumerate(days) if rng.random() < (0.9, 0.5, 0.05)[i % 3]}
+    weather = spark.createDataFrame([
+        (k, d, *[str(k) if m == "tavg" else "M" for m in WEATHER_MEASUREMENTS], datetime.datetime(2013, 2, 1))
+        for k, d in heard], WEATHER_SCHEMA)
+    cubes, columns = sites._cubes, []
+
+    def watched(places, *args, **options):
+        columns.append(places.columns)
+        return cubes(places, *args, **options)
+
+    monkeypatch.setattr(sites, "_cubes", watched)
+    monkeypatch.setattr(sites, "STAND_INS", 40)
+    args = weather, site_rows(spark, "store_nbr", [(k, *p) for k, p in stores.items()]), site_rows(
+        spark, "station_nbr", [(k, *p) for k, p in stations.items()])
+    got = sites.nearest_reporting_temperature(*args).collect()
+    assert columns and not any("tavg" in c for c in columns)
+    monkeypatch.setattr(sites, "STAND_INS", 3)  # some days are then beyond the stand-ins
+    assert_same_rows(sites.nearest_reporting_temperature(*args).collect(), got)
+    assert any("tavg" in c for c in columns)
+    assert len(got) == len(stores) * len({d for _, d in heard})
+    for r in got:
+        distances = {k: km(stores[r["store_nbr"]], p) for k, p in stations.items() if (k, r["date"]) in heard}
+        assert abs(r["distance_km"] - min(distances.values())) < 0.002 and r["tavg"] == r["station_nbr"]
+
+
 def test_no_stores_or_stations(spark):
     some, none = site_rows(spark, "store_nbr", [(1, 1.0, 1.0)]), site_rows(spark, "station_nbr", [])
     key = spark.createDataFrame([], KEY)
