@@ -91,6 +91,15 @@ def test_history_gives_what_was_known_at_any_time(spark):
         assert set(got) == want and len(got) == len(want)
 
 
+def test_history_deals_sales_out_once(spark):
+    history = observation_history(sales_rows(spark, [(day(0), 1, 7, 5, at(1))]), station_key(spark, [(1, 3)]),
+                                  weather_rows(spark, [(3, day(0), at(2), {"tavg": "40"})]))
+    plan = history._jdf.queryExecution().executedPlan().toString().splitlines()
+    dealt = [line for line in plan if "Exchange hashpartitioning" in line]
+    assert dealt and not any("item_nbr" in line for line in dealt)
+    assert sum("REPARTITION" in line for line in dealt) == 1
+
+
 def test_missing_temperatures_are_filled_by_rule(spark):
     weather = weather_rows(spark, [
         (1, day(0), at(1), {"tmax": "50"}),                                  # nothing before it

@@ -9,6 +9,8 @@ from thermocast.functions.temperature import usable_temperature
 from thermocast.operators.joins import KEY_TABLE_MAX_ROWS, broadcast_if_small
 from thermocast.operators.sales import SALES_KEY
 
+SALE, REPORT = "struct<units: int>", "struct<tavg: int>"
+
 
 def observation_history(sales: DataFrame, store_station: DataFrame, weather_raw: DataFrame) -> DataFrame:
     """``date, store_nbr, item_nbr, known_from, known_to, units, tavg`` of every version of an observation.
@@ -19,18 +21,25 @@ def observation_history(sales: DataFrame, store_station: DataFrame, weather_raw:
     without units or a usable temperature only end the row before them, so
     for any time the rows valid at it are the observations known then.
 
-    Exact repeats are combined before the shuffle; the versions of one key are
-    then read in order by a window, which spills where they are many.
+    Sales are dealt out once, by station and day, and meet that day's reports there. All
+    versions of a key are then in one place, where windows read them in order and spill where they are many.
     """
     key = broadcast_if_small(store_station.select("store_nbr", "station_nbr"), KEY_TABLE_MAX_ROWS)
-    sold = sales.groupBy(*SALES_KEY, F.col("loaded_at").alias("known_from")).agg(
-        F.max(F.struct("units")).alias("sale")).join(key, "store_nbr")
-    reports = weather_raw.groupBy("station_nbr", "date", F.col("loaded_at").alias("known_from")).agg(
-        F.max(F.struct(usable_temperature("tavg").alias("tavg"))).alias("report"))
-    reported = sold.select("station_nbr", *SALES_KEY).distinct().join(reports, ["station_nbr", "date"])
-    events = sold.drop("station_nbr").unionByName(reported.drop("station_nbr"), allowMissingColumns=True)
-    moments = events.groupBy(*SALES_KEY, "known_from").agg(F.max("sale").alias("sale"), F.max("report").alias("report"))
-    order = Window.partitionBy(*SALES_KEY).orderBy("known_from")
+    day, moment = ["station_nbr", "date"], F.col("loaded_at").alias("known_from")
+    observed = ["station_nbr", *SALES_KEY]
+    sold = sales.join(key, "store_nbr").select(*observed, moment, F.struct("units").alias("sale")).repartition(*day)
+    reports = weather_raw.groupBy(*day, moment).agg(
+        F.struct(F.max(usable_temperature("tavg")).alias("tavg")).alias("report"))
+    reports = reports.groupBy(*day).agg(F.collect_list(F.struct("known_from", "report")).alias("reports"))
+    # one sales row of each key brings in the reports of its day
+    order = Window.partitionBy(*observed).orderBy("known_from")
+    events = sold.withColumn("place", F.row_number().over(order)).join(reports, day)
+    own = F.array(F.struct("known_from", "sale", F.lit(None).cast(REPORT).alias("report")))
+    others = F.transform("reports", lambda r: F.struct(
+        r["known_from"].alias("known_from"), F.lit(None).cast(SALE).alias("sale"), r["report"].alias("report")))
+    events = events.select(*observed, F.explode(
+        F.when(F.col("place") == 1, F.concat(own, others)).otherwise(own)).alias("event")).select(*observed, "event.*")
+    moments = events.groupBy(*observed, "known_from").agg(F.max("sale").alias("sale"), F.max("report").alias("report"))
     known = moments.select(
         *SALES_KEY, "known_from", F.lead("known_from").over(order).alias("known_to"),
         F.last("sale", ignorenulls=True).over(order)["units"].alias("units"),
