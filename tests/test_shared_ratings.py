@@ -36,3 +36,18 @@ def test_many_ratings_are_fitted_one_model_at_a_time(spark, monkeypatch):
     monkeypatch.setattr(factor_model, "MAX_SHARED_RATINGS", 100)
     assert factor_model.side_by_side(spark.range(100), 3) == 3
     assert factor_model.side_by_side(spark.range(101), 3) == 1
+
+
+def test_blocks_grow_in_number_rather_than_in_size(spark, monkeypatch):
+    solver, blocks = factor_model.ALS, []
+
+    def watched(**options):
+        blocks.append((options["numUserBlocks"], options["numItemBlocks"]))
+        return solver(**options)
+
+    monkeypatch.setattr(factor_model, "ALS", watched)
+    monkeypatch.setattr(factor_model, "MAX_BLOCK_RATINGS", 10)
+    train = spark.range(400).selectExpr("id % 40 AS entity_id", "id % 19 AS context_id", "id % 7 AS units")
+    model = factor_model.fit_factor_model(train, factor_model.FactorSettings(max_iter=1))
+    assert model.entities.count() == 40 and model.contexts.count() == 19
+    assert blocks[0][0] == 40 and blocks[0][1] >= 19
