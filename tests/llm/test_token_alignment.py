@@ -119,3 +119,18 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "id int, text string")
     aligned = ta.align_tokens(docs, *paths())
     assert ta.link_summary(aligned, ta.count_pairs(aligned)).count() == 0
+
+
+def test_long_texts_reach_python_in_small_batches(spark, monkeypatch):
+    stored, sizes, name = ta.stored, {}, "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+
+    def watched(df, step):
+        sizes[step] = spark.conf.get(name)
+        return stored(df, step)
+
+    monkeypatch.setattr(ta, "stored", watched)
+    aligned = ta.align_tokens(spark.createDataFrame([(1, "two words")], "id long, text string"), *paths())
+    assert ta.link_summary(aligned, ta.count_pairs(aligned)).count() == 1
+    assert sizes["tokens"] == sizes["pairs"] == sizes["links"] == "4m"
+    assert spark.conf.get(name) == before

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermocast.llm.columns import fresh, stored, without
+from thermocast.session import small_batches
 
 #: How the byte-level vocabulary splits a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -310,7 +311,8 @@ def align_tokens(docs: DataFrame, byte_bpe: str, piece_bpe: str, text: str = "te
     many = stored(rows.where(long_ones), "long-texts")  # row numbers must not change between uses
     many = many.join(_align_long(many.select("row", "text"), files), "row", "left").select(
         "rest", F.coalesce("tokens", F.array().cast("array<int>")).alias("tokens"))
-    found = stored(short.unionByName(many), "tokens")
+    with small_batches(docs.sparkSession):
+        found = stored(short.unionByName(many), "tokens")
     return found.select(*[F.col("rest").getField(c).alias(c) for c in docs.columns if c != text], "tokens")
 
 
@@ -393,7 +395,8 @@ def count_pairs(aligned: DataFrame) -> DataFrame:
     counts = aligned.select("tokens").mapInArrow(count, "pair long, n long")
     counts = counts.groupBy("pair").agg(F.sum("n").alias("documents"))
     most = F.max("documents").over(Window.partitionBy(F.shiftright("pair", ID_BITS)))  # as many rows as B has ids
-    return stored(counts.select("pair", "documents", (F.col("documents") == most).alias("best")), "pairs")
+    with small_batches(aligned.sparkSession):
+        return stored(counts.select("pair", "documents", (F.col("documents") == most).alias("best")), "pairs")
 
 
 def _common_pairs(pairs: DataFrame) -> tuple[DataFrame, int]:
@@ -464,8 +467,10 @@ def link_summary(aligned: DataFrame, pairs: DataFrame) -> DataFrame:
                 [inner, "row", *figures, "groups_sha256", "pairs", "times"])
 
     kind = rest.schema[inner].dataType.simpleString()
-    found = stored(rest.mapInArrow(sum_up, f"{inner} {kind}, row long, {', '.join(f'{c} long' for c in figures)}, "
-                                            "groups_sha256 string, pairs array<long>, times array<long>"), "links")
+    found = rest.mapInArrow(sum_up, f"{inner} {kind}, row long, {', '.join(f'{c} long' for c in figures)}, "
+                                    "groups_sha256 string, pairs array<long>, times array<long>")
+    with small_batches(aligned.sparkSession):
+        found = stored(found, "links")
     others = found.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("link")).select(
         "row", "link.pairs", "link.times").join(pairs.withColumnRenamed("pair", "pairs").where(
             F.col("documents") < least), "pairs")
