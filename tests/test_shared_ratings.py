@@ -51,3 +51,41 @@ def test_blocks_grow_in_number_rather_than_in_size(spark, monkeypatch):
     model = factor_model.fit_factor_model(train, factor_model.FactorSettings(max_iter=1))
     assert model.entities.count() == 40 and model.contexts.count() == 19
     assert blocks[0][0] == 40 and blocks[0][1] >= 19
+
+
+def test_training_ratings_are_computed_once_and_reach_the_solver_in_runs(spark, monkeypatch):
+    solver, given = factor_model.ALS, []
+
+    class Watched(solver):
+        def fit(self, ratings):
+            given.append(ratings.rdd.map(tuple).glom().collect())
+            return super().fit(ratings)
+
+    monkeypatch.setattr(factor_model, "ALS", Watched)
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(6000).selectExpr("id % 40 AS entity_id", "CAST(id % 3 AS INT) AS context_id",
+                                        "CAST(id % 7 AS INT) AS units")
+    factor_model.fit_factor_model(rows.mapInArrow(counted, rows.schema), factor_model.FactorSettings(max_iter=1))
+    assert computed.value == 6000
+    parts = given[0]
+    assert sum(map(len, parts)) == 6000
+    changes = sum(a != b for part in parts for a, b in zip(part, part[1:]))
+    assert changes < 40 * 3 * 7
+
+
+def test_a_row_with_copies_counts_as_so_many_ratings(spark):
+    once = spark.range(400).selectExpr("id % 20 AS entity_id", "CAST(id % 3 AS INT) AS context_id",
+                                       "CAST(id % 4 AS INT) AS units")
+    counted = factor_model.equal_ratings(once)
+    assert counted.count() < 400 and counted.agg({"copies": "sum"}).first()[0] == 400
+    settings = factor_model.FactorSettings(max_iter=3)
+    rows = [factor_model.training_objective(factor_model.fit_factor_model(train, settings), train, 0.1).first()
+            for train in (once, counted)]
+    assert rows[0]["objective"] == pytest.approx(rows[1]["objective"], rel=1e-6)
+    assert rows[0]["train_rmse"] == pytest.approx(rows[1]["train_rmse"], rel=1e-6)
