@@ -207,3 +207,15 @@ def test_reports_that_never_come(spark, scratch_dir):
     target = _run_twice(spark, feed, scratch_dir, jobs.run_report_arrivals)
     assert_same_rows(jobs.read_overdue_reports(spark, target).collect(), [
         (1, datetime.date(2012, 1, 2), None), (1, datetime.date(2012, 1, 3), rows[1][4])])
+
+
+def test_upsert_deals_a_big_load_day_to_several_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(upsert, "ROWS_PER_TASK", 100)
+    feed = spark.range(1000).selectExpr(
+        "DATE'2012-01-01' AS date", "id % 50 AS store_nbr", "CAST(id % 10 AS INT) AS item_nbr",
+        "CAST(id AS INT) AS units", "TIMESTAMP'2012-01-02 00:00:00' + make_dt_interval(0, 0, 0, id) AS loaded_at")
+    target = f"{scratch_dir}/sales"
+    assert upsert.upsert_by_load_day(feed, target) == 1
+    assert spark.read.parquet(target).select(F.input_file_name()).distinct().count() > 1
+    rows = upsert.read_upserted_sales(spark, target)
+    assert sorted(r["units"] for r in rows.collect()) == list(range(950, 1000))

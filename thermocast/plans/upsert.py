@@ -24,30 +24,39 @@ from thermocast.operators.sales import SALES_KEY, latest_sales, utc_date
 from thermocast.session import run_dir
 from thermocast.sources import tables
 
+#: Feed rows that one task reduces and writes, about.
+ROWS_PER_TASK = 2_000_000
+
 TARGET_SCHEMA = f"{tables.SALES_SCHEMA}, feed_rows BIGINT, run STRING, load_day DATE"
 
 
-def pending_days(feed: DataFrame, target: str) -> list:
-    """The load days that ``target`` lacks or holds only in part, in order; one short row per day."""
+def pending_rows(feed: DataFrame, target: str) -> dict:
+    """How many feed rows each load day has that ``target`` lacks or holds only in part; one short row per day."""
     seen = feed.where(F.col("loaded_at").isNotNull()).groupBy(utc_date("loaded_at").alias("load_day")).agg(
         F.count("*").alias("feed_rows"))
     done = tables.read_written(feed.sparkSession, target, TARGET_SCHEMA).groupBy("load_day", "run").agg(
         F.sum("feed_rows").alias("feed_rows"))
-    return [r["load_day"] for r in
-            seen.join(done, ["load_day", "feed_rows"], "left_anti").orderBy("load_day").collect()]
+    return {r["load_day"]: r["feed_rows"] for r in
+            seen.join(done, ["load_day", "feed_rows"], "left_anti").orderBy("load_day").collect()}
+
+
+def pending_days(feed: DataFrame, target: str) -> list:
+    """The load days that ``target`` lacks or holds only in part, in order."""
+    return list(pending_rows(feed, target))
 
 
 def upsert_by_load_day(feed: DataFrame, target: str, most_days: int | None = None) -> int:
     """Add the feed's pending load days to ``target``, the first ``most_days`` of them; returns how many."""
-    days = pending_days(feed, target)[:most_days]
+    pending = pending_rows(feed, target)
+    days = list(pending)[:most_days]
     if days:
+        tasks = -(-sum(pending[day] for day in days) // ROWS_PER_TASK)
         rows = feed.withColumn("load_day", utc_date("loaded_at")).where(F.col("load_day").isin(days))
-        latest = rows.groupBy("load_day", *SALES_KEY).agg(
+        # ranges give each day few files and split a day that is too big for one task
+        latest = rows.repartitionByRange(tasks, "load_day", "store_nbr").groupBy("load_day", *SALES_KEY).agg(
             F.max_by("units", "loaded_at").alias("units"), F.max("loaded_at").alias("loaded_at"),
             F.count("*").alias("feed_rows"))
-        # rebalancing gives each day few files and splits a day that is too big for one task
-        latest.withColumn("run", F.lit(str(uuid.uuid4()))).hint("rebalance", "load_day").write.mode(
-            "append").partitionBy("load_day").parquet(target)
+        latest.withColumn("run", F.lit(str(uuid.uuid4()))).write.mode("append").partitionBy("load_day").parquet(target)
     return len(days)
 
 
