@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import re
 
 import pytest
 
@@ -68,3 +69,15 @@ def test_empty_feeds(spark):
     sales, key, weather = feeds(spark, {(1, 1, 0): 1}, {0: "1"})
     for job in (demand.find_stockouts, demand.weather_adjusted_growth, demand.forecast_new_stores):
         assert job(sales.limit(0), key, weather.limit(0)).collect() == []
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("job", [demand.weather_adjusted_growth, demand.find_stockouts])
+def test_one_shuffle_by_store_and_item_serves_all_steps(spark, job):
+    inputs = feeds(spark, {(1, 1, d): d % 3 for d in range(9)}, {d: "50" for d in range(9)})
+    plan = plan_of(job(*inputs))
+    assert len(re.findall(r"Exchange hashpartitioning\(store_nbr#\w+, item_nbr#", plan)) == 1
+    assert not re.search(r"hashpartitioning\(date#\w+, store_nbr#", plan)

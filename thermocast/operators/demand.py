@@ -34,7 +34,7 @@ def find_stockouts(sales: DataFrame, store_station: DataFrame, weather_raw: Data
     key = broadcast_if_small(store_station.select("store_nbr", "station_nbr"), KEY_TABLE_MAX_ROWS)
     days = broadcast_if_small(
         usable_weather(latest_weather(weather_raw)).select("station_nbr", "date", "tavg"), STATION_DAYS_MAX_ROWS)
-    sold = latest_sales(sales).where(F.col("units").isNotNull()).join(key, "store_nbr").join(
+    sold = latest_sales(sales, dealt_by=ITEM).where(F.col("units").isNotNull()).join(key, "store_nbr").join(
         days, ["station_nbr", "date"], "left").select(*ITEM, "date", "units", floor_bin("tavg", BIN_WIDTH).alias("bin"))
     none = F.col("units") == 0
     cell = Window.partitionBy(*ITEM, "bin")
@@ -61,9 +61,10 @@ def weather_adjusted_growth(sales: DataFrame, store_station: DataFrame, weather_
     ``adjusted_growth`` the rest. Ratios without a divisor are null.
 
     The earlier day is found by a window over each store and item, not by a join
-    of the observations with themselves.
+    of the observations with themselves. One shuffle by store and item serves the
+    latest versions, the usual levels and the earlier days.
     """
-    obs = observations(latest_sales(sales), store_station, latest_weather(weather_raw))
+    obs = observations(latest_sales(sales, dealt_by=ITEM), store_station, latest_weather(weather_raw))
     obs = obs.select(*ITEM, "date", "units", F.unix_date("date").alias("day"), floor_bin("tavg", BIN_WIDTH).alias("bin"))
     earlier = Window.partitionBy(*ITEM).orderBy("day").rangeBetween(-days_before, -days_before)
     usual = F.avg("units").over(Window.partitionBy(*ITEM, "bin"))

@@ -24,17 +24,18 @@ def utc_date(ts) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
 
 
-def latest_sales(sales: DataFrame, *within: str) -> DataFrame:
+def latest_sales(sales: DataFrame, *within: str, dealt_by: tuple[str, ...] = ("date", "store_nbr")) -> DataFrame:
     """One row per (date, store, item): the most recently loaded version.
 
     With columns ``within``, one row per key and value of those columns. The
     latest row wins even when its units are null. Rows are dealt out by day and
     store before they are grouped: nearly every key is distinct, so grouping them
     in the scan would only fill its memory, and the rows of a store's report, which
-    lie together, take less room in the shuffle. Running it on its own output
-    changes nothing.
+    lie together, take less room in the shuffle. A job that goes on by store and item
+    has them ``dealt_by`` these instead, and needs no second shuffle. Running it on
+    its own output changes nothing.
     """
-    return sales.repartition("date", "store_nbr").groupBy(*within, *SALES_KEY).agg(
+    return sales.repartition(*dealt_by).groupBy(*within, *SALES_KEY).agg(
         F.max_by("units", "loaded_at").alias("units"), F.max("loaded_at").alias("loaded_at"))
 
 
