@@ -81,3 +81,12 @@ def test_one_shuffle_by_store_and_item_serves_all_steps(spark, job):
     plan = plan_of(job(*inputs))
     assert len(re.findall(r"Exchange hashpartitioning\(store_nbr#\w+, item_nbr#", plan)) == 1
     assert not re.search(r"hashpartitioning\(date#\w+, store_nbr#", plan)
+
+
+def test_new_store_forecasts_read_sums_rather_than_sales(spark):
+    inputs = feeds(spark, {(s, 1, d): 2 for s, first in ((1, 0), (2, 40)) for d in range(first, 70)},
+                   {d: "50" for d in range(70)})
+    result = demand.forecast_new_stores(*inputs)
+    assert "loaded_at" not in plan_of(result)
+    assert [(r["store_nbr"], r["n_days"], r["n_scored"], r["predicted_units"]) for r in result.collect()] == [
+        (2, 28, 28, 56.0)]

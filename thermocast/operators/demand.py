@@ -15,6 +15,7 @@ from thermocast.operators.joins import KEY_TABLE_MAX_ROWS, STATION_DAYS_MAX_ROWS
 from thermocast.operators.observations import observations
 from thermocast.operators.sales import latest_sales
 from thermocast.operators.weather import latest_weather, usable_weather
+from thermocast.session import saved
 
 BIN_WIDTH = 7
 ITEM = ("store_nbr", "item_nbr")
@@ -88,7 +89,8 @@ def forecast_new_stores(sales: DataFrame, store_station: DataFrame, weather_raw:
     days without any such sale are not scored.
 
     Sums per item, bin and date are added up over time, so an opening reads one
-    running total instead of all earlier observations.
+    running total instead of all earlier observations. These sums, with those of
+    each new store's first days apart, are computed once and saved.
     """
     opened = sales.groupBy("store_nbr").agg(F.min("date").alias("opened"))
     first = sales.agg(F.min("date")).first()[0]
@@ -96,10 +98,15 @@ def forecast_new_stores(sales: DataFrame, store_station: DataFrame, weather_raw:
                              KEY_TABLE_MAX_ROWS)
     obs = observations(latest_sales(sales), store_station, latest_weather(weather_raw)).withColumn(
         "bin", floor_bin("tavg", BIN_WIDTH))
-    starts = obs.join(new, "store_nbr").where(F.col("date") < F.date_add("opened", days)).groupBy(
-        *ITEM, "opened", "bin").agg(F.count("*").alias("n"), F.sum("units").alias("units"))
     cell = ["item_nbr", "bin"]
-    sold = obs.groupBy(*cell, F.col("date").alias("opened")).agg(F.count("*").alias("n"), F.sum("units").alias("units"))
+    starting = F.col("date") < F.date_add("opened", days)
+    sums = saved(obs.join(new, "store_nbr", "left").groupBy(
+        *cell, "date", F.when(starting, F.col("store_nbr")).alias("store_nbr"),
+        F.when(starting, F.col("opened")).alias("opened")).agg(
+        F.count("*").alias("n"), F.sum("units").alias("units")), "sums")
+    added = [F.sum("n").alias("n"), F.sum("units").alias("units")]
+    starts = sums.where(F.col("opened").isNotNull()).groupBy(*ITEM, "opened", "bin").agg(*added)
+    sold = sums.groupBy(*cell, F.col("date").alias("opened")).agg(*added)
     asked = starts.select(*cell, "opened").distinct().withColumn("asked", F.lit(True))
     before = Window.partitionBy(*cell).orderBy(F.unix_date("opened")).rangeBetween(Window.unboundedPreceding, -1)
     usual = sold.unionByName(asked, allowMissingColumns=True).select(
