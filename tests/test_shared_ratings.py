@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from thermocast.plans import batch_jobs, factor_model, forecasts
+from thermocast.plans.inputs import load_observations
 
 JOBS = [
     "compare_forecasts",
@@ -38,6 +39,30 @@ def test_many_ratings_are_fitted_one_model_at_a_time(spark, monkeypatch):
     assert factor_model.side_by_side(spark.range(101), 3) == 1
 
 
+@pytest.mark.parametrize("job", ["predict_units"])
+def test_each_key_is_hashed_once_and_fits_get_distinct_ratings(spark, sf0001, monkeypatch, job):
+    obs = load_observations(spark, sf0001)
+    n_obs, hashed, given = obs.count(), spark.sparkContext.accumulator(0), []
+
+    def counted(batches):
+        for batch in batches:
+            hashed.add(batch.num_rows)
+            yield batch
+
+    fit = forecasts.fit_factor_model
+
+    def watched(train, *args, **options):
+        given.append(train)
+        return fit(train, *args, **options)
+
+    monkeypatch.setattr(forecasts, "fit_factor_model", watched)
+    more = {"best_forecast": [spark.createDataFrame([], "entity_id BIGINT, context_id INT, prediction DOUBLE")]}
+    settings = factor_model.FactorSettings(max_iter=1)
+    getattr(forecasts, job)(obs.mapInArrow(counted, obs.schema), *more.get(job, []), settings=settings).collect()
+    assert hashed.value == n_obs
+    assert given and all("copies" in train.columns for train in given)
+
+
 def test_blocks_grow_in_number_rather_than_in_size(spark, monkeypatch):
     solver, blocks = factor_model.ALS, []
 
