@@ -39,7 +39,14 @@ def test_many_ratings_are_fitted_one_model_at_a_time(spark, monkeypatch):
     assert factor_model.side_by_side(spark.range(101), 3) == 1
 
 
-@pytest.mark.parametrize("job", ["predict_units", "best_forecast", "forecast", "predict_ensemble", "bin_width_sweep", "rank_sweep", "forecast_ensemble"])
+def test_copies_count_when_models_share_the_executors(spark, monkeypatch):
+    monkeypatch.setattr(factor_model, "MAX_SHARED_RATINGS", 100)
+    assert factor_model.side_by_side(spark.range(10).selectExpr("id", "10 AS copies"), 3) == 3
+    assert factor_model.side_by_side(spark.range(10).selectExpr("id", "11 AS copies"), 3) == 1
+
+
+@pytest.mark.parametrize("job", ["forecast", "predict_units", "best_forecast", "predict_ensemble",
+                                 "forecast_ensemble", "rank_sweep", "bin_width_sweep"])
 def test_each_key_is_hashed_once_and_fits_get_distinct_ratings(spark, sf0001, monkeypatch, job):
     obs = load_observations(spark, sf0001)
     n_obs, hashed, given = obs.count(), spark.sparkContext.accumulator(0), []
